@@ -44,14 +44,16 @@ def positive_reviews(current: DataFrame, above: float = 3.0) -> DataFrame:
             .where(F.col("stars") > F.lit(above)))
 
 
-REJECT_REASON = (F.when(F.col("user_id").isNull(), F.lit("missing_user"))
-                 .when(F.col("business_id").isNull(), F.lit("missing_business"))
-                 .when(~is_valid_rating("stars"), F.lit("bad_stars")))
+def reject_reason():
+    """The first failed rule: missing_user, missing_business, bad_stars; null if valid."""
+    return (F.when(F.col("user_id").isNull(), F.lit("missing_user"))
+            .when(F.col("business_id").isNull(), F.lit("missing_business"))
+            .when(~is_valid_rating("stars"), F.lit("bad_stars")))
 
 
 def with_reject_reason(current: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed validation rule, or null for a valid row."""
-    return current.withColumn("reason", REJECT_REASON)
+    return current.withColumn("reason", reject_reason())
 
 
 def valid_reviews(current: DataFrame) -> DataFrame:

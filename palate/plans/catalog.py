@@ -562,3 +562,59 @@ def reduce_dimensions(spark, root, n=1000, min_reviews=3):
     kept = vectors.widest_terms(fitted, n)
     return vectors.tfidf(side.tf, fitted, "business_id").join(kept, "term", "left_semi") \
         .select("business_id", "term", "weight")
+
+
+# --------------------------------------------------------------- streaming
+
+def _feed_state(spark, name, aggregates):
+    from palate.streaming.feed import FeedState
+    base = fresh_dir(spark, name)
+    return FeedState(f"{base}/state", aggregates), f"{base}/checkpoint"
+
+
+def _run_feed(spark, root, name, aggregates):
+    from palate.streaming.feed import run_feed
+    state, checkpoint = _feed_state(spark, name, aggregates)
+    run_feed(spark, _path(root, "reviews"), state, checkpoint)
+    return state
+
+
+def stream_latest_reviews(spark, root):
+    """Current version of every review, maintained from the feed read as a stream."""
+    from palate.streaming.feed import current_table
+    return current_table(spark, _run_feed(spark, root, "stream_latest_reviews", []))
+
+
+def stream_business_review_counts(spark, root):
+    """Running review and positive counts per business from the streamed feed."""
+    from palate.streaming.feed import BUSINESS_COUNTS, aggregate_table
+    state = _run_feed(spark, root, "stream_business_review_counts", [BUSINESS_COUNTS])
+    return aggregate_table(spark, state, BUSINESS_COUNTS)
+
+
+def stream_daily_review_counts(spark, root):
+    """Current reviews per written day, late arrivals included."""
+    from palate.streaming.feed import DAILY_COUNTS, aggregate_table
+    state = _run_feed(spark, root, "stream_daily_review_counts", [DAILY_COUNTS])
+    return aggregate_table(spark, state, DAILY_COUNTS)
+
+
+def stream_user_term_counts(spark, root):
+    """Each user's normalised term counts over positive current reviews."""
+    from palate.streaming.feed import USER_TERM_COUNTS, aggregate_table
+    state = _run_feed(spark, root, "stream_user_term_counts", [USER_TERM_COUNTS])
+    return aggregate_table(spark, state, USER_TERM_COUNTS)
+
+
+def stream_word_count(spark, root):
+    """Word counts over every delivered review text, as a stream."""
+    from palate.streaming.feed import word_count_stream
+    base = fresh_dir(spark, "stream_word_count")
+    return word_count_stream(spark, _path(root, "reviews"), f"{base}/table", f"{base}/checkpoint")
+
+
+def merge_review_updates(spark, root):
+    """The feed upserted batch by batch (one batch per ingestion month) into a keyed table."""
+    from palate.streaming.merge import merge_in_batches
+    base = fresh_dir(spark, "merge_review_updates")
+    return merge_in_batches(spark, Tables(spark, root).reviews, base)

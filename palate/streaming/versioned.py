@@ -1,0 +1,59 @@
+"""Tables updated batch by batch, safely across restarts.
+
+A versioned table is a folder of snapshots ``v=<batch>`` plus a folder of
+commit markers ``_commits/<batch>``.  A batch first writes its snapshot,
+then its marker; readers only see snapshots whose marker exists.  Applying
+a batch whose marker already exists does nothing, and a batch interrupted
+before its marker is simply written again, so replaying a batch after a
+stop neither loses nor double-applies it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class VersionedTable:
+    """A table whose every committed batch is a complete snapshot."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed(self) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.path}/_commits")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def is_committed(self, batch: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.path}/_commits/{batch}")
+        return fs.exists(p)
+
+    def latest_before(self, batch: int) -> int | None:
+        done = [b for b in self.committed() if b < batch]
+        return done[-1] if done else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The snapshot of ``version`` (default: the latest committed), or None."""
+        if version is None:
+            done = self.committed()
+            if not done:
+                return None
+            version = done[-1]
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def write(self, batch: int, df: DataFrame) -> None:
+        """Write the snapshot of ``batch`` (replacing a partial earlier attempt)."""
+        df.write.mode("overwrite").parquet(f"{self.path}/v={batch}")
+
+    def commit(self, batch: int) -> None:
+        fs, p = _fs(self.spark, f"{self.path}/_commits/{batch}")
+        out = fs.create(p, True)
+        out.close()
