@@ -1,0 +1,108 @@
+"""A plain-Python Porter (1980) stemmer, used only to check the Spark one.
+
+It follows the paper step by step on single words, written independently
+of the column-expression version in the library.
+"""
+
+from __future__ import annotations
+
+
+def _is_consonant(word: str, i: int) -> bool:
+    ch = word[i]
+    if ch in "aeiou":
+        return False
+    if ch == "y":
+        return i == 0 or not _is_consonant(word, i - 1)
+    return True
+
+
+def measure(stem: str) -> int:
+    m, prev_vowel = 0, False
+    for i in range(len(stem)):
+        cons = _is_consonant(stem, i)
+        if cons and prev_vowel:
+            m += 1
+        prev_vowel = not cons
+    return m
+
+
+def has_vowel(stem: str) -> bool:
+    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+
+
+def double_consonant(w: str) -> bool:
+    return len(w) >= 2 and w[-1] == w[-2] and _is_consonant(w, len(w) - 1)
+
+
+def cvc(w: str) -> bool:
+    if len(w) < 3:
+        return False
+    return (_is_consonant(w, len(w) - 3) and not _is_consonant(w, len(w) - 2)
+            and _is_consonant(w, len(w) - 1) and w[-1] not in "wxy")
+
+
+def _replace(w, rules, cond):
+    for suffix, rep in sorted(rules, key=lambda r: -len(r[0])):
+        if w.endswith(suffix):
+            stem = w[: len(w) - len(suffix)]
+            return stem + rep if cond(stem, suffix) else w
+    return w
+
+
+STEP2 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
+         ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),
+         ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"), ("ator", "ate"),
+         ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous"),
+         ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")]
+STEP3 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"),
+         ("ful", ""), ("ness", "")]
+STEP4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent",
+         "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize"]
+
+
+def stem(word: str) -> str:
+    if len(word) <= 2:
+        return word
+    w = word
+    # 1a
+    if w.endswith("sses"):
+        w = w[:-2]
+    elif w.endswith("ies"):
+        w = w[:-2]
+    elif w.endswith("ss"):
+        pass
+    elif w.endswith("s"):
+        w = w[:-1]
+    # 1b
+    if w.endswith("eed"):
+        if measure(w[:-3]) > 0:
+            w = w[:-1]
+    else:
+        stripped = False
+        if w.endswith("ed") and has_vowel(w[:-2]):
+            w, stripped = w[:-2], True
+        elif w.endswith("ing") and has_vowel(w[:-3]):
+            w, stripped = w[:-3], True
+        if stripped:
+            if w.endswith(("at", "bl", "iz")):
+                w += "e"
+            elif double_consonant(w) and w[-1] not in "lsz":
+                w = w[:-1]
+            elif measure(w) == 1 and cvc(w):
+                w += "e"
+    # 1c
+    if w.endswith("y") and has_vowel(w[:-1]):
+        w = w[:-1] + "i"
+    w = _replace(w, STEP2, lambda s, _: measure(s) > 0)
+    w = _replace(w, STEP3, lambda s, _: measure(s) > 0)
+    w = _replace(w, [(s, "") for s in STEP4],
+                 lambda s, suf: measure(s) > 1 and (suf != "ion" or s[-1:] in ("s", "t")))
+    # 5a
+    if w.endswith("e"):
+        s = w[:-1]
+        if measure(s) > 1 or (measure(s) == 1 and not cvc(s)):
+            w = s
+    # 5b
+    if w.endswith("ll") and measure(w) > 1:
+        w = w[:-1]
+    return w
