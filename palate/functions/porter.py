@@ -1,19 +1,23 @@
-"""Porter (1980) suffix-stripping stemmer written as Spark column expressions.
+"""Porter (1980) suffix-stripping stemmer written as one Spark SQL expression.
 
 The stemmer is applied to a table of distinct words (the vocabulary), never
-to every token, and runs entirely inside the JVM.  Each step is one
-projection over the columns ``w`` (the word so far) and ``p`` (its pattern
-of consonants and vowels).
-
-The pattern marks every letter ``v`` (vowel) or ``c`` (consonant): a, e, i,
-o and u are vowels; y is a vowel when the letter before it is a consonant
-and a consonant otherwise.  The measure ``m`` of a stem is the number of
-vowel-to-consonant transitions in its pattern, which is the ``m`` of
-``[C](VC)^m[V]`` in the paper.
+to every token, and runs entirely inside the JVM.  The expression is
+generated here as SQL text and parsed once, which is much cheaper than
+assembling thousands of column objects from Python.
+
+Every letter of a word is marked ``v`` (vowel) or ``c`` (consonant): a, e,
+i, o and u are vowels; y is a vowel when the letter before it is a
+consonant and a consonant otherwise.  The measure ``m`` of a stem is the
+number of vowel-to-consonant transitions in its pattern, the ``m`` of
+``[C](VC)^m[V]`` in the paper.  Each step receives the word through a
+lambda argument, so the expression grows linearly with the number of steps
+instead of copying the earlier steps wherever the word is used.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,156 +38,149 @@ STEP4_SUFFIXES = [
     "ent", "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize",
 ]
 
+_names = itertools.count()
 
-def cv_pattern(word: Column) -> Column:
-    """One 'v' or 'c' per letter of ``word``."""
-    letters = F.transform(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1))),
-                          lambda i: F.substring(word, i, 1))
-    return F.aggregate(
-        letters, F.lit(""),
-        lambda acc, ch: F.concat(
-            acc,
-            F.when(ch.isin("a", "e", "i", "o", "u"), F.lit("v"))
-            .when((ch == "y") & (F.right(acc, F.lit(1)) == "c"), F.lit("v"))
-            .otherwise(F.lit("c"))))
 
+def _fresh(prefix: str) -> str:
+    return f"{prefix}{next(_names)}"
 
-def _measure(p: Column, n: Column) -> Column:
-    prefix = F.left(p, n)
-    return (F.length(prefix) - F.length(F.replace(prefix, F.lit("vc"), F.lit("")))) / 2
 
+def _bind(value: str, body) -> str:
+    """``body(var)`` with ``value`` bound once to a lambda variable."""
+    var = _fresh("x")
+    return f"element_at(transform(array({value}), {var} -> {body(var)}), 1)"
 
-def _has_vowel(p: Column, n: Column) -> Column:
-    return F.left(p, n).contains("v")
 
+def cv_pattern(word: str) -> str:
+    i, acc, ch = _fresh("i"), _fresh("acc"), _fresh("ch")
+    return (f"aggregate(transform(sequence(1, greatest(length({word}), 1)), {i} -> substring({word}, {i}, 1)), "
+            f"'', ({acc}, {ch}) -> concat({acc}, CASE WHEN {ch} IN ('a', 'e', 'i', 'o', 'u') THEN 'v' "
+            f"WHEN {ch} = 'y' AND right({acc}, 1) = 'c' THEN 'v' ELSE 'c' END))")
 
-def _ends_cvc(w: Column, p: Column, n: Column) -> Column:
-    """*o: the first n letters end consonant-vowel-consonant, the last not w, x or y."""
-    return (F.right(F.left(p, n), F.lit(3)) == "cvc") & \
-        ~F.substring(w, n, 1).isin("w", "x", "y")
 
+def _measure(p: str, n: str) -> str:
+    return f"((length(left({p}, {n})) - length(replace(left({p}, {n}), 'vc', ''))) div 2)"
 
-def _ends_double_consonant(w: Column, p: Column) -> Column:
-    n = F.length(w)
-    return (n >= 2) & (F.substring(w, n, 1) == F.substring(w, n - 1, 1)) & \
-        (F.right(p, F.lit(1)) == "c")
 
+def _has_vowel(p: str, n: str) -> str:
+    return f"(instr(left({p}, {n}), 'v') > 0)"
 
-def _apply_rules(w: Column, rules, condition) -> Column:
-    """Replace the longest matching suffix when ``condition(stem_length)`` holds.
 
-    Only the longest matching suffix is considered; when its condition fails
-    the word is left alone, as the paper specifies.
-    """
-    n_all = F.length(w)
-    chain = None
-    for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
-        n = n_all - len(suffix)
-        replaced = F.concat(F.left(w, n), F.lit(replacement))
-        branch = F.when(condition(n, suffix), replaced).otherwise(w)
-        test = w.endswith(suffix)
-        chain = F.when(test, branch) if chain is None else chain.when(test, branch)
-    return chain.otherwise(w)
+def _ends_cvc(w: str, p: str, n: str) -> str:
+    """*o: the first n letters end consonant-vowel-consonant, the last not w, x or y."""
+    return f"(right(left({p}, {n}), 3) = 'cvc' AND substring({w}, {n}, 1) NOT IN ('w', 'x', 'y'))"
 
 
-def _bind(value: Column, fn) -> Column:
-    """``fn(value)`` with ``value`` referenced once.
+def _ends_double_consonant(w: str, p: str) -> str:
+    return (f"(length({w}) >= 2 AND substring({w}, length({w}), 1) = substring({w}, length({w}) - 1, 1)"
+            f" AND right({p}, 1) = 'c')")
 
-    The value is passed as a lambda argument, so a step that uses its input
-    many times does not copy the whole expression of the earlier steps; the
-    stemmer stays one expression whose size is linear in the number of steps.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
 
+def _apply_rules(w: str, rules, condition) -> str:
+    """Replace the longest matching suffix when ``condition(stem_length, suffix)`` holds.
 
-def _with_pattern(fn):
-    """Lift ``fn(w, p)`` to a function of the word alone."""
-    def step(word: Column) -> Column:
-        return _bind(word, lambda x: _bind(F.struct(x.alias("w"), cv_pattern(x).alias("p")),
-                                           lambda s: fn(s["w"], s["p"])))
-    return step
+    Only the longest matching suffix is considered; when its condition fails
+    the word is left alone, as the paper specifies.
+    """
+    parts = ["CASE"]
+    for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
+        n = f"(length({w}) - {len(suffix)})"
+        parts.append(f"WHEN endswith({w}, '{suffix}') THEN CASE WHEN {condition(n, suffix)} "
+                     f"THEN concat(left({w}, {n}), '{replacement}') ELSE {w} END")
+    parts.append(f"ELSE {w} END")
+    return " ".join(parts)
 
 
 def _step1a(w, p):
     return _apply_rules(w, [("sses", "ss"), ("ies", "i"), ("ss", "ss"), ("s", "")],
-                        lambda n, s: F.lit(True))
+                        lambda n, s: "true")
 
 
 def _step1b(w, p):
-    n = F.length(w)
-    eed = w.endswith("eed")
-    ed = w.endswith("ed") & _has_vowel(p, n - 2)
-    ing = w.endswith("ing") & _has_vowel(p, n - 3)
-    first = F.struct(
-        (~eed & (ed | ing)).alias("stripped"),
-        F.when(eed, F.when(_measure(p, n - 3) > 0, F.left(w, n - 1)).otherwise(w))
-        .when(ed, F.left(w, n - 2))
-        .when(ing, F.left(w, n - 3))
-        .otherwise(w).alias("w1"),
-        p.alias("p"))
+    n = f"length({w})"
+    eed = f"endswith({w}, 'eed')"
+    ed = f"(endswith({w}, 'ed') AND {_has_vowel(p, f'{n} - 2')})"
+    ing = f"(endswith({w}, 'ing') AND {_has_vowel(p, f'{n} - 3')})"
+    first = (f"named_struct('stripped', NOT {eed} AND ({ed} OR {ing}), "
+             f"'w1', CASE WHEN {eed} THEN CASE WHEN {_measure(p, f'{n} - 3')} > 0 "
+             f"THEN left({w}, {n} - 1) ELSE {w} END "
+             f"WHEN {ed} THEN left({w}, {n} - 2) WHEN {ing} THEN left({w}, {n} - 3) ELSE {w} END, "
+             f"'p', {p})")
 
     def second(s):
-        w1 = s["w1"]
-        n1 = F.length(w1)
-        p1 = F.left(s["p"], n1)
-        fixed = (F.when(w1.endswith("at") | w1.endswith("bl") | w1.endswith("iz"),
-                        F.concat(w1, F.lit("e")))
-                 .when(_ends_double_consonant(w1, p1) & ~F.right(w1, F.lit(1)).isin("l", "s", "z"),
-                       F.left(w1, n1 - 1))
-                 .when((_measure(p1, n1) == 1) & _ends_cvc(w1, p1, n1), F.concat(w1, F.lit("e")))
-                 .otherwise(w1))
-        return F.when(s["stripped"], fixed).otherwise(w1)
+        w1, n1 = f"{s}.w1", f"length({s}.w1)"
+        p1 = f"left({s}.p, {n1})"
+        fixed = (f"CASE WHEN endswith({w1}, 'at') OR endswith({w1}, 'bl') OR endswith({w1}, 'iz') "
+                 f"THEN concat({w1}, 'e') "
+                 f"WHEN {_ends_double_consonant(w1, p1)} AND right({w1}, 1) NOT IN ('l', 's', 'z') "
+                 f"THEN left({w1}, {n1} - 1) "
+                 f"WHEN {_measure(p1, n1)} = 1 AND {_ends_cvc(w1, p1, n1)} THEN concat({w1}, 'e') "
+                 f"ELSE {w1} END")
+        return f"CASE WHEN {s}.stripped THEN {fixed} ELSE {w1} END"
 
     return _bind(first, second)
 
 
 def _step1c(w, p):
-    n = F.length(w)
-    return F.when(w.endswith("y") & _has_vowel(p, n - 1),
-                  F.concat(F.left(w, n - 1), F.lit("i"))).otherwise(w)
+    n = f"length({w})"
+    return (f"CASE WHEN endswith({w}, 'y') AND {_has_vowel(p, f'{n} - 1')} "
+            f"THEN concat(left({w}, {n} - 1), 'i') ELSE {w} END")
 
 
 def _step2(w, p):
-    return _apply_rules(w, STEP2_RULES, lambda n, s: _measure(p, n) > 0)
+    return _apply_rules(w, STEP2_RULES, lambda n, s: f"{_measure(p, n)} > 0")
 
 
 def _step3(w, p):
-    return _apply_rules(w, STEP3_RULES, lambda n, s: _measure(p, n) > 0)
+    return _apply_rules(w, STEP3_RULES, lambda n, s: f"{_measure(p, n)} > 0")
 
 
 def _step4(w, p):
     def condition(n, suffix):
-        base = _measure(p, n) > 1
+        base = f"{_measure(p, n)} > 1"
         if suffix == "ion":
-            return base & F.substring(w, n, 1).isin("s", "t")
+            return f"({base} AND substring({w}, {n}, 1) IN ('s', 't'))"
         return base
     return _apply_rules(w, [(s, "") for s in STEP4_SUFFIXES], condition)
 
 
 def _step5a(w, p):
-    n = F.length(w) - 1
+    n = f"(length({w}) - 1)"
     m = _measure(p, n)
-    remove = (m > 1) | ((m == 1) & ~_ends_cvc(w, p, n))
-    return F.when(w.endswith("e") & remove, F.left(w, n)).otherwise(w)
+    return (f"CASE WHEN endswith({w}, 'e') AND ({m} > 1 OR ({m} = 1 AND NOT {_ends_cvc(w, p, n)})) "
+            f"THEN left({w}, {n}) ELSE {w} END")
 
 
 def _step5b(w, p):
-    n = F.length(w)
-    return F.when(w.endswith("ll") & (_measure(p, n) > 1), F.left(w, n - 1)).otherwise(w)
+    n = f"length({w})"
+    return f"CASE WHEN endswith({w}, 'll') AND {_measure(p, n)} > 1 THEN left({w}, {n} - 1) ELSE {w} END"
 
 
 STEPS = [_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b]
 
 
-def porter_stem(word: Column) -> Column:
-    """The Porter stem of a lower-case a-z word; words of one or two letters stay."""
-    def run(w: Column) -> Column:
+def _with_pattern(step, word: str) -> str:
+    return _bind(word, lambda x: _bind(f"named_struct('w', {x}, 'p', {cv_pattern(x)})",
+                                       lambda s: step(f"{s}.w", f"{s}.p")))
+
+
+def porter_sql(word: str) -> str:
+    """SQL text of the Porter stem of ``word`` (a SQL expression over a-z words)."""
+    def run(w: str) -> str:
         for step in STEPS:
-            w = _with_pattern(step)(w)
+            w = _with_pattern(step, w)
         return w
-    return _bind(word, lambda w: F.when(F.length(w) <= 2, w).otherwise(run(w)))
+    return _bind(word, lambda w: f"CASE WHEN length({w}) <= 2 THEN {w} ELSE {run(w)} END")
+
+
+def porter_stem(column: str) -> Column:
+    """The Porter stem of the named column of lower-case a-z words.
+
+    Words of one or two letters stay as they are.
+    """
+    return F.expr(porter_sql(f"`{column}`"))
 
 
 def stem_words(words: DataFrame, word_col: str = "word", stem_col: str = "stem") -> DataFrame:
     """Add the Porter stem of ``word_col`` (lower-case a-z words) as ``stem_col``."""
-    return words.withColumn(stem_col, porter_stem(F.col(word_col)))
+    return words.withColumn(stem_col, porter_stem(word_col))

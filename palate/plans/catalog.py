@@ -618,3 +618,22 @@ def merge_review_updates(spark, root):
     from palate.streaming.merge import merge_in_batches
     base = fresh_dir(spark, "merge_review_updates")
     return merge_in_batches(spark, Tables(spark, root).reviews, base)
+
+
+# ---------------------------------------------------------- approximations
+
+def approx_similar_pairs(spark, root, threshold=0.8, lo=100, hi=100, min_reviews=1000):
+    """Document pairs at or above the threshold, found by sampled estimation."""
+    from palate.operators.approximate import sampled_similar_pairs
+    pairs = sampled_similar_pairs(_documents(spark, root, lo, hi, min_reviews), ["side", "id"],
+                                  threshold)
+    return pairs.select(F.col("side").alias("left_side"), F.col("id").alias("left_id"),
+                        F.col("r_side").alias("right_side"), F.col("r_id").alias("right_id"),
+                        "score")
+
+
+def lsa_business_topics(spark, root, k=10, min_reviews=3):
+    """Each restaurant's coordinates on the k strongest latent topics of its TF-IDF vector."""
+    from palate.operators.latent import latent_topics
+    topics, _ = latent_topics(_business_tfidf(spark, root, min_reviews), "business_id", k)
+    return topics

@@ -25,7 +25,7 @@ PAPER_EXAMPLES = {
 
 def test_porter_paper_examples(spark):
     df = spark.createDataFrame([(w,) for w in PAPER_EXAMPLES], "word string")
-    got = {r.word: r.s for r in df.select("word", porter_stem(F.col("word")).alias("s")).collect()}
+    got = {r.word: r.s for r in df.select("word", porter_stem("word").alias("s")).collect()}
     assert got == PAPER_EXAMPLES
 
 
@@ -35,7 +35,7 @@ def test_porter_matches_reference_on_vocabulary(spark):
                     if w and w.strip().isalpha() and w.strip().isascii()})
     words += ["yyy", "syzygy", "queueing", "agreeing", "hopefulness", "ability", "abli"]
     df = spark.createDataFrame([(w,) for w in words], "word string")
-    got = {r.word: r.s for r in df.select("word", porter_stem(F.col("word")).alias("s")).collect()}
+    got = {r.word: r.s for r in df.select("word", porter_stem("word").alias("s")).collect()}
     wrong = {w: (got[w], porter_reference.stem(w)) for w in words
              if got[w] != porter_reference.stem(w)}
     assert not wrong, list(wrong.items())[:10]
