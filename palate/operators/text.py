@@ -100,7 +100,8 @@ def spell_corrections(tokens: DataFrame, model: DataFrame, min_len: int = 3,
     of its deletions; the deletion positions then tell which edit it was.
     The best candidate has the highest frequency, then the lowest spelling.
     """
-    distinct = tokens.select("token").distinct()
+    distinct = materialize(tokens.select("token").distinct())
+    model = materialize(model.select("word", "freq"))
     unknown = (distinct.where(F.length("token").between(min_len, max_len))
                .join(model.select(F.col("word").alias("token")), "token", "left_anti"))
     tk = _deletion_keys(unknown, "token").withColumnRenamed("dpos", "tpos")

@@ -19,7 +19,7 @@ from palate.plans.cleaning import clean_profiles, clean_review_texts
 from palate.plans.recommend import (Side, build_sides, hashed, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
                                     user_business_scores)
-from palate.session import fresh_dir
+from palate.session import fresh_dir, materialize
 from palate.sources.files import bracket_line, read_csv_typed, read_lines
 from palate.sources.tables import REVIEWS, Tables
 
@@ -216,7 +216,8 @@ def clean_user_profiles(spark, root, lo=100, hi=100):
 
 def _recommend(spark, root, **params):
     t = Tables(spark, root)
-    return recommend_plan(_current(spark, root), t.businesses, t.users, t.training_text,
+    cur = _current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"])
+    return recommend_plan(cur, t.businesses, t.users, t.training_text,
                           t.word_list, **params)
 
 
@@ -391,21 +392,21 @@ def _sides(spark, root, lo=3, hi=None, n=None, min_reviews=3) -> tuple[Side, Sid
 
 def _business_side(spark, root, min_reviews) -> Side:
     t = Tables(spark, root)
-    cur = _current(spark, root, ["review_id", "business_id", "text"])
+    cur = materialize(_current(spark, root, ["review_id", "business_id", "text"]))
     revs = profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews)
     docs = popular_business_ids(t.businesses, cur, min_reviews)
     from palate.plans.recommend import clean_term_counts, token_counts
-    counts = token_counts(revs, "business_id")
+    counts = materialize(token_counts(revs, "business_id"))
     mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
     return Side("business_id", docs, clean_term_counts(counts, mapping, "business_id"))
 
 
 def _user_side(spark, root, lo, hi) -> Side:
-    cur = _current(spark, root, ["review_id", "user_id", "stars", "text"])
+    cur = materialize(_current(spark, root, ["review_id", "user_id", "stars", "text"]))
     revs = profiles.cohort_reviews(cur, lo, hi, None)
     docs = profiles.cohort_users(cur, lo, hi, None)
     from palate.plans.recommend import clean_term_counts, token_counts
-    counts = token_counts(revs, "user_id")
+    counts = materialize(token_counts(revs, "user_id"))
     mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
     return Side("user_id", docs, clean_term_counts(counts, mapping, "user_id"))
 
@@ -446,7 +447,7 @@ def inverted_index(spark, root, min_reviews=1000):
 def _pair_sides(spark, root, lo, hi, min_reviews):
     """User side (all qualifying users) and business side with one cleaning map."""
     t = Tables(spark, root)
-    cur = _current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"])
+    cur = materialize(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"]))
     return build_sides(profiles.cohort_reviews(cur, lo, hi, None),
                        profiles.cohort_users(cur, lo, hi, None),
                        profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews),

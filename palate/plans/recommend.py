@@ -21,6 +21,7 @@ from palate.operators.similarity import (DEFAULT_PAIRS_PER_TASK, attach_names, b
                                          cosine_pairs)
 from palate.operators.text import cleaning_map, spell_model
 from palate.operators.vectors import fit_idf, hashed_term_frequency, tfidf
+from palate.session import materialize
 
 
 def token_counts(reviews: DataFrame, key: str) -> DataFrame:
@@ -45,9 +46,13 @@ class Side:
 
 def build_sides(user_reviews: DataFrame, user_docs: DataFrame, business_reviews: DataFrame,
                 business_docs: DataFrame, model: DataFrame) -> tuple[Side, Side]:
-    """Clean term counts of both sides through one shared token-to-term table."""
-    uc = token_counts(user_reviews, "user_id")
-    bc = token_counts(business_reviews, "business_id")
+    """Clean term counts of both sides through one shared token-to-term table.
+
+    Token counts are materialised: they feed both the token-to-term map and
+    the term counts, and are much smaller than the review texts.
+    """
+    uc = materialize(token_counts(user_reviews, "user_id"))
+    bc = materialize(token_counts(business_reviews, "business_id"))
     tokens = uc.select("token").unionByName(bc.select("token"))
     mapping = cleaning_map(tokens, model)
     return (Side("user_id", user_docs.select("user_id"), clean_term_counts(uc, mapping, "user_id")),
@@ -91,7 +96,13 @@ def recommender_sides(current: DataFrame, businesses: DataFrame, training_text:
                       word_list: DataFrame, lo: int | None = 100, hi: int | None = 100,
                       n: int | None = 10, seed: int | str = 0,
                       min_reviews: int = 1000) -> tuple[Side, Side]:
-    """Both sides built from the review feed, listings and cleaning inputs."""
+    """Both sides built from the review feed, listings and cleaning inputs.
+
+    The current versions are read by four branches (user counts, user
+    reviews, restaurant counts, restaurant reviews), so the narrow table
+    they need is materialised once.
+    """
+    current = materialize(current.select("review_id", "user_id", "business_id", "stars", "text"))
     user_reviews = cohort_reviews(current, lo, hi, n, seed)
     user_docs = cohort_users(current, lo, hi, n, seed)
     business_reviews = popular_restaurant_reviews(businesses, current, min_reviews)
