@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +54,11 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
+# Ship this module's code with the function that uses it, so Python workers
+# do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def bucket_of(term: Column, num_buckets: int, seed: int = 42) -> Column:
     """Non-negative ``murmur3(utf8(term)) mod num_buckets`` as an int column.
 
