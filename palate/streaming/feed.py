@@ -2,37 +2,51 @@
 
 The feed delivers rows in roughly ingestion order; a review may arrive
 again (an exact re-delivery) or as an edited version with a later
-``ingested_at``.  Each micro-batch is merged into a keyed table of current
-versions.  A batch row *changes* a review when it is newer than the stored
-version; every change retracts the stored version's contribution (sign -1)
-and adds the new one (sign +1) to the aggregates.  Late rows are ordinary
-rows: nothing is dropped for lateness, so no watermark is used.
-
-All merging is done with DataFrame joins and aggregations inside
-``foreachBatch``; progress lives in the streaming checkpoint and the state
-in versioned tables in the shared folder (see :mod:`versioned`).
+``ingested_at``.  Late rows are ordinary rows: nothing is dropped for
+lateness, so no watermark is used.
+
+The latest version of every review is kept in Spark's checkpointed state
+store (``applyInPandasWithState`` keyed by ``review_id``).  When a batch
+brings a newer version, the operator emits a *change*: the stored version
+with sign -1 and the new one with sign +1.  Each micro-batch then appends,
+per aggregate, its pre-aggregated signed contributions to an append-only
+log (:mod:`logs`); an aggregate's value is the sum of its log.  Per-batch
+work is proportional to the batch, never to the table, and a replayed batch
+is written again in place rather than added twice.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
-from typing import Callable
+from typing import Callable, Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from palate.functions.text import is_positive_rating, normalized_tokens, word_pieces
-from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
+from palate.operators.reviews import REVIEW_COLUMNS
 from palate.sources.tables import REVIEWS
-from palate.streaming.versioned import VersionedTable, _fs
+from palate.streaming.logs import BatchLog, _fs
+
+# The per-review function runs in Python workers; ship this module's code
+# with it so the workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHANGES = T.StructType([T.StructField("sign", T.IntegerType())] + list(REVIEWS.fields))
+STATE = T.StructType(list(REVIEWS.fields))
 
 
 def review_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The review feed read as a stream with its declared schema.
 
-    ``path`` is a folder of Parquet files, new files being new feed
-    deliveries, or a single Parquet file (then its folder is watched for
-    files of that name only).
+    ``path`` is a folder (or glob) of Parquet files, new files being new
+    feed deliveries, or a single Parquet file (then its folder is watched
+    for files of that name only).
     """
     reader = spark.readStream.schema(REVIEWS)
     if files_per_batch:
@@ -44,14 +58,58 @@ def review_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
+def _plain(v):
+    """A value as the state store expects it: None for missing, Python scalars."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v.item() if hasattr(v, "item") else v
+
+
+def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Emit (-old, +new) when the batch holds a newer version of the review."""
+    newest = None
+    for pdf in batches:
+        row = pdf.loc[pdf["ingested_at"].idxmax()]
+        if newest is None or row["ingested_at"] > newest["ingested_at"]:
+            newest = row
+    names = [f.name for f in STATE.fields]
+    stored = state.get if state.exists else None
+    if newest is None or (stored is not None and not newest["ingested_at"] > stored[names.index("ingested_at")]):
+        return
+    out = []
+    if stored is not None:
+        out.append([-1, *stored])
+    new_values = [_plain(newest[c]) for c in names]
+    out.append([1, *new_values])
+    state.update(tuple(new_values))
+    yield pd.DataFrame(out, columns=["sign", *names], dtype=object)
+
+
+def review_changes(stream: DataFrame) -> DataFrame:
+    """Signed changes of current versions, from a stream of feed rows."""
+    return stream.groupBy("review_id").applyInPandasWithState(
+        _latest_version, outputStructType=CHANGES, stateStructType=STATE,
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
+
 @dataclass
 class Aggregate:
     """A running aggregate: signed contributions of review versions, summed by key."""
     name: str
     keys: list[str]
-    contributions: Callable[[DataFrame], DataFrame]   # changes -> keys + measures, signed
+    contributions: Callable[[DataFrame], DataFrame]   # changes -> keys + signed measures
     measures: list[str]
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*self.keys).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
+        return summed.where(F.col(self.measures[0]) != 0)
+
+
+def _current_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("sign") == 1).select(*REVIEW_COLUMNS)
+
 
 def _business_counts(changes: DataFrame) -> DataFrame:
     return (changes.where(F.col("business_id").isNotNull())
@@ -76,73 +134,44 @@ USER_TERM_COUNTS = Aggregate("user_term_counts", ["user_id", "term"], _user_term
 
 @dataclass
 class FeedState:
-    """Where the keyed table and the aggregates of one feed are kept."""
+    """Where the current-version log and the aggregate logs of one feed live."""
     root: str
     aggregates: list[Aggregate] = field(default_factory=list)
 
-    def reviews(self, spark) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/reviews")
-
-    def table(self, spark, agg: Aggregate) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/{agg.name}")
-
+    def reviews(self, spark) -> BatchLog:
+        return BatchLog(spark, f"{self.root}/reviews")
 
-def merge_batch(spark: SparkSession, state: FeedState, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of feed rows into the current reviews and the aggregates."""
-    table = state.reviews(spark)
-    if table.is_committed(batch_id):
-        return
-    prev_version = table.latest_before(batch_id)
-    prev = table.read(prev_version) if prev_version is not None else None
-    incoming = current_reviews(batch)
-    if prev is None:
-        changed, retracted, merged = incoming, None, incoming
-    else:
-        old = prev.join(incoming.select("review_id"), "review_id", "left_semi")
-        newer = (incoming.alias("i").join(old.select("review_id", F.col("ingested_at").alias("_old")),
-                                          "review_id", "left")
-                 .where(F.col("_old").isNull() | (F.col("ingested_at") > F.col("_old")))
-                 .drop("_old"))
-        changed = newer
-        retracted = old.join(newer.select("review_id"), "review_id", "left_semi")
-        merged = prev.join(newer.select("review_id"), "review_id", "left_anti").unionByName(newer)
-    changes = changed.withColumn("sign", F.lit(1))
-    if retracted is not None:
-        changes = changes.unionByName(retracted.withColumn("sign", F.lit(-1)))
-    for agg in state.aggregates:
-        _merge_aggregate(spark, state.table(spark, agg), agg, changes, batch_id)
-    table.write(batch_id, merged.select(*REVIEW_COLUMNS))
-    for agg in state.aggregates:
-        state.table(spark, agg).commit(batch_id)
-    table.commit(batch_id)
+    def log(self, spark, agg: Aggregate) -> BatchLog:
+        return BatchLog(spark, f"{self.root}/{agg.name}")
 
 
-def _merge_aggregate(spark, table: VersionedTable, agg: Aggregate, changes: DataFrame,
-                     batch_id: int) -> None:
-    prev_version = table.latest_before(batch_id)
-    delta = agg.contributions(changes)
-    if prev_version is not None:
-        delta = table.read(prev_version).unionByName(delta)
-    summed = (delta.groupBy(*agg.keys).agg(*[F.sum(m).cast("long").alias(m) for m in agg.measures])
-              .where(F.col(agg.measures[0]) != 0))
-    table.write(batch_id, summed)
+def apply_changes(spark: SparkSession, state: FeedState, changes: DataFrame, batch_id: int) -> None:
+    """Append one batch of changes: new current versions and aggregate deltas."""
+    changes = changes.persist()
+    try:
+        for agg in state.aggregates:
+            state.log(spark, agg).append(batch_id, agg.fold(agg.contributions(changes)))
+        state.reviews(spark).append(batch_id, _current_rows(changes))
+    finally:
+        changes.unpersist()
 
 
 def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint: str,
              files_per_batch: int | None = None, stop_after: int | None = None) -> None:
     """Run the feed stream until all available input is merged.
 
-    ``stop_after`` stops the query after that many batches (used to show a
-    restart resumes correctly); the checkpoint records progress.
+    ``stop_after`` stops the query after that many batches (to show that a
+    restart resumes correctly); the checkpoint records progress and state.
     """
     seen = {"n": 0}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, state, batch, batch_id)
+        apply_changes(spark, state, batch, batch_id)
         seen["n"] += 1
 
-    writer = (review_stream(spark, source_path, files_per_batch).writeStream
-              .foreachBatch(handle).option("checkpointLocation", checkpoint))
+    writer = (review_changes(review_stream(spark, source_path, files_per_batch)).writeStream
+              .outputMode("append").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
     if stop_after is None:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -157,37 +186,47 @@ def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint
 
 
 def current_table(spark: SparkSession, state: FeedState) -> DataFrame | None:
-    return state.reviews(spark).read()
+    """Current version of each review: its newest logged insertion."""
+    rows = state.reviews(spark).read()
+    return None if rows is None else current_table_from(rows)
 
 
 def aggregate_table(spark: SparkSession, state: FeedState, agg: Aggregate) -> DataFrame | None:
-    return state.table(spark, agg).read()
+    """The aggregate's current value: the sum of its logged deltas."""
+    rows = state.log(spark, agg).read()
+    return None if rows is None else agg.fold(rows.drop("batch"))
+
+
+def compact(spark: SparkSession, state: FeedState) -> None:
+    """Fold every log into a base snapshot so later reads touch fewer files."""
+    reviews = state.reviews(spark)
+    reviews.compact(lambda rows: current_table_from(rows))
+    for agg in state.aggregates:
+        state.log(spark, agg).compact(agg.fold)
+
+
+def current_table_from(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*[c for c in REVIEW_COLUMNS if c != "review_id"]), "ingested_at")
+    return (rows.groupBy("review_id").agg(latest.alias("r"))
+            .select("review_id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"]))
 
 
 def word_count_stream(spark: SparkSession, source_path: str, table_root: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Word counts over every delivered row, kept by Spark's stateful aggregation.
 
-    The aggregation state lives in the checkpoint; each batch's updated
-    counts replace the stored counts of those words in a versioned table.
+    The running counts live in the checkpointed state store; each batch's
+    updated totals are appended to a log, and a word's count is its total
+    from the latest batch that updated it.
     """
-    table = VersionedTable(spark, table_root)
+    log = BatchLog(spark, table_root)
     counts = (review_stream(spark, source_path, files_per_batch)
               .select(F.explode(word_pieces("text")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        prev_version = table.latest_before(batch_id)
-        merged = batch
-        if prev_version is not None:
-            merged = (table.read(prev_version).join(batch.select("word"), "word", "left_anti")
-                      .unionByName(batch))
-        table.write(batch_id, merged)
-        table.commit(batch_id)
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(handle)
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: log.append(batch_id, batch))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return table.read()
+    rows = log.read()
+    return (rows.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+            .select("word", F.col("count").cast("long").alias("count")))

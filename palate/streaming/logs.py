@@ -1,0 +1,81 @@
+"""Append-only tables written once per micro-batch, safe to replay.
+
+Each batch writes its rows under ``batch=<id>`` (replacing a partial earlier
+attempt) and then a commit marker; readers only see committed batches.  A
+replayed batch therefore neither loses nor duplicates rows.  ``compact``
+folds the committed batches into a base snapshot so reads stay short.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class BatchLog:
+    """Rows appended batch by batch, with commit markers and an optional base."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _names(self, folder: str) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.path}/{folder}")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def committed(self) -> list[int]:
+        return self._names("_commits")
+
+    def is_committed(self, batch: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.path}/_commits/{batch}")
+        return fs.exists(p)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Write the rows of ``batch`` and mark the batch committed."""
+        if self.is_committed(batch):
+            return
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        fs, p = _fs(self.spark, f"{self.path}/_commits/{batch}")
+        fs.create(p, True).close()
+
+    def _base(self) -> int | None:
+        bases = self._names("_bases")
+        return bases[-1] if bases else None
+
+    def read(self) -> DataFrame | None:
+        """Base snapshot (if any) plus every committed batch after it, with ``batch``."""
+        base = self._base()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/base={base}")
+                         .withColumn("batch", F.lit(base)))
+        for b in self.committed():
+            if base is None or b > base:
+                parts.append(self.spark.read.parquet(f"{self.path}/batch={b}")
+                             .withColumn("batch", F.lit(b)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the committed batches by one base: ``fold(all rows)``."""
+        done = self.committed()
+        if not done or done[-1] == self._base():
+            return
+        rows = self.read()
+        fold(rows.drop("batch")).write.mode("overwrite").parquet(f"{self.path}/base={done[-1]}")
+        fs, p = _fs(self.spark, f"{self.path}/_bases/{done[-1]}")
+        fs.create(p, True).close()

@@ -1,9 +1,12 @@
 """Upsert a bounded feed into a keyed table in successive batches.
 
-The feed is cut into batches by ingestion month and applied in order.
-Each batch is merged with the same idempotent step as the streaming job,
-and every merged batch is recorded, so a run that stops part-way resumes
-from the first unrecorded batch.
+The feed is cut into batches by ingestion month and applied in order.  Each
+batch appends its newest row per review to a batch log with a commit
+marker; the keyed table is, per ``review_id``, the logged row with the
+latest ``ingested_at``, so a row replaces the stored one only when it is
+later.  A batch already recorded is skipped, so a run that stops part-way
+resumes from the first unrecorded batch, and reapplying a batch changes
+nothing.  ``compact`` folds the log into one base snapshot.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.streaming.feed import FeedState, merge_batch
+from palate.operators.reviews import current_reviews
+from palate.streaming.feed import current_table_from
+from palate.streaming.logs import BatchLog
 
 
 def batch_keys(feed: DataFrame, column: str = "ingested_at") -> list[int]:
@@ -27,14 +32,16 @@ def batch_keys(feed: DataFrame, column: str = "ingested_at") -> list[int]:
 def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str,
                      stop_after: int | None = None) -> DataFrame:
     """Apply the feed month by month; returns the keyed table of current versions."""
-    state = FeedState(f"{root}/state")
-    done = set(state.reviews(spark).committed())
-    applied = 0
-    for key in batch_keys(feed):
-        if stop_after is not None and applied >= stop_after:
+    log = BatchLog(spark, f"{root}/reviews")
+    done = set(log.committed())
+    for i, key in enumerate(batch_keys(feed)):
+        if stop_after is not None and i >= stop_after:
             break
         if key not in done:
             month = F.year("ingested_at") * 100 + F.month("ingested_at")
-            merge_batch(spark, state, feed.where(month == key), key)
-        applied += 1
-    return state.reviews(spark).read()
+            log.append(key, current_reviews(feed.where(month == key)))
+    return current_table_from(log.read())
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    BatchLog(spark, f"{root}/reviews").compact(current_table_from)

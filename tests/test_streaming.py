@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from palate.operators.reviews import current_reviews
 from palate.sources.tables import REVIEWS
 from palate.streaming.feed import (BUSINESS_COUNTS, DAILY_COUNTS, FeedState, aggregate_table,
-                                   current_table, run_feed)
+                                   compact, current_table, run_feed)
 from palate.streaming.merge import merge_in_batches
 
 
@@ -59,6 +59,9 @@ def test_stream_restart_matches_batch(spark):
     assert _as_set(current_table(spark, state), cols) == _as_set(expected, cols)
     counts = _as_set(aggregate_table(spark, state, BUSINESS_COUNTS), ["business_id", "n", "positive"])
     assert counts == {("b1", 2, 2), ("b2", 2, 2)}
+    compact(spark, state)
+    assert _as_set(aggregate_table(spark, state, BUSINESS_COUNTS), ["business_id", "n", "positive"]) == counts
+    assert _as_set(current_table(spark, state), cols) == _as_set(expected, cols)
     days = _as_set(aggregate_table(spark, state, DAILY_COUNTS), ["day", "n"])
     assert days == {(dt.date(2015, 1, 1), 1), (dt.date(2015, 1, 2), 1), (dt.date(2015, 1, 3), 1),
                     (dt.date(2014, 6, 1), 1), (dt.date(2014, 1, 1), 1)}
