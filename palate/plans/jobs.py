@@ -130,6 +130,61 @@ def ingest_users_job(spark: SparkSession, users_path: str, table_path: str) -> s
     return table_path
 
 
+def clean_profile_file_job(spark: SparkSession, profiles_path: str, key: str, training_path: str,
+                           word_list_path: str, out_path: str) -> str:
+    """Clean a CSV of raw profiles ``(key, reviews)`` and write the cleaned profiles as CSV.
+
+    Each profile text is tokenised as a whole; prefer :func:`clean_profiles_job`
+    when the reviews are at hand, since it never handles a whole profile in
+    one row.
+    """
+    from palate.operators.text import clean_tokens, normalize_tokens, reassemble, spell_model
+    profiles = read_profiles_csv(spark, profiles_path, key)
+    model = spell_model(_read(spark, training_path, TRAINING_TEXT),
+                        _read(spark, word_list_path, WORD_LIST))
+    tokens = normalize_tokens(profiles.select(key, F.col("reviews").alias("text")), key)
+    cleaned = reassemble(clean_tokens(tokens, model), profiles.select(key), key, out="reviews")
+    return write_csv(cleaned, out_path)
+
+
+def recommend_from_profiles_job(spark: SparkSession, user_profiles_path: str,
+                                business_profiles_path: str, businesses_path: str, users_path: str,
+                                out_path: str, idf_scope: str = "side", min_df: int = 2,
+                                sample_fraction: float | None = None, seed: int = 0,
+                                num_buckets: int | None = None) -> DataFrame:
+    """Recommend from cleaned profile CSVs, as the original similarity job does.
+
+    Terms are the space-separated words of each cleaned profile.
+    ``sample_fraction`` optionally samples business profiles with
+    replacement first (each copy counts as a document).  Writes bracketed
+    text lines and returns the recommendation rows.
+    """
+    from palate.operators.sampling import sample_with_replacement
+    from palate.operators.similarity import attach_names, best_per_key
+    from palate.operators.vectors import term_frequency
+    from palate.plans.recommend import Side, hashed, user_business_scores
+    users_p = read_profiles_csv(spark, user_profiles_path, "user_id")
+    biz_p = read_profiles_csv(spark, business_profiles_path, "business_id")
+    if sample_fraction is not None:
+        biz_p = (sample_with_replacement(biz_p, ["business_id"], sample_fraction, seed)
+                 .withColumn("business_id", F.concat_ws("#", "business_id", F.col("copy").cast("string")))
+                 .drop("copy"))
+    user = Side("user_id", users_p.select("user_id"), term_frequency(users_p, "user_id"))
+    business = Side("business_id", biz_p.select("business_id"), term_frequency(biz_p, "business_id"))
+    if num_buckets:
+        user, business = hashed(user, num_buckets), hashed(business, num_buckets)
+    scores = user_business_scores(user, business, idf_scope, min_df)
+    if sample_fraction is not None:
+        scores = scores.withColumn("business_id", F.split("business_id", "#")[0])
+    best = best_per_key(scores, "user_id", "business_id")
+    recs = attach_names(best, _read(spark, users_path, USERS), _read(spark, businesses_path, BUSINESSES))
+    recs.write.mode("overwrite").parquet(f"{out_path}/rows")
+    rows = spark.read.parquet(f"{out_path}/rows")
+    write_lines(rows.select(bracket_line("user_name", "user_id", "business_name", "business_id")
+                            .alias("value")), f"{out_path}/lines", mode="overwrite")
+    return rows
+
+
 def read_profiles_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Profiles written by the profile jobs; an empty profile may read back as null."""
     df = read_csv_typed(spark, path, profile_schema(key))
