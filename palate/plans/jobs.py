@@ -18,7 +18,7 @@ from palate.operators.reviews import current_reviews, rejected_reviews, valid_re
 from palate.operators.text import word_counts
 from palate.plans.cleaning import clean_profiles, clean_review_texts
 from palate.plans.recommend import recommend
-from palate.session import shared_root
+from palate.session import materialize, shared_root
 from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_lines, write_csv,
                                   write_lines)
 from palate.sources.tables import BUSINESSES, REVIEWS, TRAINING_TEXT, USERS, WORD_LIST
@@ -70,7 +70,9 @@ def clean_reviews_job(spark: SparkSession, reviews_path: str, training_path: str
                       word_list_path: str, out_path: str) -> str:
     """Clean every current review once and write the table (replaced whole)."""
     from palate.operators.text import spell_model
-    current = current_reviews(_read(spark, reviews_path, REVIEWS), ["review_id", "text"])
+    # Read twice (vocabulary for the token map, then every token), so the
+    # current versions are computed once.
+    current = materialize(current_reviews(_read(spark, reviews_path, REVIEWS), ["review_id", "text"]))
     model = spell_model(_read(spark, training_path, TRAINING_TEXT),
                         _read(spark, word_list_path, WORD_LIST))
     clean_review_texts(current, model).write.mode("overwrite").parquet(out_path)

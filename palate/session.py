@@ -14,10 +14,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Adaptive execution re-plans joins and partition counts from runtime sizes:
+# it broadcasts a join side only when its measured size is below the
+# threshold, splits skewed shuffle partitions, and coalesces small ones, so
+# a generous initial partition count costs little.  The RocksDB state store
+# keeps streaming state (one current version per review) on local disk with
+# incremental checkpoints instead of in executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
