@@ -221,22 +221,33 @@ def _recommend(spark, root, **params):
                           t.word_list, **params)
 
 
+def _recommend_from_files(spark, root, out, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
+    """The file pipeline of the original jobs: cleaned profile CSVs, then matching."""
+    t = Tables(spark, root)
+    cur = materialize(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"]))
+    train, words = _path(root, "training_text"), _path(root, "word_list")
+    jobs.clean_profiles_job(spark, profiles.cohort_reviews(cur, lo, hi, n, seed),
+                            profiles.cohort_users(cur, lo, hi, n, seed), "user_id", train, words,
+                            f"{out}/clean_users")
+    jobs.clean_profiles_job(spark, profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews),
+                            popular_business_ids(t.businesses, cur, min_reviews), "business_id",
+                            train, words, f"{out}/clean_businesses")
+    return jobs.recommend_from_profiles_job(spark, f"{out}/clean_users", f"{out}/clean_businesses",
+                                            _path(root, "businesses"), _path(root, "users"),
+                                            f"{out}/recommendations")
+
+
 def recommend(spark, root, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
-    """Best open restaurant per cohort user; also written as bracketed text lines."""
-    out = fresh_dir(spark, "recommend")
-    return jobs.recommend_job(spark, _path(root, "reviews"), _path(root, "businesses"),
-                              _path(root, "users"), _path(root, "training_text"),
-                              _path(root, "word_list"), out, lo=lo, hi=hi, n=n, seed=seed,
-                              min_reviews=min_reviews)
+    """Best open restaurant per cohort user, from cleaned profile files; also written as text lines."""
+    return _recommend_from_files(spark, root, fresh_dir(spark, "recommend"), lo, hi, n, seed,
+                                 min_reviews)
 
 
 def recommendations_text_export(spark, root):
     """Recommendation rows as '[user_name,user_id,business_name,business_id]' lines."""
     out = fresh_dir(spark, "recommendations_text_export")
-    rows = jobs.recommend_job(spark, _path(root, "reviews"), _path(root, "businesses"),
-                              _path(root, "users"), _path(root, "training_text"),
-                              _path(root, "word_list"), out, seed=SEED)
-    lines = read_lines(spark, f"{out}/lines")
+    rows = _recommend_from_files(spark, root, out)
+    lines = read_lines(spark, f"{out}/recommendations/lines")
     # Lines carry no key; pair each with its row's id by rebuilding the line.
     keyed = rows.select("user_id", bracket_line("user_name", "user_id", "business_name",
                                                 "business_id").alias("value"))

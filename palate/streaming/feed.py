@@ -67,24 +67,31 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
+_NAMES = [f.name for f in STATE.fields]
+_TS = _NAMES.index("ingested_at")
+
+
 def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState):
     """Emit (-old, +new) when the batch holds a newer version of the review."""
-    newest = None
+    newest, newest_ts = None, None
     for pdf in batches:
-        row = pdf.loc[pdf["ingested_at"].idxmax()]
-        if newest is None or row["ingested_at"] > newest["ingested_at"]:
-            newest = row
-    names = [f.name for f in STATE.fields]
+        stamps = pdf["ingested_at"]
+        i = int(stamps.to_numpy().argmax())
+        if newest_ts is None or stamps.iloc[i] > newest_ts:
+            newest, newest_ts = pdf.iloc[i], stamps.iloc[i]
+    if newest is None:
+        return
     stored = state.get if state.exists else None
-    if newest is None or (stored is not None and not newest["ingested_at"] > stored[names.index("ingested_at")]):
+    if stored is not None and not newest_ts > pd.Timestamp(stored[_TS]):
         return
-    out = []
-    if stored is not None:
-        out.append([-1, *stored])
-    new_values = [_plain(newest[c]) for c in names]
-    out.append([1, *new_values])
-    state.update(tuple(new_values))
-    yield pd.DataFrame(out, columns=["sign", *names], dtype=object)
+    new_values = tuple(_plain(newest[c]) for c in _NAMES)
+    state.update(new_values)
+    rows = [new_values] if stored is None else [tuple(stored), new_values]
+    signs = [1] if stored is None else [-1, 1]
+    columns = {"sign": signs}
+    for j, c in enumerate(_NAMES):
+        columns[c] = pd.Series([r[j] for r in rows], dtype=object)
+    yield pd.DataFrame(columns)
 
 
 def review_changes(stream: DataFrame) -> DataFrame:

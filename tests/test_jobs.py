@@ -69,3 +69,15 @@ def test_word_count_job_writes_one_file(spark):
     assert len(parts) == 1
     lines = spark.read.text(out)
     assert lines.where(~F.col("value").rlike(r"^\([A-Za-z0-9_]+,[0-9]+\)$")).count() == 0
+
+
+def test_file_pipeline_recommend_equals_direct_one(spark):
+    root = data("sf0.001")
+    via_files = {r.user_id: r.business_id for r in
+                 catalog.recommend(spark, root, lo=3, hi=None, n=None, min_reviews=3).collect()}
+    direct = {r.user_id: r.business_id for r in catalog.recommend_all_users(spark, root).collect()}
+    assert via_files == direct and len(direct) > 0
+    chosen = catalog.recommend(spark, root, lo=3, hi=None, n=5, min_reviews=3).collect()
+    # IDF is fitted over the chosen users only, so their winners may differ
+    # from the all-user run; they must still be qualifying users.
+    assert 0 < len(chosen) <= 5 and {r.user_id for r in chosen} <= set(direct)
