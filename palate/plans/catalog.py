@@ -4,7 +4,9 @@ Every function takes ``(spark, root)``, where ``root`` holds the input
 tables as ``{name}.parquet``, and returns a DataFrame.  Functions whose
 job is to produce files (CSV, text lines, typed tables) write them into a
 fresh folder under the shared checkpoint folder and return what they wrote,
-read back.  Parameters default to the values the original jobs used.
+read back.  Parameters default to the production thresholds: users with
+exactly 100 positive reviews, ten of them, and restaurants with at least
+1000 reviews.
 """
 
 from __future__ import annotations
@@ -222,7 +224,7 @@ def _recommend(spark, root, **params):
 
 
 def _recommend_from_files(spark, root, out, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
-    """The file pipeline of the original jobs: cleaned profile CSVs, then matching."""
+    """The file pipeline: cleaned profile CSVs per side, then matching from those files."""
     t = Tables(spark, root)
     cur = materialize(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"]))
     train, words = _path(root, "training_text"), _path(root, "word_list")

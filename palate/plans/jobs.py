@@ -154,7 +154,7 @@ def recommend_from_profiles_job(spark: SparkSession, user_profiles_path: str,
                                 out_path: str, idf_scope: str = "side", min_df: int = 2,
                                 sample_fraction: float | None = None, seed: int = 0,
                                 num_buckets: int | None = None) -> DataFrame:
-    """Recommend from cleaned profile CSVs, as the original similarity job does.
+    """Recommend from cleaned profile CSVs (one per side) and the listings.
 
     Terms are the space-separated words of each cleaned profile.
     ``sample_fraction`` optionally samples business profiles with

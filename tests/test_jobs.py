@@ -1,4 +1,4 @@
-"""Path-based jobs: files written as the original jobs wrote them, read back."""
+"""Path-based jobs: files written and read back, and agreement between pipelines."""
 
 from __future__ import annotations
 

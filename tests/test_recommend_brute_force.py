@@ -2,7 +2,7 @@
 
 Everything is recomputed here without Spark: current versions, rating
 parsing, cohorts, tokenising, spelling correction, Porter stemming (the
-independent reference), TF-IDF per side or jointly, cosine and best match.
+independent plain version), TF-IDF per side or jointly, cosine and best match.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from palate.plans import catalog
-from tests import porter_reference
+from tests import porter_plain
 from tests.conftest import data
 from tests.test_text import _one_edit
 
@@ -60,7 +60,7 @@ def _cleaner(model):
                 cands = [w for w in model if abs(len(w) - len(tok)) <= 1 and _one_edit(tok, w)]
                 if cands:
                     c = min(cands, key=lambda w: (-model[w], w))
-            cache[tok] = porter_reference.stem(c)
+            cache[tok] = porter_plain.stem(c)
         return cache[tok]
     return clean
 

@@ -1,4 +1,7 @@
-"""TF-IDF weighting, cosine scoring, best match and ranking."""
+"""TF-IDF weighting, cosine scoring, best match and ranking.
+
+Profiles and weights are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from palate.functions.porter import porter_stem
 from palate.functions.text import normalized_tokens, parse_number, word_pieces
 from palate.operators import text
-from tests import porter_reference
+from tests import porter_plain
 from tests.conftest import data
 
 PAPER_EXAMPLES = {
@@ -29,15 +29,15 @@ def test_porter_paper_examples(spark):
     assert got == PAPER_EXAMPLES
 
 
-def test_porter_matches_reference_on_vocabulary(spark):
+def test_porter_matches_plain_version_on_vocabulary(spark):
     words = sorted({w.strip().lower() for w in
                     pq.read_table(data("sf0.01") + "/word_list.parquet").column("word").to_pylist()
                     if w and w.strip().isalpha() and w.strip().isascii()})
     words += ["yyy", "syzygy", "queueing", "agreeing", "hopefulness", "ability", "abli"]
     df = spark.createDataFrame([(w,) for w in words], "word string")
     got = {r.word: r.s for r in df.select("word", porter_stem("word").alias("s")).collect()}
-    wrong = {w: (got[w], porter_reference.stem(w)) for w in words
-             if got[w] != porter_reference.stem(w)}
+    wrong = {w: (got[w], porter_plain.stem(w)) for w in words
+             if got[w] != porter_plain.stem(w)}
     assert not wrong, list(wrong.items())[:10]
 
 
