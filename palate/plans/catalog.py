@@ -651,3 +651,30 @@ def lsa_business_topics(spark, root, k=10, min_reviews=3):
     from palate.operators.latent import latent_topics
     topics, _ = latent_topics(_business_tfidf(spark, root, min_reviews), "business_id", k)
     return topics
+
+
+# ----------------------------------------------------------- exploration
+
+def business_category_counts(spark, root):
+    """Open businesses per category label (each business counts a label once)."""
+    conformed = listings.conform_businesses(Tables(spark, root).businesses)
+    labels = conformed.where(F.col("is_open") == 1).select(
+        "business_id", F.explode(F.array_distinct("categories_list")).alias("category"))
+    return labels.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+
+
+def user_rating_stats(spark, root):
+    """Per user: current reviews, positive ones, mean parsed rating and mean normalised length.
+
+    Helps choose cohort thresholds that select users at a given data size.
+    """
+    from palate.functions.text import parse_number
+    cur = _current(spark, root, ["review_id", "user_id", "stars", "text"]) \
+        .where(F.col("user_id").isNotNull())
+    rated = cur.select("user_id", parse_number("stars").alias("v"),
+                       F.size(normalized_tokens("text")).alias("words"))
+    return rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(F.when(F.col("v") > 3, True)).alias("n_positive"),
+        F.round(F.avg("v"), 6).alias("mean_stars"),
+        F.round(F.avg("words"), 6).alias("mean_words"))
