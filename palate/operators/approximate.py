@@ -1,13 +1,15 @@
 """Sampled all-pairs similarity above a threshold (DIMSUM sampling).
 
-Each document's weight entries are kept with probability
+Each document is first scaled so its largest weight is 1.  Its entries are
+then kept with probability
 ``p = min(1, sqrt(gamma) / norm)`` and scaled by ``1 / min(sqrt(gamma), norm)``,
-with ``gamma = 10 ln(#documents) / threshold`` as in Zadeh and Goel's
-DIMSUM.  The sum of products over shared kept terms is then an unbiased
-estimate of the cosine, and pairs at or above the threshold are found with
-high probability while far fewer products are formed for long documents.
-Candidates whose estimate reaches half the threshold are rescored exactly,
-so every returned score is the exact cosine.  Sampling decisions come from
+with ``gamma = oversample * 10 ln(#documents) / threshold`` after Zadeh and
+Goel's DIMSUM.  The sum of products over shared kept terms is then an
+unbiased estimate of the cosine, and far fewer products are formed for
+long documents.  Pairs whose estimate reaches ``candidate_cut * threshold``
+are rescored exactly, so every returned score is the exact cosine; the
+oversampling and the low cut keep pairs at or above the threshold among
+the candidates with high probability.  Sampling decisions come from
 a hash of (seed, document, term), so results repeat on any layout.
 """
 
@@ -28,17 +30,24 @@ def _uniform(*cols, seed: int) -> "F.Column":
 
 
 def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0.8,
-                          seed: int = 11, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+                          seed: int = 11, oversample: float = 4.0, candidate_cut: float = 0.25,
+                          pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Pairs of documents (keys, r_keys, score) with exact cosine found by sampling.
 
     ``docs`` holds ``(*keys, term, weight)``.  Returns each unordered pair
     once, left key tuple below the right one, with score rounded to 6 places.
     """
     doc = F.struct(*[F.col(k) for k in keys])
-    norms = docs.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_norm"))
+    # DIMSUM's bounds assume entries of at most 1; cosine does not change
+    # when a document is scaled, so each is divided by its largest weight.
+    top = docs.groupBy(*keys).agg(F.max(F.abs("weight")).alias("_top"))
+    docs_scaled = (docs.join(top, keys).where(F.col("_top") > 0)
+                   .withColumn("weight", F.col("weight") / F.col("_top")).drop("_top"))
+    norms = docs_scaled.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_norm"))
     n_docs = norms.agg(F.count(F.lit(1)).alias("n"))
-    gamma_root = F.sqrt(F.lit(10.0) * F.log(F.greatest(F.col("n"), F.lit(2))) / F.lit(threshold))
-    weighted = (docs.join(norms, keys).crossJoin(n_docs)
+    gamma_root = F.sqrt(F.lit(10.0 * oversample) * F.log(F.greatest(F.col("n"), F.lit(2)))
+                        / F.lit(threshold))
+    weighted = (docs_scaled.join(norms, keys).crossJoin(n_docs)
                 .withColumn("_p", F.least(F.lit(1.0), gamma_root / F.col("_norm")))
                 .withColumn("_q", F.least(gamma_root, F.col("_norm"))))
     kept = (weighted.where(_uniform(*[F.col(k) for k in keys], F.col("term"), seed=seed) < F.col("_p"))
@@ -46,7 +55,7 @@ def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0
     right_doc = F.struct(*[F.col(f"r_{k}") for k in keys])
     estimates = pair_dot(materialize(kept), materialize(kept), keys, keys,
                          pairs_per_task=pairs_per_task, pair_filter=doc < right_doc)
-    candidates = materialize(estimates.where(F.col("dot") >= threshold / 2.0)
+    candidates = materialize(estimates.where(F.col("dot") >= threshold * candidate_cut)
                              .select(*keys, *[f"r_{k}" for k in keys]))
     normed = materialize(l2_normalize(docs.withColumn("_doc", doc), "_doc").drop("_doc"))
     left_rows = candidates.join(normed, keys)
@@ -58,5 +67,5 @@ def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0
     return exact.where(F.col("score") >= threshold / 2.0)
 
 
-def dimsum_gamma(n_docs: int, threshold: float) -> float:
-    return 10.0 * math.log(max(n_docs, 2)) / threshold
+def dimsum_gamma(n_docs: int, threshold: float, oversample: float = 4.0) -> float:
+    return oversample * 10.0 * math.log(max(n_docs, 2)) / threshold

@@ -65,7 +65,24 @@ def _cleaner(model):
     return clean
 
 
-def _expected(root, lo, min_reviews, scope):
+def _idf(tfs: list[Counter]) -> dict:
+    m = len(tfs)
+    df = Counter(t for c in tfs for t in c)
+    return {t: (math.log((m + 1) / (d + 1)) if d >= 2 else 0.0) for t, d in df.items()}
+
+
+def _unit(c: Counter, idf: dict) -> dict:
+    v = {t: n * idf[t] for t, n in c.items() if n * idf[t] > 0}
+    norm = math.sqrt(sum(x * x for x in v.values()))
+    return {t: x / norm for t, x in v.items()} if norm > 0 else {}
+
+
+def _cos(a: dict, b: dict) -> float:
+    return round(sum(x * b.get(t, 0.0) for t, x in a.items()), 6)
+
+
+def _sides(root, lo, min_reviews):
+    """Current reviews, and clean term counts of qualifying users and restaurants."""
     rev = pd.read_parquet(f"{root}/reviews.parquet")
     rev = rev[rev.review_id.notna()].sort_values("ingested_at").groupby("review_id").tail(1)
     rev["v"] = rev.stars.map(_num)
@@ -87,36 +104,25 @@ def _expected(root, lo, min_reviews, scope):
                 tf[k].update(clean(t) for t in _tokens(text))
         return tf
 
-    utf = tf_of(pos, "user_id", users)
-    btf = tf_of(rr, "business_id", bsel)
+    return rev, tf_of(pos, "user_id", users), tf_of(rr, "business_id", bsel)
 
-    def idf_of(tfs):
-        m = len(tfs)
-        df = Counter(t for c in tfs for t in c)
-        return {t: (math.log((m + 1) / (d + 1)) if d >= 2 else 0.0) for t, d in df.items()}
 
+def _pair_scores(utf, btf, scope):
     if scope == "side":
-        uidf, bidf = idf_of(list(utf.values())), idf_of(list(btf.values()))
+        uidf, bidf = _idf(list(utf.values())), _idf(list(btf.values()))
     else:
-        uidf = bidf = idf_of(list(utf.values()) + list(btf.values()))
+        uidf = bidf = _idf(list(utf.values()) + list(btf.values()))
+    uv = {u: _unit(c, uidf) for u, c in utf.items()}
+    bv = {b: _unit(c, bidf) for b, c in btf.items()}
+    return {(u, b): s for u, a in uv.items() for b, v in bv.items() if (s := _cos(a, v)) > 0}
 
-    def vec(c, idf):
-        v = {t: n * idf[t] for t, n in c.items() if n * idf[t] > 0}
-        norm = math.sqrt(sum(x * x for x in v.values()))
-        return {t: x / norm for t, x in v.items()} if norm > 0 else {}
 
-    uv = {u: vec(c, uidf) for u, c in utf.items()}
-    bv = {b: vec(c, bidf) for b, c in btf.items()}
+def _expected(root, lo, min_reviews, scope):
+    _, utf, btf = _sides(root, lo, min_reviews)
     best = {}
-    for u, a in uv.items():
-        scores = []
-        for b, v in bv.items():
-            s = round(sum(x * v.get(t, 0.0) for t, x in a.items()), 6)
-            if s > 0:
-                scores.append((-s, b))
-        if scores:
-            s, b = min(scores)
-            best[u] = (b, -s)
+    for (u, b), s in _pair_scores(utf, btf, scope).items():
+        if u not in best or (-s, b) < (-best[u][1], best[u][0]):
+            best[u] = (b, s)
     return best
 
 
@@ -131,3 +137,112 @@ def test_recommender_matches_brute_force(spark, scope, query):
     for u, (b, s) in expected.items():
         assert got[u][0] == b, u
         assert got[u][1] == pytest.approx(s, abs=2e-6)
+
+
+ROOT = None
+
+
+@pytest.fixture(scope="module")
+def sides():
+    return _sides(data("sf0.001"), 3, 3)
+
+
+def _ranked(scores: dict, k: int) -> dict:
+    per = {}
+    for (a, b), s in scores.items():
+        per.setdefault(a, []).append((-s, b))
+    return {a: [(r + 1, b, -ns) for r, (ns, b) in enumerate(sorted(v)[:k])] for a, v in per.items()}
+
+
+def _close(got: dict, expected: dict):
+    assert got.keys() == expected.keys()
+    for k in expected:
+        g, e = got[k], expected[k]
+        assert [x[:2] for x in g] == [x[:2] for x in e], k
+        assert all(x[2] == pytest.approx(y[2], abs=2e-6) for x, y in zip(g, e))
+
+
+def test_top_k_recommendations(spark, sides):
+    _, utf, btf = sides
+    expected = _ranked(_pair_scores(utf, btf, "side"), 5)
+    got = {}
+    for r in catalog.top_k_recommendations(spark, data("sf0.001")).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.business_id, r.score))
+    _close({k: sorted(v) for k, v in got.items()}, expected)
+
+
+def test_recommend_unseen(spark, sides):
+    rev, utf, btf = sides
+    seen = set(zip(rev.user_id, rev.business_id))
+    scores = {k: s for k, s in _pair_scores(utf, btf, "side").items() if k not in seen}
+    expected = {u: v[0][1:] for u, v in _ranked(scores, 1).items()}
+    got = {r.user_id: (r.business_id, r.score)
+           for r in catalog.recommend_unseen(spark, data("sf0.001")).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[u][0] == expected[u][0] for u in got)
+
+
+def _self_scores(tfs: dict) -> dict:
+    idf = _idf(list(tfs.values()))
+    vec = {k: _unit(c, idf) for k, c in tfs.items()}
+    return {(a, b): s for a in vec for b in vec if a != b and (s := _cos(vec[a], vec[b])) > 0}
+
+
+def test_similar_businesses_and_users(spark, sides):
+    _, utf, btf = sides
+    for query, tfs, key in [("similar_businesses", btf, "business_id"), ("similar_users", utf, "user_id")]:
+        expected = _ranked(_self_scores(tfs), 5)
+        got = {}
+        for r in getattr(catalog, query)(spark, data("sf0.001")).collect():
+            got.setdefault(r[key], []).append((r["rank"], r.other_id, r.score))
+        _close({k: sorted(v) for k, v in got.items()}, expected)
+
+
+def test_business_vectors_and_index(spark, sides):
+    _, _, btf = sides
+    root = data("sf0.001")
+    tf = {(r.business_id, r.term): r.tf for r in catalog.term_frequency(spark, root, 3).collect()}
+    assert tf == {(b, t): n for b, c in btf.items() for t, n in c.items()}
+    idf = _idf(list(btf.values()))
+    got_idf = {r.term: r.idf for r in catalog.idf(spark, root, 3).collect()}
+    assert got_idf.keys() == idf.keys()
+    assert all(got_idf[t] == pytest.approx(idf[t]) for t in idf)
+    weights = {(b, t): n * idf[t] for b, c in btf.items() for t, n in c.items() if n * idf[t] > 0}
+    got_w = {(r.business_id, r.term): r.weight for r in catalog.tfidf(spark, root, 3).collect()}
+    assert got_w.keys() == weights.keys()
+    index = catalog.inverted_index(spark, root, 3).collect()
+    assert sum(len(r.postings) for r in index) == len(weights)
+    assert all([p.business_id for p in r.postings] == sorted(p.business_id for p in r.postings)
+               for r in index)
+    top = {}
+    for (b, t), w in weights.items():
+        top.setdefault(b, []).append((-round(w, 6), t))
+    expected = {b: [(i + 1, t) for i, (_, t) in enumerate(sorted(v)[:10])] for b, v in top.items()}
+    got = {}
+    for r in catalog.top_terms_per_business(spark, root).collect():
+        got.setdefault(r.business_id, []).append((r["rank"], r.term))
+    assert {k: sorted(v) for k, v in got.items()} == expected
+    df = Counter(t for c in btf.values() for t in c)
+    kept = {t for _, t in sorted((-d, t) for t, d in df.items())[:1000]}
+    reduced = {(r.business_id, r.term) for r in catalog.reduce_dimensions(spark, root).collect()}
+    assert reduced == {k for k in weights if k[1] in kept}
+
+
+def test_all_pairs_cover_both_sides(spark, sides):
+    _, utf, btf = sides
+    uidf, bidf = _idf(list(utf.values())), _idf(list(btf.values()))
+    docs = {("user", u): _unit(c, uidf) for u, c in utf.items()}
+    docs.update({("business", b): _unit(c, bidf) for b, c in btf.items()})
+    keys = sorted(docs)
+    expected = {(a, b): s for i, a in enumerate(keys) for b in keys[i + 1:]
+                if (s := _cos(docs[a], docs[b])) > 0}
+    rows = catalog.all_pairs_cosine(spark, data("sf0.001"), lo=3, hi=None, min_reviews=3).collect()
+    got = {((r.left_side, r.left_id), (r.right_side, r.right_id)): r.score for r in rows}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k], abs=2e-6) for k in got)
+    high = {k for k, s in expected.items() if s >= 0.5}
+    approx = catalog.approx_similar_pairs(spark, data("sf0.001"), threshold=0.5, lo=3, hi=None,
+                                          min_reviews=3).collect()
+    found = {((r.left_side, r.left_id), (r.right_side, r.right_id)): r.score for r in approx}
+    assert high <= found.keys()
+    assert all(abs(found[k] - expected[k]) <= 0.1 for k in found)
