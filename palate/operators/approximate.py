@@ -44,10 +44,10 @@ def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0
     docs_scaled = (docs.join(top, keys).where(F.col("_top") > 0)
                    .withColumn("weight", F.col("weight") / F.col("_top")).drop("_top"))
     norms = docs_scaled.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_norm"))
-    n_docs = norms.agg(F.count(F.lit(1)).alias("n"))
-    gamma_root = F.sqrt(F.lit(10.0 * oversample) * F.log(F.greatest(F.col("n"), F.lit(2)))
+    n_docs = norms.agg(F.count(F.lit(1))).scalar()
+    gamma_root = F.sqrt(F.lit(10.0 * oversample) * F.log(F.greatest(n_docs, F.lit(2)))
                         / F.lit(threshold))
-    weighted = (docs_scaled.join(norms, keys).crossJoin(n_docs)
+    weighted = (docs_scaled.join(norms, keys)
                 .withColumn("_p", F.least(F.lit(1.0), gamma_root / F.col("_norm")))
                 .withColumn("_q", F.least(gamma_root, F.col("_norm"))))
     kept = (weighted.where(_uniform(*[F.col(k) for k in keys], F.col("term"), seed=seed) < F.col("_p"))

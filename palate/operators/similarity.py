@@ -103,6 +103,19 @@ def self_cosine_pairs(docs: DataFrame, keys: list[str],
             .where(F.col("score") > 0))
 
 
+def cross_side_pairs(pairs: DataFrame, left: str = "user", right: str = "business") -> DataFrame:
+    """The block of an all-pairs result between two sides, oriented left to right.
+
+    ``pairs`` has (left_side, left_id, right_side, right_id, score) with each
+    unordered pair once; the result has ``{left}_id``, ``{right}_id``, score.
+    """
+    forward = pairs.where((F.col("left_side") == left) & (F.col("right_side") == right)) \
+        .select(F.col("left_id").alias(f"{left}_id"), F.col("right_id").alias(f"{right}_id"), "score")
+    backward = pairs.where((F.col("left_side") == right) & (F.col("right_side") == left)) \
+        .select(F.col("right_id").alias(f"{left}_id"), F.col("left_id").alias(f"{right}_id"), "score")
+    return forward.unionByName(backward)
+
+
 def best_per_key(scores: DataFrame, key: str, other: str, score: str = "score") -> DataFrame:
     """Per key, the row with the highest score, ties to the lowest ``other``.
 

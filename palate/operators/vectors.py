@@ -32,9 +32,9 @@ def hashed_term_frequency(tf: DataFrame, key: str, num_buckets: int = 1 << 20,
             .agg(F.sum("tf").cast("long").alias("tf")))
 
 
-def document_count(docs: DataFrame) -> DataFrame:
-    """A one-row table holding m, the number of documents."""
-    return docs.agg(F.count(F.lit(1)).alias("m"))
+def document_count(docs: DataFrame):
+    """m, the number of documents, as a scalar subquery column (no join needed)."""
+    return docs.agg(F.count(F.lit(1))).scalar()
 
 
 def fit_idf(tf: DataFrame, docs: DataFrame, key: str, min_df: int = 2,
@@ -42,13 +42,13 @@ def fit_idf(tf: DataFrame, docs: DataFrame, key: str, min_df: int = 2,
     """term, df, idf = ln((m+1)/(df+1)) when df >= min_df, else 0.
 
     ``docs`` lists every document, including empty ones, so m counts them.
-    m is a one-row table; joining it is the only cross join.
+    m enters as a scalar subquery, evaluated once and inlined as a value.
     """
     df = tf.groupBy(term).agg(F.count(F.lit(1)).alias("df"))
+    m = document_count(docs)
     idf = F.when(F.col("df") >= min_df,
-                 F.log((F.col("m") + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
-    return (df.crossJoin(document_count(docs))
-            .select(term, F.col("df").cast("long").alias("df"), idf.alias("idf")))
+                 F.log((m + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
+    return df.select(term, F.col("df").cast("long").alias("df"), idf.alias("idf"))
 
 
 def tfidf(tf: DataFrame, idf: DataFrame, key: str, term: str = "term") -> DataFrame:

@@ -50,11 +50,25 @@ def user_profiles_job(spark: SparkSession, reviews_path: str, out_path: str, lo=
 
 
 def business_profiles_job(spark: SparkSession, businesses_path: str, reviews_path: str,
-                          out_path: str, min_reviews: int = 1000) -> str:
-    """Profiles of popular open restaurants, written as CSV."""
+                          out_path: str, min_reviews: int = 1000, sample_fraction: float | None = None,
+                          seed: int = 0) -> str:
+    """Profiles of popular open restaurants, written as CSV.
+
+    With ``sample_fraction`` the qualifying reviews are first sampled with
+    replacement (Poisson copies, repeatable for a seed) and the copies are
+    joined in (review_id, copy) order; the threshold applies before sampling.
+    """
+    from palate.operators.profiles import popular_restaurant_reviews
+    from palate.operators.sampling import sample_with_replacement
     current = current_reviews(_read(spark, reviews_path, REVIEWS))
     businesses = _read(spark, businesses_path, BUSINESSES)
-    return write_csv(business_profiles(businesses, current, min_reviews), out_path)
+    if sample_fraction is None:
+        return write_csv(business_profiles(businesses, current, min_reviews), out_path)
+    revs = popular_restaurant_reviews(businesses, current, min_reviews)
+    sampled = sample_with_replacement(revs, ["review_id"], sample_fraction, seed)
+    agg = F.expr("listagg(nullif(text, ''), ' ') WITHIN GROUP (ORDER BY review_id, copy)")
+    profiles = sampled.groupBy("business_id").agg(F.coalesce(agg, F.lit("")).alias("reviews"))
+    return write_csv(profiles, out_path)
 
 
 def clean_profiles_job(spark: SparkSession, reviews: DataFrame, docs: DataFrame, key: str,

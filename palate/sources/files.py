@@ -70,6 +70,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A word list kept as a text file, one entry per line, as column ``word``.
+
+    Pass the result to ``palate.operators.listings.load_word_list`` to trim,
+    lower-case and de-duplicate it.
+    """
+    return spark.read.text(path).withColumnRenamed("value", "word")
+
+
 def write_lines(df: DataFrame, path: str, column: str = "value", single_file: bool = False,
                 mode: str = "errorifexists") -> str:
     """Write one text line per row.

@@ -81,3 +81,25 @@ def test_file_pipeline_recommend_equals_direct_one(spark):
     # IDF is fitted over the chosen users only, so their winners may differ
     # from the all-user run; they must still be qualifying users.
     assert 0 < len(chosen) <= 5 and {r.user_id for r in chosen} <= set(direct)
+
+
+def test_sampled_profile_job_matches_sampled_query(spark):
+    root = data("sf0.001")
+    out = _tmp() + "/sampled"
+    jobs.business_profiles_job(spark, f"{root}/businesses.parquet", f"{root}/reviews.parquet", out,
+                               min_reviews=3, sample_fraction=0.5, seed=7)
+    got = {r.business_id: r.reviews for r in jobs.read_profiles_csv(spark, out, "business_id").collect()}
+    expected = {r.business_id: r.reviews for r in
+                catalog.business_profiles_sampled(spark, root, min_reviews=3, fraction=0.5, seed=7).collect()}
+    assert got == expected and len(got) > 0
+
+
+def test_word_list_from_text_file(spark):
+    from palate.operators.listings import load_word_list
+    from palate.sources.files import read_word_list
+    root = data("odd")
+    table = read_table(spark, root, "word_list")
+    path = _tmp() + "/words"
+    table.select(F.col("word").alias("value")).write.text(path)
+    from_text = {r.word for r in load_word_list(read_word_list(spark, path)).collect()}
+    assert from_text == {r.word for r in load_word_list(table).collect()}

@@ -246,3 +246,14 @@ def test_all_pairs_cover_both_sides(spark, sides):
     found = {((r.left_side, r.left_id), (r.right_side, r.right_id)): r.score for r in approx}
     assert high <= found.keys()
     assert all(abs(found[k] - expected[k]) <= 0.1 for k in found)
+
+
+def test_user_business_block_of_all_pairs_equals_direct_scores(spark):
+    from palate.operators.similarity import cross_side_pairs
+    root = data("sf0.001")
+    pairs = catalog.all_pairs_cosine(spark, root, lo=3, hi=None, min_reviews=3)
+    block = {(r.user_id, r.business_id): r.score for r in cross_side_pairs(pairs).collect()}
+    direct = {(r.user_id, r.business_id): r.score for r in
+              catalog.user_business_cosine(spark, root, lo=3, hi=None, min_reviews=3).collect()}
+    assert block.keys() == direct.keys() and len(block) > 0
+    assert all(block[k] == pytest.approx(direct[k], abs=2e-6) for k in block)
