@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palate.operators.profiles import concat_texts
-from palate.operators.text import clean_tokens, normalize_tokens, reassemble, spell_model
+from palate.functions.text import normalized_tokens
+from palate.operators.text import clean_tokens, reassemble, spell_model
+from palate.session import materialize
 
 
 def clean_review_texts(reviews: DataFrame, model: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per input review: key and its clean text ('' when it has no tokens)."""
-    tokens = normalize_tokens(reviews.select(key, "text"), key)
-    return reassemble(clean_tokens(tokens, model), reviews.select(key), key)
+    """One row per input review: key and its clean text ('' when it has no tokens).
+
+    The normalised token arrays are materialised once: they feed both the
+    vocabulary of the token map and the per-token mapping, and are smaller
+    than the raw texts.
+    """
+    arrays = materialize(reviews.select(key, normalized_tokens("text").alias("_toks")))
+    tokens = arrays.select(key, F.posexplode("_toks").alias("pos", "token"))
+    return reassemble(clean_tokens(tokens, model), arrays.select(key), key)
 
 
 def clean_profiles(reviews: DataFrame, docs: DataFrame, model: DataFrame, key: str,

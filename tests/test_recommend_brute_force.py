@@ -257,3 +257,13 @@ def test_user_business_block_of_all_pairs_equals_direct_scores(spark):
               catalog.user_business_cosine(spark, root, lo=3, hi=None, min_reviews=3).collect()}
     assert block.keys() == direct.keys() and len(block) > 0
     assert all(block[k] == pytest.approx(direct[k], abs=2e-6) for k in block)
+
+
+def test_clean_reviews_match_plain_cleaning(spark):
+    root = data("sf0.001")
+    rev = pd.read_parquet(f"{root}/reviews.parquet")
+    rev = rev[rev.review_id.notna()].sort_values("ingested_at").groupby("review_id").tail(1)
+    clean = _cleaner(_model(root))
+    expected = {rid: " ".join(clean(t) for t in _tokens(text)) for rid, text in zip(rev.review_id, rev.text)}
+    got = {r.review_id: r.text for r in catalog.clean_reviews(spark, root).collect()}
+    assert got == expected
