@@ -12,8 +12,6 @@ Every pair still meets exactly once, and no task receives more than about
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,9 +164,3 @@ def attach_names(matches: DataFrame, users: DataFrame, businesses: DataFrame) ->
     return (matches.join(user_names(users), "user_id", "left")
             .join(business_names(businesses), "business_id", "left")
             .select("user_name", "user_id", "business_name", "business_id", "score"))
-
-
-def lsh_ceiling(threshold: float, bits_per_band: int, bands: int) -> float:
-    """Probability that a pair at cosine ``threshold`` shares at least one band."""
-    agree = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
-    return 1.0 - (1.0 - agree ** bits_per_band) ** bands

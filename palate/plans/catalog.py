@@ -14,16 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.text import normalized_tokens
+from palate.functions.text import normalized_tokens, parse_number
+from palate.operators.approximate import sampled_similar_pairs
+from palate.operators.latent import latent_topics
 from palate.operators import listings, profiles, reviews as rv, sampling, similarity, text, vectors
 from palate.plans import jobs
-from palate.plans.cleaning import clean_profiles, clean_review_texts
-from palate.plans.recommend import (Side, build_sides, hashed, popular_business_ids,
+from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
-                                    user_business_scores)
+                                    token_counts, user_business_scores)
 from palate.session import fresh_dir, materialize
-from palate.sources.files import bracket_line, read_csv_typed, read_lines
+from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_lines, write_csv,
+                                  write_lines)
 from palate.sources.tables import REVIEWS, Tables
+from palate.streaming.feed import (BUSINESS_COUNTS, DAILY_COUNTS, USER_TERM_COUNTS, FeedState,
+                                   aggregate_table, current_table, run_feed, word_count_stream)
+from palate.streaming.merge import merge_in_batches
 
 SEED = 7
 
@@ -284,7 +289,6 @@ def word_count(spark, root):
     counts = text.word_counts(lines)
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     result = spark.read.parquet(f"{out}/counts")
-    from palate.sources.files import pair_line, write_lines
     write_lines(result.select(pair_line("word", "count").alias("value")), f"{out}/lines",
                 single_file=True)
     return result
@@ -292,7 +296,6 @@ def word_count(spark, root):
 
 def csv_round_trip_reviews(spark, root):
     """The review feed written as CSV with a header and read back with original types."""
-    from palate.sources.files import write_csv
     out = fresh_dir(spark, "csv_round_trip_reviews")
     write_csv(Tables(spark, root).reviews, f"{out}/csv")
     return read_csv_typed(spark, f"{out}/csv", REVIEWS)
@@ -408,7 +411,6 @@ def _business_side(spark, root, min_reviews) -> Side:
     cur = materialize(_current(spark, root, ["review_id", "business_id", "text"]))
     revs = profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews)
     docs = popular_business_ids(t.businesses, cur, min_reviews)
-    from palate.plans.recommend import clean_term_counts, token_counts
     counts = materialize(token_counts(revs, "business_id"))
     mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
     return Side("business_id", docs, clean_term_counts(counts, mapping, "business_id"))
@@ -418,7 +420,6 @@ def _user_side(spark, root, lo, hi) -> Side:
     cur = materialize(_current(spark, root, ["review_id", "user_id", "stars", "text"]))
     revs = profiles.cohort_reviews(cur, lo, hi, None)
     docs = profiles.cohort_users(cur, lo, hi, None)
-    from palate.plans.recommend import clean_term_counts, token_counts
     counts = materialize(token_counts(revs, "user_id"))
     mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
     return Side("user_id", docs, clean_term_counts(counts, mapping, "user_id"))
@@ -581,13 +582,11 @@ def reduce_dimensions(spark, root, n=1000, min_reviews=3):
 # --------------------------------------------------------------- streaming
 
 def _feed_state(spark, name, aggregates):
-    from palate.streaming.feed import FeedState
     base = fresh_dir(spark, name)
     return FeedState(f"{base}/state", aggregates), f"{base}/checkpoint"
 
 
 def _run_feed(spark, root, name, aggregates):
-    from palate.streaming.feed import run_feed
     state, checkpoint = _feed_state(spark, name, aggregates)
     run_feed(spark, _path(root, "reviews"), state, checkpoint)
     return state
@@ -595,41 +594,35 @@ def _run_feed(spark, root, name, aggregates):
 
 def stream_latest_reviews(spark, root):
     """Current version of every review, maintained from the feed read as a stream."""
-    from palate.streaming.feed import current_table
     return current_table(spark, _run_feed(spark, root, "stream_latest_reviews", []))
 
 
 def stream_business_review_counts(spark, root):
     """Running review and positive counts per business from the streamed feed."""
-    from palate.streaming.feed import BUSINESS_COUNTS, aggregate_table
     state = _run_feed(spark, root, "stream_business_review_counts", [BUSINESS_COUNTS])
     return aggregate_table(spark, state, BUSINESS_COUNTS)
 
 
 def stream_daily_review_counts(spark, root):
     """Current reviews per written day, late arrivals included."""
-    from palate.streaming.feed import DAILY_COUNTS, aggregate_table
     state = _run_feed(spark, root, "stream_daily_review_counts", [DAILY_COUNTS])
     return aggregate_table(spark, state, DAILY_COUNTS)
 
 
 def stream_user_term_counts(spark, root):
     """Each user's normalised term counts over positive current reviews."""
-    from palate.streaming.feed import USER_TERM_COUNTS, aggregate_table
     state = _run_feed(spark, root, "stream_user_term_counts", [USER_TERM_COUNTS])
     return aggregate_table(spark, state, USER_TERM_COUNTS)
 
 
 def stream_word_count(spark, root):
     """Word counts over every delivered review text, as a stream."""
-    from palate.streaming.feed import word_count_stream
     base = fresh_dir(spark, "stream_word_count")
     return word_count_stream(spark, _path(root, "reviews"), f"{base}/table", f"{base}/checkpoint")
 
 
 def merge_review_updates(spark, root):
     """The feed upserted batch by batch (one batch per ingestion month) into a keyed table."""
-    from palate.streaming.merge import merge_in_batches
     base = fresh_dir(spark, "merge_review_updates")
     return merge_in_batches(spark, Tables(spark, root).reviews, base)
 
@@ -638,7 +631,6 @@ def merge_review_updates(spark, root):
 
 def approx_similar_pairs(spark, root, threshold=0.8, lo=100, hi=100, min_reviews=1000):
     """Document pairs at or above the threshold, found by sampled estimation."""
-    from palate.operators.approximate import sampled_similar_pairs
     pairs = sampled_similar_pairs(_documents(spark, root, lo, hi, min_reviews), ["side", "id"],
                                   threshold)
     return pairs.select(F.col("side").alias("left_side"), F.col("id").alias("left_id"),
@@ -648,7 +640,6 @@ def approx_similar_pairs(spark, root, threshold=0.8, lo=100, hi=100, min_reviews
 
 def lsa_business_topics(spark, root, k=10, min_reviews=3):
     """Each restaurant's coordinates on the k strongest latent topics of its TF-IDF vector."""
-    from palate.operators.latent import latent_topics
     topics, _ = latent_topics(_business_tfidf(spark, root, min_reviews), "business_id", k)
     return topics
 
@@ -668,7 +659,6 @@ def user_rating_stats(spark, root):
 
     Helps choose cohort thresholds that select users at a given data size.
     """
-    from palate.functions.text import parse_number
     cur = _current(spark, root, ["review_id", "user_id", "stars", "text"]) \
         .where(F.col("user_id").isNotNull())
     rated = cur.select("user_id", parse_number("stars").alias("v"),

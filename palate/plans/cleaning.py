@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from palate.operators.profiles import concat_texts
 from palate.functions.text import normalized_tokens
-from palate.operators.text import clean_tokens, reassemble, spell_model
+from palate.operators.text import clean_tokens, reassemble
 from palate.session import materialize
 
 
@@ -41,7 +41,3 @@ def clean_profiles(reviews: DataFrame, docs: DataFrame, model: DataFrame, key: s
     joined = concat_texts(with_key, key, text="text", out=out)
     return (docs.select(key).join(joined, key, "left")
             .select(key, F.coalesce(F.col(out), F.lit("")).alias(out)))
-
-
-def fit_spelling(training_text: DataFrame, word_list: DataFrame) -> DataFrame:
-    return spell_model(training_text, word_list)

@@ -167,8 +167,9 @@ def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint
              files_per_batch: int | None = None, stop_after: int | None = None) -> None:
     """Run the feed stream until all available input is merged.
 
-    ``stop_after`` stops the query after that many batches (to show that a
-    restart resumes correctly); the checkpoint records progress and state.
+    ``stop_after`` stops the query once at least that many batches have
+    run (a later start resumes from the checkpoint, which records progress
+    and state).
     """
     seen = {"n": 0}
 

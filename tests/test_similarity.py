@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from palate.operators import similarity, vectors
-from palate.plans.recommend import Side, side_weights, user_business_scores
+from palate.plans.recommend import Side, user_business_scores
 
 USERS = {"u1": "pizza pizza pasta good", "u2": "sushi ramen good",
          "u3": "pizza sushi sushi good", "u4": "taco good"}

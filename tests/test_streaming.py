@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from palate.operators.reviews import current_reviews
@@ -43,15 +45,32 @@ def _as_set(df, cols):
     return {tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_stream_restart_matches_batch(spark):
+def test_stream_restart_after_a_failure_mid_batch_matches_batch(spark, monkeypatch):
+    import palate.streaming.feed as feed_module
     feed = _feed(spark)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{base}/src"
     n_parts = _write_parts(spark, feed, src)
     state = FeedState(f"{base}/state", [BUSINESS_COUNTS, DAILY_COUNTS])
     checkpoint = f"{base}/checkpoint"
-    run_feed(spark, f"{src}/*", state, checkpoint, files_per_batch=1, stop_after=2)
+    original = feed_module.apply_changes
+    calls = {"n": 0}
+
+    def failing(spark_, state_, changes, batch_id):
+        # A failure made up for the test: the third batch writes its first
+        # aggregate, then the job dies before the rest of the batch.
+        calls["n"] += 1
+        if calls["n"] == 3:
+            agg = state_.aggregates[0]
+            state_.log(spark_, agg).append(batch_id, agg.fold(agg.contributions(changes)))
+            raise RuntimeError("simulated executor loss")
+        return original(spark_, state_, changes, batch_id)
+
+    monkeypatch.setattr(feed_module, "apply_changes", failing)
+    with pytest.raises(Exception):
+        run_feed(spark, f"{src}/*", state, checkpoint, files_per_batch=1)
     assert len(state.reviews(spark).committed()) == 2
+    monkeypatch.setattr(feed_module, "apply_changes", original)
     run_feed(spark, f"{src}/*", state, checkpoint, files_per_batch=1)
     assert len(state.reviews(spark).committed()) == n_parts
     expected = current_reviews(feed)
