@@ -62,6 +62,7 @@ class Vocabulary:
 
     index: dict[bytes, int]  # by falling count, the end first
     counts: np.ndarray  # per word of ``index``
+    classes: np.ndarray  # per word of ``index``
     symbols: int  # words up to here have emissions of their own
     class_sizes: np.ndarray  # per class: occurrences + distinct words + 1, without those words
     total: int
@@ -70,8 +71,8 @@ class Vocabulary:
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Per word its place in ``index`` (-1: none) and its emission symbol."""
         places = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        symbols = places.copy()
-        for i in np.flatnonzero((places < 0) | (places >= self.symbols)):
+        symbols = np.where(places < self.symbols, places, self.symbols + self.classes[places])
+        for i in np.flatnonzero(places < 0):
             symbols[i] = self.symbols + ending(words[i])
         return places, symbols
 
@@ -86,7 +87,7 @@ def vocabulary(counts: DataFrame, known: int, symbols: int) -> Vocabulary:
     np.add.at(sizes, sums["class"].to_numpy(int), (sums["n"] + sums["words"]).to_numpy(float))
     own = top.head(symbols)
     np.add.at(sizes, own["class"].to_numpy(int), -(own["n"] + 1).to_numpy(float))
-    return Vocabulary({w: i for i, w in enumerate(words)}, n, min(symbols, len(words)), sizes, int(sums["n"].sum()), int(sums["words"].sum()))
+    return Vocabulary({w: i for i, w in enumerate(words)}, n, np.array(list(map(ending, words))), min(symbols, len(words)), sizes, int(sums["n"].sum()), int(sums["words"].sum()))
 
 
 @dataclass

@@ -58,9 +58,10 @@ def indicators(sample: DataFrame, features: Features, most: int, always: Iterabl
     """The ``most`` features that separate the labels best by chi-square, and ``always``, as a matrix."""
     def named(batches):
         for batch in batches:
-            found = [(y, f) for text, y in zip(*(c.to_pylist() for c in batch.columns)) for f in features(text)]
-            yield pa.record_batch([pa.array([y for y, _ in found], pa.int32()), pa.array([f for _, f in found], pa.string())],
-                                  names=["label", "feature"])
+            for text, label in zip(*(column.to_pylist() for column in batch.columns)):
+                found = list(features(text))
+                yield pa.record_batch([pa.array([label] * len(found), pa.int32()), pa.array(found, pa.string())],
+                                      names=["label", "feature"])
 
     n, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     with_one, with_any = F.col("with_one"), F.col("with_any")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from palate.llm.labelled import Indicators, LinearModel, base_rate, indicators, labelled_texts
 
 WORD = re.compile(r"[^\W\d_]+")
-PREFIXES = (4, 5, 6)  # inflected and compound insults share their beginning
+PREFIXES = (4, 5, 6, 7, 8)  # inflected and compound insults share their beginning
 
 # Terms for groups of people; a swap takes the next term of the same line.
 IDENTITY_TERMS = [line.split() for line in """
