@@ -16,6 +16,7 @@ from itertools import repeat
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +79,16 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame, known: int, symbols: int) -> Vocabulary:
-    """The ``known`` most frequent words, of which the first ``symbols`` are emitted as themselves."""
+    """At most ``known`` of the most frequent words, of which the first ``symbols`` are emitted as themselves."""
     sums = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    top = (counts.orderBy((F.length("word") == 0).desc(), F.desc("n"), "word").limit(known).toPandas())
+    # Words by size of count, 64 steps to a doubling: a short table that tells from which count on words fit.
+    size = F.floor(F.log2("n") * 64)
+    steps = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).toPandas()
+    fitting = steps["size"][steps["count"].cumsum() <= known]
+    top = (counts.where((size >= int(fitting.min() if len(fitting) else 1 << 31)) | (F.length("word") == 0)).toPandas()
+           .sort_values(["n", "word"], ascending=[False, True]))
+    is_end = top["word"].map(len) == 0
+    top = pd.concat([top[is_end], top[~is_end]])
     words = [bytes(w) for w in top["word"]] or [END]
     n = top["n"].to_numpy(np.int64) if len(top) else np.zeros(1, np.int64)
     sizes = np.ones(CLASSES)
@@ -220,15 +228,16 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     one) and score (the hidden Markov model).  Words are split at ASCII white
     space, A-Z lower-cased, and an end closes every text, so null and empty
     texts have one token.  Word counts and ``passes`` rounds of training cover all
-    training rows; only the first guess comes from ``sample_rows`` of them,
+    training rows; only the first guess comes from about ``sample_rows`` of them,
     of at most 20,000 characters.  Counts of the ``known`` most frequent words travel with the
     tasks; those of all others are joined.
     """
     training = docs.where(is_training)
     counts = materialize(count_words(training, text))
     words = vocabulary(counts, known, symbols)
-    sample = (training.where(F.length(text) <= 20_000).select(F.col(text).cast("binary").alias("text"), F.xxhash64(key, text).alias("order"))
-              .orderBy("order").limit(sample_rows).toPandas()["text"])
+    portion = min(1.0, sample_rows / max(int(words.counts[0]), 1))  # each text has one end
+    sample = (training.where((F.length(text) <= 20_000) & (F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) < portion * (1 << 30)))
+              .select(F.col(text).cast("binary").alias("text")).toPandas()["text"])
     model = first_model([words.encode(tokens(bytes(t)))[1] for t in sample], words.symbols + CLASSES, states, 15)
     for _ in range(passes):
         model = maximise(corpus_counts(training, text, share(docs, words, model), states), states)

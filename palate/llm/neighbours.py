@@ -115,7 +115,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
                        k: int = 5, sample_rows: int = 8192, coverage: float = 0.98, block_rows: int = 8192) -> DataFrame:
     """Columns query_id, rank, ``key``, score: each query's ``k`` nearest other rows by cosine.
 
-    The rotation and radius are learned from ``sample_rows`` rows; every row
+    The rotation and radius are learned from about ``sample_rows`` rows; every row
     is indexed.  Rows and queries are dealt into blocks of about
     ``block_rows`` and each pair of blocks is searched by a task of its own.
     Vectors that are null, zero, of another length than most, or that hold
@@ -129,8 +129,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     if most is None:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
     rows = rows.where(F.size("vector") == most["size"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()
-    codes = learn(np.stack(sample["vector"]), k, coverage)
+    share = min(1.0, sample_rows / most["n"])
+    chosen = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)
+    sample = rows.where(chosen).select("vector").toPandas()["vector"]
+    codes = learn(np.stack(sample if len(sample) else rows.select("vector").head()), k, coverage)
     blocks, asking = -(-most["n"] // block_rows), max(1, -(-most["asked"] // block_rows))
 
     def dealt(column: str, count: int) -> Column:

@@ -18,30 +18,32 @@ from palate.llm.labelled import Indicators, LinearModel, base_rate, indicators,
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6, 7, 8)  # inflected and compound insults share their beginning
 
-# Terms for groups of people; a swap takes the next term of the same line.
+# Terms for groups of people, each line led by a neutral word that could stand in their place.
 IDENTITY_TERMS = [line.split() for line in """
-muslim christian jewish hindu buddhist atheist
-muslims christians jews hindus buddhists atheists
-black white asian latino african european
-gay straight lesbian bisexual heterosexual transgender
-women men
-woman man
-immigrants refugees foreigners natives
-disabled deaf blind autistic
-muslime christen juden hindus buddhisten atheisten
-frauen männer
-musulmans chrétiens juifs hindous bouddhistes athées
-femmes hommes
-musulmanes cristianos judíos hindúes budistas ateos
-mujeres hombres
+human muslim christian jewish hindu buddhist atheist
+people muslims christians jews hindus buddhists atheists
+ordinary black white asian latino african european
+normal gay straight lesbian bisexual heterosexual transgender
+adults women men
+adult woman man
+residents immigrants refugees foreigners natives
+person disabled deaf blind autistic
+menschen muslime christen juden buddhisten atheisten
+leute frauen männer
+gens musulmans chrétiens juifs hindous bouddhistes athées
+personnes femmes hommes
+gente musulmanes cristianos judíos hindúes budistas ateos
+personas mujeres hombres
 """.strip().splitlines()]
-SWAPS = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
+# Each term is swapped for the next of its line and for the neutral word.
+SWAPS = {term: (line[i + 1] if i + 1 < len(line) else line[1], line[0]) for line in IDENTITY_TERMS for i, term in enumerate(line) if i}
+WHOLE_WORDS = {term for line in IDENTITY_TERMS for term in line}
 
 
 def features(text: str) -> set[str]:
-    """Words and their first letters; identity terms as whole words only, so a swap changes nothing else."""
+    """Words and their first letters; words that swaps touch only whole, so a swap changes nothing else."""
     words = set(WORD.findall(text.lower()))
-    terms = words & SWAPS.keys()
+    terms = words & WHOLE_WORDS
     words -= terms
     found = {f"={word}" for word in words | terms}
     for size in PREFIXES:
@@ -57,32 +59,29 @@ def fit(data: Indicators, penalty: float, ridge: float = 1e-4, rounds: int = 400
     accelerated gradient steps.
     """
     column = {name: i for i, name in enumerate(data.names)}
-    swapped = np.arange(len(data.names))
-    for term, other in SWAPS.items():
-        swapped[column[f"={term}"]] = column[f"={other}"]
-    moves = swapped[data.columns] != data.columns
-    rows, terms = data.rows[moves], data.columns[moves]
+    others = {column[f"={term}"]: [column[f"={other}"] for other in pair] for term, pair in SWAPS.items()}
+    moves = [(row, at, other) for row, at in zip(data.rows, data.columns) for other in others.get(at, ())]
+    rows, terms, swapped = np.array(moves, int).reshape(-1, 3).T
     affected = max(len(np.unique(rows)), 1)
     n = max(len(data.labels), 1)
 
     def slope(weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
         error = 1 / (1 + np.exp(-(data.times(weights) + bias))) - data.labels
-        change = np.bincount(rows, weights[terms] - weights[swapped[terms]], len(data.labels))
-        towards = np.bincount(terms, change[rows], len(weights)) - np.bincount(swapped[terms], change[rows], len(weights))
-        return data.transposed_times(error) / n + ridge * weights + penalty * towards / affected, error.mean()
-
-    # The steepest curvature of the log loss, by power iteration.
-    direction, steepest = np.ones(len(data.names)), 1.0
-    for _ in range(20):
-        direction = data.transposed_times(data.times(direction / np.linalg.norm(direction))) / n
-        steepest = max(np.linalg.norm(direction), 1e-9)
-    changed = np.bincount(rows, minlength=1).max(initial=0)
-    curvature = 0.3 * (steepest + 1) + ridge + 4 * penalty * changed
+        change = np.bincount(rows, weights[terms] - weights[swapped], len(data.labels))
+        towards = np.bincount(terms, change[rows], len(weights)) - np.bincount(swapped, change[rows], len(weights))
+        return data.transposed_times(error) / n + ridge * weights + penalty * towards / affected, error.sum() / n
+
+    # A bound on the curvature along each weight: rare features may take long steps.
+    sizes = np.bincount(data.rows, minlength=len(data.labels)) + 1.0
+    moved = 2.0 * np.bincount(rows, minlength=len(data.labels))[rows]
+    curvature = (0.25 * data.transposed_times(sizes) / n + ridge + penalty / affected
+                 * (np.bincount(terms, moved, len(data.names)) + np.bincount(swapped, moved, len(data.names))))
+    bias_curvature = 0.25 * sizes.sum() / n + 1e-9
     weights = ahead = np.zeros(len(data.names))
     bias = bias_ahead = base_rate(data.labels)
     for step in range(rounds):
         down, down_bias = slope(ahead, bias_ahead)
-        new, new_bias = ahead - down / curvature, bias_ahead - down_bias / curvature
+        new, new_bias = ahead - down / curvature, bias_ahead - down_bias / bias_curvature
         momentum = step / (step + 3)
         ahead, bias_ahead = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
         weights, bias = new, new_bias
@@ -96,7 +95,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
     ``model.score("text")`` is then a column for any table.  Without labelled
     rows, or with one label only, the score is near the same for all texts.
     """
-    terms = [f"={term}" for term in SWAPS]
+    terms = [f"={term}" for term in sorted(WHOLE_WORDS)]
     data = indicators(labelled_texts(docs, labels, label, usable, max_rows), features, max_features, terms)
     weights, bias = fit(data, penalty)
     return LinearModel(features, dict(zip(data.names, weights.tolist())), bias)
