@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.llm.labelled import fold
-from palate.llm.mixing import plan_mix, times_taken
+from palate.llm.mixing import plan_mix, times_taken, with_plan
 from palate.llm.packing import pack
 from palate.llm.quality import train_quality
 from palate.llm.simhash import near_duplicates
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as many times as the mix takes it: not at all, once or twice."""
     plan = plan_mix(materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))))
     rows = docs.select(F.struct("*").alias("doc"))
-    return (rows.join(plan, F.col("doc.source").eqNullSafe(F.col("source")))
+    return (with_plan(rows, F.col("doc.source"), plan)
             .withColumn("times", times_taken("doc.doc_id")).where("times > 0")
             .select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*"))
 

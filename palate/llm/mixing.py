@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palate.llm.running import hash_slice, running_total, slice_bits
+from palate.session import materialize
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget_share: float, max_repeats: int) -> DataFrame:
@@ -84,3 +85,15 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", size:
 def times_taken(key: str = "doc_id", seed: int = 17) -> Column:
     """How often the mix takes a document, from the columns of its source's plan."""
     return F.col("last_turn") - 1 + F.coalesce((place(key, seed) <= F.col("last_place")).cast("int"), F.lit(0))
+
+
+def with_plan(docs: DataFrame, source: Column, plan: DataFrame, most_sources: int = 100_000) -> DataFrame:
+    """Join documents to their source's row of the plan.
+
+    With up to ``most_sources`` sources the plan is sent to all tasks, so
+    documents stay where they are and a large source needs no task of its own.
+    """
+    plan = materialize(plan.withColumnRenamed("source", "_source"))
+    if plan.count() <= most_sources:
+        plan = F.broadcast(plan)
+    return docs.join(plan, source.eqNullSafe(F.col("_source"))).drop("_source")

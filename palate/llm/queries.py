@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from palate.llm.hidden_markov import score_texts
 from palate.llm.labelled import fold
 from palate.llm.main_text import extract_main_text
-from palate.llm.mixing import plan_mix, times_taken
+from palate.llm.mixing import plan_mix, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
 from palate.llm.packing import pack
 from palate.llm.quality import train_quality
@@ -40,8 +40,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     docs = materialize(_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    plan = plan_mix(docs).withColumnRenamed("source", "_source")
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return (with_plan(docs, F.col("source"), plan_mix(docs))
             .select("doc_id", "size", "source_size", "target", (times_taken() * F.col("size")).alias("taken")))
 
 

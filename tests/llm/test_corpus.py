@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from palate.llm.hidden_markov import Model, expected_counts, score_texts
-from palate.llm.mixing import plan_mix, source_targets, times_taken
+from palate.llm.mixing import plan_mix, source_targets, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
 from palate.llm.packing import best_lengths, pack
 from palate.llm.quality import train_quality
@@ -41,8 +41,7 @@ def test_mix_comes_near_its_targets(spark):
     rng = np.random.default_rng(0)
     rows = [(i, "abc"[min(2, i % 6)] if i % 11 else None, int(n)) for i, n in enumerate(rng.integers(0, 60, 3000))]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    plan = plan_mix(docs).withColumnRenamed("source", "of")
-    taken = docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("times", times_taken())
+    taken = with_plan(docs, F.col("source"), plan_mix(docs)).withColumn("times", times_taken())
     assert taken.count() == len(rows) and taken.agg(F.max("times")).first()[0] <= 2
     for r in taken.groupBy("source").agg(F.sum(F.col("times") * F.col("size")).alias("words"), F.first("target").alias("target")).collect():
         assert abs(r.words - r.target) <= 120
