@@ -52,9 +52,11 @@ def _apply(block: DataFrame, key: str, m: np.ndarray, k: int) -> DataFrame:
 
 
 def _orthonormalize(block: DataFrame, key: str, k: int) -> DataFrame:
-    g = _gram(block, k) + 1e-12 * np.eye(k)
-    r = np.linalg.cholesky(g).T
-    return materialize(_apply(block, key, np.linalg.inv(r), k))
+    """Columns of equal span that are orthonormal; directions that others already span become 0."""
+    block = materialize(block)
+    values, vectors = np.linalg.eigh(_gram(block, k))
+    real = values > 1e-12 * values.max()
+    return materialize(_apply(block, key, vectors * np.where(real, 1 / np.sqrt(np.where(real, values, 1.0)), 0.0), k))
 
 
 def latent_topics(weights: DataFrame, doc: str, k: int = 10, iterations: int = 3,
@@ -63,7 +65,8 @@ def latent_topics(weights: DataFrame, doc: str, k: int = 10, iterations: int = 3
 
     Returns (doc_topics, strengths): doc_topics has one row per (doc, topic)
     with the document's coordinate ``value`` (left singular vector times the
-    singular value); strengths has (topic, singular_value).
+    singular value); strengths has (topic, singular_value).  A matrix of
+    lower rank than k has as many topics as its rank.
     """
     a = materialize(weights.select(F.col(doc).alias("doc"), "term", "weight"))
     omega = (a.select("term").distinct()
@@ -79,12 +82,13 @@ def latent_topics(weights: DataFrame, doc: str, k: int = 10, iterations: int = 3
     eigval, eigvec = np.linalg.eigh(_gram(bt, k))
     order = np.argsort(eigval)[::-1]
     sing = np.sqrt(np.clip(eigval[order], 0.0, None))
+    found = max(1, int((sing > 1e-6 * sing.max()).sum()))
     rotate = eigvec[:, order] * sing[None, :]
     coords = _apply(q, "doc", rotate, k)
     topics = coords.select(F.col("doc").alias(doc), F.explode(F.array(*[
-        F.struct(F.lit(j).alias("topic"), F.col(c).alias("value")) for j, c in enumerate(_cols(k))]))
+        F.struct(F.lit(j).alias("topic"), F.col(c).alias("value")) for j, c in enumerate(_cols(found))]))
         .alias("t")).select(doc, F.col("t.topic").alias("topic"), F.col("t.value").alias("value"))
     spark = weights.sparkSession
-    strengths = spark.createDataFrame([(int(j), float(s)) for j, s in enumerate(sing)],
+    strengths = spark.createDataFrame([(int(j), float(s)) for j, s in enumerate(sing[:found])],
                                       "topic int, singular_value double")
     return topics, strengths

@@ -22,10 +22,12 @@ def _key(cols: list[str]):
 def poisson_cdf(rate: float, tail: float = 1e-15) -> list[float]:
     """P(X <= k) for k = 0, 1, ... until the remaining mass is below ``tail``."""
     out, term, k = [], math.exp(-rate), 0
+    if term == 0:
+        raise ValueError(f"a rate of {rate} is too large to sample with")
     total = term
     while True:
         out.append(total)
-        if 1.0 - total < tail or k > 10_000:
+        if 1.0 - total < tail or (k > rate and term < tail):
             return out
         k += 1
         term *= rate / k
@@ -63,19 +65,16 @@ def choose_n(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
             .orderBy(F.col("_h"), F.col(key)).limit(n).drop("_h"))
 
 
-def dense_ids(df: DataFrame, key: str, offset: int = 0, buckets: int | None = None,
+def dense_ids(df: DataFrame, key: str, offset: int = 0, buckets: int = 4096,
               id_col: str = "idx") -> DataFrame:
     """Number rows consecutively from ``offset`` with no gaps, the same on every run.
 
-    Rows are spread over ``buckets`` hash buckets of the key (by default
-    four per shuffle partition, so buckets grow with the configured
-    parallelism); each bucket is numbered in key order by a window
+    Rows are spread over ``buckets`` hash buckets of the key; the numbers
+    depend on how many, so that is a fixed number and no session setting.  Each bucket is numbered in key order by a window
     partitioned by bucket, and bucket start offsets come from a running sum
     over the small table of per-bucket counts.  No step puts all rows in
     one task.
     """
-    if buckets is None:
-        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(

@@ -8,7 +8,7 @@ not with the number of tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palate.functions.porter import stem_words as porter_stems
@@ -37,12 +37,15 @@ def normalized_text(df: DataFrame, key: str = "review_id", text: str = "text") -
     return df.select(key, F.array_join(normalized_tokens(text), " ").alias("text"))
 
 
-def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, key: str = "review_id") -> DataFrame:
-    """Drop stop words (compared lower-cased) and renumber positions per text."""
-    stops = stop_words.select(F.lower(F.col("word")).alias("_stop")).distinct()
-    kept = tokens.join(stops, F.lower(F.col("token")) == F.col("_stop"), "left_anti")
-    w = Window.partitionBy(key).orderBy("pos")
-    return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+def remove_stop_words(df: DataFrame, stop_words: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
+    """Normalised tokens of each text without stop words: key, pos, token.
+
+    The short stop-word list is one array value, against which each text's
+    tokens are filtered in place, so no token is shuffled.
+    """
+    stops = stop_words.agg(F.collect_set(F.lower(F.col("word")))).scalar()
+    rows = df.select(key, normalized_tokens(text).alias("_tokens"), stops.alias("_stops"))
+    return rows.select(key, F.posexplode(F.filter("_tokens", lambda t: ~F.array_contains("_stops", t))).alias("pos", "token"))
 
 
 def vocabulary(tokens: DataFrame, key: str = "review_id") -> DataFrame:

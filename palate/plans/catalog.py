@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.text import normalized_tokens, parse_number
+from palate.functions.text import is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
 from palate.operators import listings, profiles, reviews as rv, sampling, similarity, text, vectors
@@ -380,7 +380,7 @@ def normalized_review_text(spark, root):
 
 def remove_stop_words(spark, root):
     """Normalised review tokens without stop words, renumbered."""
-    return text.remove_stop_words(normalize_tokens(spark, root), Tables(spark, root).stop_words)
+    return text.remove_stop_words(_current_text(spark, root), Tables(spark, root).stop_words)
 
 
 def review_vocabulary(spark, root):
@@ -655,16 +655,16 @@ def business_category_counts(spark, root):
 
 
 def user_rating_stats(spark, root):
-    """Per user: current reviews, positive ones, mean parsed rating and mean normalised length.
+    """Per user: current reviews, positive ones, mean valid rating and mean normalised length.
 
     Helps choose cohort thresholds that select users at a given data size.
     """
     cur = _current(spark, root, ["review_id", "user_id", "stars", "text"]) \
         .where(F.col("user_id").isNotNull())
-    rated = cur.select("user_id", parse_number("stars").alias("v"),
+    rated = cur.select("user_id", parse_number("stars").alias("v"), is_valid_rating("stars").alias("valid"),
                        F.size(normalized_tokens("text")).alias("words"))
     return rated.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count(F.when(F.col("v") > 3, True)).alias("n_positive"),
-        F.round(F.avg("v"), 6).alias("mean_stars"),
+        F.round(F.avg(F.when(F.col("valid"), F.col("v"))), 6).alias("mean_stars"),
         F.round(F.avg("words"), 6).alias("mean_words"))

@@ -1,4 +1,4 @@
--- Per user over current reviews: count, positive count, mean parsed rating, mean normalised words.
+-- Per user over current reviews: count, positive count, mean valid rating, mean normalised words.
 WITH cur AS (
     SELECT * FROM reviews
     WHERE review_id IS NOT NULL
@@ -15,5 +15,5 @@ rated AS (
     FROM cur WHERE user_id IS NOT NULL
 )
 SELECT user_id, count(*)::BIGINT AS n_reviews, count(*) FILTER (WHERE v > 3)::BIGINT AS n_positive,
-       round(avg(v), 6) AS mean_stars, round(avg(words), 6) AS mean_words
+       round(avg(v) FILTER (WHERE v BETWEEN 1 AND 5), 6) AS mean_stars, round(avg(words), 6) AS mean_words
 FROM rated GROUP BY user_id

@@ -17,6 +17,7 @@ is written again in place rather than added twice.
 
 from __future__ import annotations
 
+import json
 import sys
 from dataclasses import dataclass, field
 from typing import Callable, Iterator
@@ -163,6 +164,11 @@ def apply_changes(spark: SparkSession, state: FeedState, changes: DataFrame, bat
         changes.unpersist()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream with its checkpoint and keeps over restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+
 def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint: str,
              files_per_batch: int | None = None, stop_after: int | None = None) -> None:
     """Run the feed stream until all available input is merged.
@@ -174,6 +180,7 @@ def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint
     seen = {"n": 0}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        state.reviews(spark).claim(stream_id(spark, checkpoint))
         apply_changes(spark, state, batch, batch_id)
         seen["n"] += 1
 
@@ -228,11 +235,16 @@ def word_count_stream(spark: SparkSession, source_path: str, table_root: str, ch
     from the latest batch that updated it.
     """
     log = BatchLog(spark, table_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.claim(stream_id(spark, checkpoint))
+        log.append(batch_id, batch)
+
     counts = (review_stream(spark, source_path, files_per_batch)
               .select(F.explode(word_pieces("text")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: log.append(batch_id, batch))
+         .foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     rows = log.read()

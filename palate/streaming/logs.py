@@ -8,6 +8,7 @@ folds the committed batches into a base snapshot so reads stay short.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +60,24 @@ class BatchLog:
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/base={base}")
                          .withColumn("batch", F.lit(base)))
-        for b in self.committed():
-            if base is None or b > base:
-                parts.append(self.spark.read.parquet(f"{self.path}/batch={b}")
-                             .withColumn("batch", F.lit(b)))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        later = [f"{self.path}/batch={b}" for b in self.committed() if base is None or b > base]
+        if later:
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*later))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def claim(self, writer: str) -> None:
+        """Reserve the log for one stream, known by the id in its checkpoint.
+
+        Another stream numbers its batches from 0 again, so its first ones
+        would pass for batches that are already there.
+        """
+        fs, p = _fs(self.spark, f"{self.path}/_writer")
+        owners = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        if not owners:
+            fs, p = _fs(self.spark, f"{self.path}/_writer/{writer}")
+            fs.create(p, True).close()
+        elif owners != [writer]:
+            raise ValueError(f"{self.path} belongs to another stream; start with its checkpoint or a new table")
 
     def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the committed batches by one base: ``fold(all rows)``."""

@@ -1,47 +1,48 @@
-"""Upsert a bounded feed into a keyed table in successive batches.
-
-The feed is cut into batches by ingestion month and applied in order.  Each
-batch appends its newest row per review to a batch log with a commit
-marker; the keyed table is, per ``review_id``, the logged row with the
-latest ``ingested_at``, so a row replaces the stored one only when it is
-later.  A batch already recorded is skipped, so a run that stops part-way
-resumes from the first unrecorded batch, and reapplying a batch changes
-nothing.  ``compact`` folds the log into one base snapshot.
+"""Upsert a growing feed into a keyed table in successive batches.
+
+The feed is cut into batches by ingestion month.  A record beside the table
+says what each batch covered: the month, its number of feed rows and its
+latest ``ingested_at``.  A month that has changed since, or was never merged, is
+merged (again); repeats are harmless, since a row replaces the stored one
+only when it is later.  A run that stops part-way therefore resumes with what is missing.
+At the end the log is folded into one table with one row per review.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.operators.reviews import current_reviews
+from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
 from palate.streaming.feed import current_table_from
 from palate.streaming.logs import BatchLog
 
 
-def batch_keys(feed: DataFrame, column: str = "ingested_at") -> list[int]:
-    """Ingestion months present in the feed, as yyyymm numbers in order.
+def months_of(feed: DataFrame) -> DataFrame:
+    """Per ingestion month: its first day, number of rows and latest ``ingested_at``.
 
-    Only the distinct month numbers reach the driver; their count is bounded
-    by the time span of the feed, not by its size.
+    There are as many rows as months in the feed, however large it is.
     """
-    month = (F.year(column) * 100 + F.month(column)).alias("m")
-    return [r.m for r in feed.select(month).distinct().orderBy("m").collect()]
+    return (feed.groupBy(F.trunc("ingested_at", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("latest")))
 
 
 def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply the feed month by month; returns the keyed table of current versions."""
-    log = BatchLog(spark, f"{root}/reviews")
-    done = set(log.committed())
-    for i, key in enumerate(batch_keys(feed)):
-        if stop_after is not None and i >= stop_after:
-            break
-        if key not in done:
-            month = F.year("ingested_at") * 100 + F.month("ingested_at")
-            log.append(key, current_reviews(feed.where(month == key)))
-    return current_table_from(log.read())
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    BatchLog(spark, f"{root}/reviews").compact(current_table_from)
+    """Apply new and changed months in order; returns the keyed table of current versions."""
+    log, record = BatchLog(spark, f"{root}/reviews"), BatchLog(spark, f"{root}/merged")
+    covered = record.read()
+    merged = set() if covered is None else {(r.month, r.n, r.latest) for r in covered.collect()}
+    todo = [r for r in months_of(feed).orderBy("month").collect() if (r.month, r.n, r.latest) not in merged]
+    for r in todo[:stop_after]:
+        after = (r.month + dt.timedelta(days=32)).replace(day=1)
+        batch = max([0, *log.committed()]) + 1
+        kind = feed.schema["ingested_at"].dataType
+        rows = feed.where((F.col("ingested_at") >= F.lit(r.month).cast(kind)) & (F.col("ingested_at") < F.lit(after).cast(kind)))
+        log.append(batch, current_reviews(rows))
+        record.append(batch, spark.createDataFrame([r], "month date, n long, latest timestamp"))
+    log.compact(current_table_from)
+    table = log.read()
+    return current_reviews(feed.limit(0)) if table is None else table.select(*REVIEW_COLUMNS)

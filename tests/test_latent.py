@@ -28,3 +28,10 @@ def test_singular_values_and_coordinates_match_dense_svd(spark):
         expected = u[:, j] * s[j]
         sign = np.sign(coords[:, j] @ expected)
         assert np.allclose(sign * coords[:, j], expected, atol=1e-2 * s[j])
+
+
+def test_fewer_documents_than_topics(spark):
+    df = spark.createDataFrame([("a", "x", 3.0), ("a", "y", 4.0), ("b", "z", 2.0)], "doc_id string, term string, weight double")
+    topics, strengths = latent_topics(df, "doc_id", k=6)
+    assert [r.singular_value for r in strengths.orderBy("topic").collect()] == pytest.approx([5, 2])
+    assert topics.count() == 4

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from palate.operators import sampling
@@ -44,8 +46,17 @@ def test_choose_n_is_repeatable(spark):
 
 
 def test_dense_ids_have_no_gaps_and_repeat(spark):
-    a = sampling.dense_ids(_rows(spark, 1000, 3), "key", offset=10, buckets=7)
-    b = sampling.dense_ids(_rows(spark, 1000, 8), "key", offset=10, buckets=7)
-    ids = sorted(r.idx for r in a.collect())
-    assert ids == list(range(10, 1010))
-    assert {(r.key, r.idx) for r in a.collect()} == {(r.key, r.idx) for r in b.collect()}
+    found = []
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for parts, setting in ((3, "4"), (8, "9")):
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+        found.append({(r.key, r.idx) for r in sampling.dense_ids(_rows(spark, 1000, parts), "key", offset=10).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sorted(i for _, i in found[0]) == list(range(10, 1010))
+    assert found[0] == found[1]
+
+
+def test_poisson_rates_without_a_table_are_refused():
+    assert sampling.poisson_cdf(600.0)[-1] > 1 - 1e-9
+    with pytest.raises(ValueError):
+        sampling.poisson_cdf(1000.0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from palate.operators.reviews import current_reviews
 from palate.sources.tables import REVIEWS
 from palate.streaming.feed import (BUSINESS_COUNTS, DAILY_COUNTS, FeedState, aggregate_table,
-                                   compact, current_table, run_feed)
+                                   compact, current_table, run_feed, word_count_stream)
 from palate.streaming.merge import merge_in_batches
 
 
@@ -95,3 +95,24 @@ def test_batch_merge_resumes_after_stop(spark):
     again = merge_in_batches(spark, feed, base)
     cols = ["review_id", "business_id", "stars", "ingested_at"]
     assert _as_set(final, cols) == _as_set(current_reviews(feed), cols) == _as_set(again, cols)
+
+
+def test_merge_takes_what_arrives_between_runs(spark):
+    feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = ["review_id", "business_id", "stars", "ingested_at"]
+    early = feed.where("ingested_at > '2015-01-31'").limit(2)  # no row of January, half of March
+    merge_in_batches(spark, early, base)
+    merged = merge_in_batches(spark, feed, base)
+    assert _as_set(merged, cols) == _as_set(current_reviews(feed), cols)
+    assert merged.count() == merged.select("review_id").distinct().count() == 5
+
+
+def test_word_counts_restart_and_refuse_a_new_checkpoint(spark):
+    feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.where("review_id < 'r3'").coalesce(1).write.parquet(f"{base}/src/a")
+    word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint")
+    feed.where("review_id >= 'r3'").coalesce(1).write.parquet(f"{base}/src/b")
+    counts = word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint")
+    assert {("good", 2), ("bad", 2), ("fine", 1), ("late", 1)} <= _as_set(counts, ["word", "count"])
+    with pytest.raises(Exception, match="another stream"):
+        word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/other")
