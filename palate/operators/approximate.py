@@ -15,8 +15,6 @@ a hash of (seed, document, term), so results repeat on any layout.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +63,3 @@ def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0
              .groupBy(*keys, *[f"r_{k}" for k in keys])
              .agg(F.round(F.sum(F.col("weight") * F.col("_rw")), 6).alias("score")))
     return exact.where(F.col("score") >= threshold / 2.0)
-
-
-def dimsum_gamma(n_docs: int, threshold: float, oversample: float = 4.0) -> float:
-    return oversample * 10.0 * math.log(max(n_docs, 2)) / threshold

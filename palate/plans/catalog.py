@@ -668,3 +668,15 @@ def user_rating_stats(spark, root):
         F.count(F.when(F.col("v") > 3, True)).alias("n_positive"),
         F.round(F.avg(F.when(F.col("valid"), F.col("v"))), 6).alias("mean_stars"),
         F.round(F.avg("words"), 6).alias("mean_words"))
+
+
+def cohort_coverage(spark, root, lo=3, hi=None, min_reviews=3):
+    """Share of each qualifying user's positive reviews that fall on restaurants the recommender can name."""
+    cur = _current(spark, root, ["review_id", "user_id", "business_id", "stars"])
+    candidates = (businesses_with_min_count(spark, root, min_reviews)
+                  .select("business_id", F.lit(1).alias("covered")))
+    counts = (rv.positive_reviews(cur).where(F.col("user_id").isNotNull())
+              .join(candidates, "business_id", "left").groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("covered").alias("n_covered")))
+    return profiles.users_in_range(counts, lo, hi).select(
+        "user_id", F.col("n").alias("n_positive"), "n_covered", (F.col("n_covered") / F.col("n")).alias("share"))

@@ -23,7 +23,6 @@ from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_
                                   write_lines)
 from palate.sources.tables import BUSINESSES, REVIEWS, TRAINING_TEXT, USERS, WORD_LIST
 
-PROFILE_COLUMNS = {"user_id": "user_id", "business_id": "business_id"}
 TOP_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                                  T.StructField("name", T.StringType()),
                                  T.StructField("review_count", T.LongType())])

@@ -17,3 +17,16 @@ def test_query_matches_sql(spark, name, folder):
     root = data(folder)
     result = getattr(catalog, name)(spark, root)
     assert_same(result, root, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name, limits, reference, lower", [
+    ("businesses_with_min_count", {"min_reviews": 3}, "1000", "3"),
+    ("reviews_of_popular_businesses", {"min_reviews": 3}, "1000", "3"),
+    ("business_profiles", {"min_reviews": 3}, "1000", "3"),
+    ("users_with_exact_count", {"lo": 3, "hi": 3}, "100", "3"),
+    ("reviews_of_cohort", {"lo": 3, "hi": 3}, "100", "3"),
+])
+def test_lower_limits_select_the_same_rows(spark, name, limits, reference, lower):
+    result = getattr(catalog, name)(spark, data("sf0.01"), **limits)
+    assert result.count() > 0
+    assert_same(result, data("sf0.01"), STATEMENTS[name].replace(reference, lower))
