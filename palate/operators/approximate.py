@@ -48,10 +48,10 @@ def sampled_similar_pairs(docs: DataFrame, keys: list[str], threshold: float = 0
     weighted = (docs_scaled.join(norms, keys)
                 .withColumn("_p", F.least(F.lit(1.0), gamma_root / F.col("_norm")))
                 .withColumn("_q", F.least(gamma_root, F.col("_norm"))))
-    kept = (weighted.where(_uniform(*[F.col(k) for k in keys], F.col("term"), seed=seed) < F.col("_p"))
+    kept = materialize(weighted.where(_uniform(*[F.col(k) for k in keys], F.col("term"), seed=seed) < F.col("_p"))
             .select(*keys, "term", (F.col("weight") / F.col("_q")).alias("weight")))
     right_doc = F.struct(*[F.col(f"r_{k}") for k in keys])
-    estimates = pair_dot(materialize(kept), materialize(kept), keys, keys,
+    estimates = pair_dot(kept, kept, keys, keys,
                          pairs_per_task=pairs_per_task, pair_filter=doc < right_doc)
     candidates = materialize(estimates.where(F.col("dot") >= threshold * candidate_cut)
                              .select(*keys, *[f"r_{k}" for k in keys]))

@@ -39,6 +39,11 @@ def split_labels(text, sep: str):
     return F.filter(F.transform(pieces, strip_space), lambda s: s != "")
 
 
+def category_labels(businesses: DataFrame) -> DataFrame:
+    """Distinct business_id, label over all rows of a business, labels as written."""
+    return businesses.select("business_id", F.explode(split_labels(F.col("categories"), ";")).alias("label")).distinct()
+
+
 def conform_businesses(businesses: DataFrame, category: str = RESTAURANT_LABEL) -> DataFrame:
     """One typed row per business with its category labels split out.
 

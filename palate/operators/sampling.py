@@ -65,6 +65,25 @@ def choose_n(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
             .orderBy(F.col("_h"), F.col(key)).limit(n).drop("_h"))
 
 
+def overall_rank(df: DataFrame, value: str, key: str, rank: str = "rank") -> DataFrame:
+    """Add ``rank``: each row's position by ``value`` descending, then ``key`` (a unique string), from 1.
+
+    Rows of one value are numbered in slices whose keys share their first two
+    characters; sums over the small tables of values and slices give each
+    slice its start.  No step puts all rows in one task.
+    """
+    rows = df.withColumn("_slice", F.substring(key, 1, 2))
+    slices = rows.groupBy(value, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(value).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    higher = slices.groupBy(value).agg(F.sum("_n").alias("_n")).select(value, F.sum("_n").over(above).alias("_higher"))
+    starts = slices.select(value, "_slice", F.sum("_n").over(before).alias("_start"))
+    nth = F.row_number().over(Window.partitionBy(value, "_slice").orderBy(key))
+    return (rows.withColumn("_nth", nth).join(starts, [value, "_slice"]).join(higher, value)
+            .withColumn(rank, F.col("_nth") + F.coalesce("_start", F.lit(0)) + F.coalesce("_higher", F.lit(0)))
+            .drop("_slice", "_nth", "_start", "_higher"))
+
+
 def dense_ids(df: DataFrame, key: str, offset: int = 0, buckets: int = 4096,
               id_col: str = "idx") -> DataFrame:
     """Number rows consecutively from ``offset`` with no gaps, the same on every run.

@@ -75,14 +75,30 @@ def cosine_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: st
 
     Returns left_key, right_key and ``score`` rounded to 6 places, positive only.
     """
-    ln = materialize(l2_normalize(left, left_key))
-    rn = materialize(l2_normalize(right, right_key))
-    dots = pair_dot(ln, rn, [left_key], [right_key], pairs_per_task=pairs_per_task)
+    return unit_cosines(materialize(l2_normalize(left, left_key)), materialize(l2_normalize(right, right_key)),
+                        left_key, right_key, pairs_per_task)
+
+
+def unit_cosines(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                 pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """As :func:`cosine_pairs`, for weights that have unit length already."""
+    dots = pair_dot(left, right, [left_key], [right_key], pairs_per_task=pairs_per_task)
     rk = right_key if right_key != left_key else f"r_{right_key}"
     return (dots.select(left_key, rk, F.round(F.col("dot"), 6).alias("score"))
             .where(F.col("score") > 0))
 
 
+def shared_terms(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """What each common term adds to the cosine of each pair: the keys, term, contribution (6 places, > 0).
+
+    ``left`` and ``right`` hold weights of unit length.
+    """
+    other = right.select(right_key, "term", F.col("weight").alias("_other"))
+    return (pairs.select(left_key, right_key).join(left, left_key).join(other, [right_key, "term"])
+            .select(left_key, right_key, "term", F.round(F.col("weight") * F.col("_other"), 6).alias("contribution"))
+            .where(F.col("contribution") > 0))
+
+
 def self_cosine_pairs(docs: DataFrame, keys: list[str],
                       pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Cosine of every unordered pair of distinct documents of one table.

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.text import is_valid_rating, normalized_tokens, parse_number
+from palate.functions.text import is_positive_rating, is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
-from palate.operators import listings, profiles, reviews as rv, sampling, similarity, text, vectors
-from palate.plans import jobs
+from palate.operators import behaviour, factors, listings, profiles, reviews as rv, sampling, similarity, text, vectors
+from palate.plans import evaluate, jobs
 from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
                                     token_counts, user_business_scores)
@@ -26,8 +26,7 @@ from palate.session import fresh_dir, materialize
 from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_lines, write_csv,
                                   write_lines)
 from palate.sources.tables import REVIEWS, Tables
-from palate.streaming.feed import (BUSINESS_COUNTS, DAILY_COUNTS, USER_TERM_COUNTS, FeedState,
-                                   aggregate_table, current_table, run_feed, word_count_stream)
+from palate.streaming.feed import latest_reviews_stream, word_count_stream
 from palate.streaming.merge import merge_in_batches
 
 SEED = 7
@@ -201,9 +200,8 @@ def clean_business_profiles(spark, root, min_reviews=1000):
     t = Tables(spark, root)
     cur = _current(spark, root, ["review_id", "business_id", "text"])
     revs = profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews)
-    docs = popular_business_ids(t.businesses, cur, min_reviews)
     out = fresh_dir(spark, "clean_business_profiles")
-    jobs.clean_profiles_job(spark, revs, docs, "business_id", _path(root, "training_text"),
+    jobs.clean_profiles_job(spark, revs, "business_id", _path(root, "training_text"),
                             _path(root, "word_list"), out)
     return jobs.read_profiles_csv(spark, out, "business_id")
 
@@ -212,9 +210,8 @@ def clean_user_profiles(spark, root, lo=100, hi=100):
     """Cleaned profiles of every qualifying user, written as CSV and read back."""
     cur = _current(spark, root, ["review_id", "user_id", "stars", "text"])
     revs = profiles.cohort_reviews(cur, lo, hi, None)
-    docs = profiles.cohort_users(cur, lo, hi, None)
     out = fresh_dir(spark, "clean_user_profiles")
-    jobs.clean_profiles_job(spark, revs, docs, "user_id", _path(root, "training_text"),
+    jobs.clean_profiles_job(spark, revs, "user_id", _path(root, "training_text"),
                             _path(root, "word_list"), out)
     return jobs.read_profiles_csv(spark, out, "user_id")
 
@@ -229,16 +226,14 @@ def _recommend(spark, root, **params):
 
 
 def _recommend_from_files(spark, root, out, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
-    """The file pipeline: cleaned profile CSVs per side, then matching from those files."""
+    """The file pipeline: cleaned profile CSVs per side, a row per review, then matching from those files."""
     t = Tables(spark, root)
     cur = materialize(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"]))
     train, words = _path(root, "training_text"), _path(root, "word_list")
-    jobs.clean_profiles_job(spark, profiles.cohort_reviews(cur, lo, hi, n, seed),
-                            profiles.cohort_users(cur, lo, hi, n, seed), "user_id", train, words,
-                            f"{out}/clean_users")
-    jobs.clean_profiles_job(spark, profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews),
-                            popular_business_ids(t.businesses, cur, min_reviews), "business_id",
-                            train, words, f"{out}/clean_businesses")
+    jobs.clean_profiles_job(spark, profiles.cohort_reviews(cur, lo, hi, n, seed), "user_id", train, words,
+                            f"{out}/clean_users", in_parts=True)
+    jobs.clean_profiles_job(spark, profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews), "business_id",
+                            train, words, f"{out}/clean_businesses", in_parts=True)
     return jobs.recommend_from_profiles_job(spark, f"{out}/clean_users", f"{out}/clean_businesses",
                                             _path(root, "businesses"), _path(root, "users"),
                                             f"{out}/recommendations")
@@ -250,10 +245,10 @@ def recommend(spark, root, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
                                  min_reviews)
 
 
-def recommendations_text_export(spark, root):
+def recommendations_text_export(spark, root, lo=100, hi=100, n=10, seed=SEED, min_reviews=1000):
     """Recommendation rows as '[user_name,user_id,business_name,business_id]' lines."""
     out = fresh_dir(spark, "recommendations_text_export")
-    rows = _recommend_from_files(spark, root, out)
+    rows = _recommend_from_files(spark, root, out, lo, hi, n, seed, min_reviews)
     lines = read_lines(spark, f"{out}/recommendations/lines")
     # Lines carry no key; pair each with its row's id by rebuilding the line.
     keyed = rows.select("user_id", bracket_line("user_name", "user_id", "business_name",
@@ -310,16 +305,13 @@ def sample_reviews(spark, root, fraction=0.1, seed=SEED, min_reviews=1000):
         .withColumn("copy", F.col("copy").cast("int"))
 
 
-def _business_profile_rows(spark, root, min_reviews):
-    cur = _current(spark, root, ["review_id", "business_id", "text"])
-    return profiles.business_profiles(Tables(spark, root).businesses, cur, min_reviews)
-
-
 def sample_profiles(spark, root, fraction=0.1, seed=SEED, min_reviews=1000):
     """A repeatable with-replacement sample of business profiles."""
-    prof = _business_profile_rows(spark, root, min_reviews)
-    return sampling.sample_with_replacement(prof, ["business_id"], fraction, seed) \
-        .select("business_id", F.col("copy").cast("int"), "reviews")
+    ids = popular_business_ids(Tables(spark, root).businesses, _current(spark, root, ["review_id", "business_id"]), min_reviews)
+    chosen = sampling.sample_with_replacement(ids, ["business_id"], fraction, seed)
+    cur = _current(spark, root, ["review_id", "business_id", "text"])
+    texts = profiles.concat_texts(profiles.reviews_of(cur, chosen, "business_id"), "business_id")
+    return chosen.join(texts, "business_id").select("business_id", F.col("copy").cast("int"), "reviews")
 
 
 def sample_businesses(spark, root, fraction=0.1, seed=SEED):
@@ -406,23 +398,24 @@ def _sides(spark, root, lo=3, hi=None, n=None, min_reviews=3) -> tuple[Side, Sid
                              min_reviews)
 
 
+def _side(spark, root, reviews, docs, key) -> Side:
+    """Clean term counts of the documents that ``reviews`` make up."""
+    counts = materialize(token_counts(reviews, key))
+    mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
+    return Side(key, docs, clean_term_counts(counts, mapping, key))
+
+
 def _business_side(spark, root, min_reviews) -> Side:
     t = Tables(spark, root)
     cur = materialize(_current(spark, root, ["review_id", "business_id", "text"]))
     revs = profiles.popular_restaurant_reviews(t.businesses, cur, min_reviews)
-    docs = popular_business_ids(t.businesses, cur, min_reviews)
-    counts = materialize(token_counts(revs, "business_id"))
-    mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
-    return Side("business_id", docs, clean_term_counts(counts, mapping, "business_id"))
+    return _side(spark, root, revs, popular_business_ids(t.businesses, cur, min_reviews), "business_id")
 
 
 def _user_side(spark, root, lo, hi) -> Side:
     cur = materialize(_current(spark, root, ["review_id", "user_id", "stars", "text"]))
     revs = profiles.cohort_reviews(cur, lo, hi, None)
-    docs = profiles.cohort_users(cur, lo, hi, None)
-    counts = materialize(token_counts(revs, "user_id"))
-    mapping = text.cleaning_map(counts.select("token"), _model(spark, root))
-    return Side("user_id", docs, clean_term_counts(counts, mapping, "user_id"))
+    return _side(spark, root, revs, profiles.cohort_users(cur, lo, hi, None), "user_id")
 
 
 def term_frequency(spark, root, min_reviews=1000):
@@ -581,38 +574,34 @@ def reduce_dimensions(spark, root, n=1000, min_reviews=3):
 
 # --------------------------------------------------------------- streaming
 
-def _feed_state(spark, name, aggregates):
+def _streamed(spark, root, name, columns=None):
     base = fresh_dir(spark, name)
-    return FeedState(f"{base}/state", aggregates), f"{base}/checkpoint"
-
-
-def _run_feed(spark, root, name, aggregates):
-    state, checkpoint = _feed_state(spark, name, aggregates)
-    run_feed(spark, _path(root, "reviews"), state, checkpoint)
-    return state
+    return latest_reviews_stream(spark, _path(root, "reviews"), f"{base}/table", f"{base}/checkpoint", columns)
 
 
 def stream_latest_reviews(spark, root):
     """Current version of every review, maintained from the feed read as a stream."""
-    return current_table(spark, _run_feed(spark, root, "stream_latest_reviews", []))
+    return _streamed(spark, root, "stream_latest_reviews")
 
 
 def stream_business_review_counts(spark, root):
-    """Running review and positive counts per business from the streamed feed."""
-    state = _run_feed(spark, root, "stream_business_review_counts", [BUSINESS_COUNTS])
-    return aggregate_table(spark, state, BUSINESS_COUNTS)
+    """Review and positive counts per business from the streamed feed."""
+    cur = _streamed(spark, root, "stream_business_review_counts", ["review_id", "business_id", "stars", "ingested_at"])
+    return cur.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_positive_rating("stars")).alias("positive"))
 
 
 def stream_daily_review_counts(spark, root):
     """Current reviews per written day, late arrivals included."""
-    state = _run_feed(spark, root, "stream_daily_review_counts", [DAILY_COUNTS])
-    return aggregate_table(spark, state, DAILY_COUNTS)
+    cur = _streamed(spark, root, "stream_daily_review_counts", ["review_id", "date", "ingested_at"])
+    return cur.groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_user_term_counts(spark, root):
     """Each user's normalised term counts over positive current reviews."""
-    state = _run_feed(spark, root, "stream_user_term_counts", [USER_TERM_COUNTS])
-    return aggregate_table(spark, state, USER_TERM_COUNTS)
+    cur = _streamed(spark, root, "stream_user_term_counts", ["review_id", "user_id", "stars", "text", "ingested_at"])
+    return (token_counts(rv.positive_reviews(cur).where(F.col("user_id").isNotNull()), "user_id")
+            .select("user_id", F.col("token").alias("term"), F.col("n").alias("tf")))
 
 
 def stream_word_count(spark, root):
@@ -644,6 +633,77 @@ def lsa_business_topics(spark, root, k=10, min_reviews=3):
     return topics
 
 
+# ------------------------------------------------- behaviour and evaluation
+
+def _likes(spark, root):
+    cur = _current(spark, root, ["review_id", "user_id", "business_id", "stars"])
+    return behaviour.likes(cur, open_restaurants(spark, root))
+
+
+def also_liked_restaurants(spark, root, k=5, min_shared=2):
+    """For each open restaurant, the k others that share the most of the users who liked it."""
+    pairs = behaviour.liked_together(_likes(spark, root), min_shared)
+    return similarity.top_k_per_key(pairs, "business_id", "other_id", k) \
+        .select("business_id", "rank", "other_id", "shared", "score")
+
+
+def friends_favourites(spark, root, k=5):
+    """For each user, the k open restaurants not yet reviewed that most friends liked."""
+    votes = behaviour.liked_by_friends(behaviour.friendships(Tables(spark, root).users), _likes(spark, root),
+                                       _current(spark, root, ["review_id", "user_id", "business_id"]))
+    names = open_restaurants(spark, root).withColumnRenamed("name", "business_name")
+    return similarity.top_k_per_key(votes, "user_id", "business_id", k, score="n_friends").join(names, "business_id") \
+        .select("user_id", "rank", "business_id", "business_name", "n_friends")
+
+
+def rating_factors(spark, root):
+    """Taste factors of users and open restaurants; also writes each user's ten best unseen restaurants."""
+    out = fresh_dir(spark, "rating_factors")
+    cur = materialize(_current(spark, root, ["review_id", "user_id", "business_id", "stars"]))
+    ratings = profiles.reviews_of(rv.valid_reviews(cur), open_restaurants(spark, root), "business_id")
+    factors.rating_factors(ratings.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))) \
+        .write.parquet(f"{out}/factors")
+    found = spark.read.parquet(f"{out}/factors")
+    factors.best_unseen(found, cur).write.parquet(f"{out}/recommendations")
+    return found
+
+
+def explain_recommendations(spark, root, k=10, lo=3, min_reviews=3):
+    """The k terms that add most to the match of each user with the recommended restaurant."""
+    users, businesses = side_weights(*_pair_sides(spark, root, lo, None, min_reviews))
+    left = materialize(vectors.l2_normalize(users, "user_id"))
+    right = materialize(vectors.l2_normalize(businesses, "business_id"))
+    best = similarity.best_per_key(similarity.unit_cosines(left, right, "user_id", "business_id"), "user_id", "business_id")
+    terms = similarity.shared_terms(best, left, right, "user_id", "business_id")
+    return similarity.top_k_per_key(terms, "user_id", "term", k, score="contribution") \
+        .select("user_id", "rank", "business_id", "term", "contribution")
+
+
+def evaluate_recommendations(spark, root):
+    """Where text and popularity rank each user's latest liked restaurant once it is hidden; also writes hit rates."""
+    t, out = Tables(spark, root), fresh_dir(spark, "evaluate_recommendations")
+    cur = _current(spark, root, ["review_id", "user_id", "business_id", "stars", "text", "date"])
+    evaluate.hidden_ranks(cur, t.businesses, t.training_text, t.word_list).write.parquet(f"{out}/ranks")
+    ranks = spark.read.parquet(f"{out}/ranks")
+    write_csv(evaluate.hit_rates(ranks), f"{out}/hit_rates")
+    return ranks
+
+
+def suggest_categories(spark, root, neighbours=5, min_votes=3, min_reviews=3):
+    """Labels for businesses listed without any: those that most of the nearest labelled businesses carry."""
+    businesses = Tables(spark, root).businesses
+    labels = materialize(listings.category_labels(businesses))
+    cur = materialize(profiles.reviews_of(_current(spark, root, ["review_id", "business_id", "text"]), businesses, "business_id"))
+    docs = rv.count_by(cur, "business_id").where(F.col("n") >= min_reviews).select("business_id")
+    side = _side(spark, root, profiles.reviews_of(cur, docs, "business_id"), docs, "business_id")
+    weights = materialize(vectors.tfidf(side.tf, vectors.fit_idf(side.tf, docs, "business_id"), "business_id"))
+    scores = similarity.cosine_pairs(weights.join(labels, "business_id", "left_anti"),
+                                     weights.join(labels, "business_id", "left_semi"), "business_id", "business_id")
+    nearest = similarity.top_k_per_key(scores, "business_id", "r_business_id", neighbours)
+    return (nearest.join(labels.toDF("r_business_id", "label"), "r_business_id").groupBy("business_id", "label")
+            .agg(F.count(F.lit(1)).alias("votes")).where(F.col("votes") >= min_votes))
+
+
 # ----------------------------------------------------------- exploration
 
 def business_category_counts(spark, root):

@@ -28,16 +28,17 @@ def clean_review_texts(reviews: DataFrame, model: DataFrame, key: str = "review_
     return reassemble(clean_tokens(tokens, model), arrays.select(key), key)
 
 
-def clean_profiles(reviews: DataFrame, docs: DataFrame, model: DataFrame, key: str,
-                   out: str = "reviews") -> DataFrame:
-    """Clean profile text per document of ``docs`` from its reviews (review_id, key, text).
+def clean_profile_parts(reviews: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """Profiles in parts, one per review: review_id, key and clean text ('' when it has no tokens)."""
+    rows = reviews.select(F.struct("review_id", key).alias("part"), "text")
+    return clean_review_texts(rows, model, "part").select("part.*", "text")
+
+
+def clean_profiles(reviews: DataFrame, model: DataFrame, key: str, out: str = "reviews") -> DataFrame:
+    """One clean profile text per ``key`` of the reviews (review_id, key, text).
 
     Reviews are cleaned one by one and then joined in review_id order, which
     equals cleaning the joined profile text, but keeps each group of the
     first assembly to one review.
     """
-    per_review = clean_review_texts(reviews.select("review_id", "text"), model)
-    with_key = per_review.join(reviews.select("review_id", key), "review_id")
-    joined = concat_texts(with_key, key, text="text", out=out)
-    return (docs.select(key).join(joined, key, "left")
-            .select(key, F.coalesce(F.col(out), F.lit("")).alias(out)))
+    return concat_texts(clean_profile_parts(reviews, model, key), key, text="text", out=out)

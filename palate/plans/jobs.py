@@ -3,7 +3,8 @@
 Each job reads its inputs with declared schemas, runs one lazy plan and
 writes its result.  Outputs are written whole: a rerun writes a new folder
 or replaces the old one entirely, so a job interrupted and started again
-leaves no partial mixture.
+leaves no partial mixture.  Jobs that take ``source`` read the feed and the
+listings from Parquet or, with ``source="csv"``, from CSV exports.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from palate.operators.listings import conform_businesses, conform_users, top_use
 from palate.operators.profiles import business_profiles, user_profiles
 from palate.operators.reviews import current_reviews, rejected_reviews, valid_reviews
 from palate.operators.text import word_counts
-from palate.plans.cleaning import clean_profiles, clean_review_texts
+from palate.plans.cleaning import clean_profile_parts, clean_profiles, clean_review_texts
 from palate.plans.recommend import recommend
 from palate.session import shared_root
-from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_lines, write_csv,
-                                  write_lines)
+from palate.sources.files import (bracket_line, pair_line, read_csv_export, read_csv_typed,
+                                  read_lines, write_csv, write_lines)
 from palate.sources.tables import BUSINESSES, REVIEWS, TRAINING_TEXT, USERS, WORD_LIST
 
 TOP_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
@@ -28,7 +29,9 @@ TOP_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                                  T.StructField("review_count", T.LongType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, source: str = "parquet") -> DataFrame:
+    if source == "csv":
+        return read_csv_export(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -36,21 +39,21 @@ def profile_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()), T.StructField("reviews", T.StringType())])
 
 
-def top_users_job(spark: SparkSession, users_path: str, out_path: str, k: int = 10) -> str:
+def top_users_job(spark: SparkSession, users_path: str, out_path: str, k: int = 10, source: str = "parquet") -> str:
     """The k most active users, written as one CSV folder with a header."""
-    return write_csv(top_users(_read(spark, users_path, USERS), k), out_path)
+    return write_csv(top_users(_read(spark, users_path, USERS, source), k), out_path)
 
 
 def user_profiles_job(spark: SparkSession, reviews_path: str, out_path: str, lo=100, hi=100,
-                      n=10, seed=0) -> str:
+                      n=10, seed=0, source: str = "parquet") -> str:
     """Profiles of a cohort of users, written as CSV keeping quotes and newlines."""
-    current = current_reviews(_read(spark, reviews_path, REVIEWS))
+    current = current_reviews(_read(spark, reviews_path, REVIEWS, source), ["review_id", "user_id", "stars", "text"])
     return write_csv(user_profiles(current, lo, hi, n, seed), out_path)
 
 
 def business_profiles_job(spark: SparkSession, businesses_path: str, reviews_path: str,
                           out_path: str, min_reviews: int = 1000, sample_fraction: float | None = None,
-                          seed: int = 0) -> str:
+                          seed: int = 0, source: str = "parquet") -> str:
     """Profiles of popular open restaurants, written as CSV.
 
     With ``sample_fraction`` the qualifying reviews are first sampled with
@@ -59,8 +62,8 @@ def business_profiles_job(spark: SparkSession, businesses_path: str, reviews_pat
     """
     from palate.operators.profiles import popular_restaurant_reviews
     from palate.operators.sampling import sample_with_replacement
-    current = current_reviews(_read(spark, reviews_path, REVIEWS))
-    businesses = _read(spark, businesses_path, BUSINESSES)
+    current = current_reviews(_read(spark, reviews_path, REVIEWS, source), ["review_id", "business_id", "text"])
+    businesses = _read(spark, businesses_path, BUSINESSES, source)
     if sample_fraction is None:
         return write_csv(business_profiles(businesses, current, min_reviews), out_path)
     revs = popular_restaurant_reviews(businesses, current, min_reviews)
@@ -70,13 +73,19 @@ def business_profiles_job(spark: SparkSession, businesses_path: str, reviews_pat
     return write_csv(profiles, out_path)
 
 
-def clean_profiles_job(spark: SparkSession, reviews: DataFrame, docs: DataFrame, key: str,
-                       training_path: str, word_list_path: str, out_path: str) -> str:
-    """Fit the spelling model, clean the profiles of ``docs`` and write them as CSV."""
+def clean_profiles_job(spark: SparkSession, reviews: DataFrame, key: str, training_path: str,
+                       word_list_path: str, out_path: str, in_parts: bool = False) -> str:
+    """Fit the spelling model, clean the profiles that ``reviews`` make up and write them as CSV.
+
+    ``in_parts`` writes a row per review instead of one per profile, so that
+    no row grows with a restaurant's number of reviews.
+    """
     from palate.operators.text import spell_model
     model = spell_model(_read(spark, training_path, TRAINING_TEXT),
                         _read(spark, word_list_path, WORD_LIST))
-    return write_csv(clean_profiles(reviews, docs, model, key), out_path)
+    if in_parts:
+        return write_csv(clean_profile_parts(reviews, model, key).select(key, F.col("text").alias("reviews")), out_path)
+    return write_csv(clean_profiles(reviews, model, key), out_path)
 
 
 def clean_reviews_job(spark: SparkSession, reviews_path: str, training_path: str,
@@ -91,15 +100,17 @@ def clean_reviews_job(spark: SparkSession, reviews_path: str, training_path: str
 
 
 def recommend_job(spark: SparkSession, reviews_path: str, businesses_path: str, users_path: str,
-                  training_path: str, word_list_path: str, out_path: str, **params) -> DataFrame:
+                  training_path: str, word_list_path: str, out_path: str, source: str = "parquet",
+                  **params) -> DataFrame:
     """Recommendations written as '[user_name,user_id,business_name,business_id]' lines.
 
     Returns the recommendation rows (with score) read back from a Parquet
     copy written next to the text lines.
     """
-    current = current_reviews(_read(spark, reviews_path, REVIEWS))
-    recs = recommend(current, _read(spark, businesses_path, BUSINESSES),
-                     _read(spark, users_path, USERS), _read(spark, training_path, TRAINING_TEXT),
+    current = current_reviews(_read(spark, reviews_path, REVIEWS, source),
+                              ["review_id", "user_id", "business_id", "stars", "text"])
+    recs = recommend(current, _read(spark, businesses_path, BUSINESSES, source),
+                     _read(spark, users_path, USERS, source), _read(spark, training_path, TRAINING_TEXT),
                      _read(spark, word_list_path, WORD_LIST), **params)
     recs.write.mode("overwrite").parquet(f"{out_path}/rows")
     rows = spark.read.parquet(f"{out_path}/rows")
@@ -165,7 +176,7 @@ def recommend_from_profiles_job(spark: SparkSession, user_profiles_path: str,
                                 out_path: str, idf_scope: str = "side", min_df: int = 2,
                                 sample_fraction: float | None = None, seed: int = 0,
                                 num_buckets: int | None = None) -> DataFrame:
-    """Recommend from cleaned profile CSVs (one per side) and the listings.
+    """Recommend from cleaned profile CSVs (one per side, whole or in parts) and the listings.
 
     Terms are the space-separated words of each cleaned profile.
     ``sample_fraction`` optionally samples business profiles with
@@ -182,8 +193,8 @@ def recommend_from_profiles_job(spark: SparkSession, user_profiles_path: str,
         biz_p = (sample_with_replacement(biz_p, ["business_id"], sample_fraction, seed)
                  .withColumn("business_id", F.concat_ws("#", "business_id", F.col("copy").cast("string")))
                  .drop("copy"))
-    user = Side("user_id", users_p.select("user_id"), term_frequency(users_p, "user_id"))
-    business = Side("business_id", biz_p.select("business_id"), term_frequency(biz_p, "business_id"))
+    user = Side("user_id", users_p.select("user_id").distinct(), term_frequency(users_p, "user_id"))
+    business = Side("business_id", biz_p.select("business_id").distinct(), term_frequency(biz_p, "business_id"))
     if num_buckets:
         user, business = hashed(user, num_buckets), hashed(business, num_buckets)
     scores = user_business_scores(user, business, idf_scope, min_df)

@@ -1,8 +1,8 @@
 """CSV and text files at the edges of the jobs.
 
 Free text can hold quotes, commas, carriage returns and newlines, so CSV is
-written with every field quoted and quotes doubled, and read back with
-multi-line records.  Values are written verbatim: the writer's default of
+written with every field quoted and quotes doubled.  Files are read in
+parallel parts unless a field holds a line break.  Values are written verbatim: the writer's default of
 trimming white space around values is switched off.
 """
 
@@ -30,7 +30,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -43,26 +42,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of a CSV holds a line break: its lines then have odd numbers of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV written by :func:`write_csv` with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine=has_line_breaks(spark, path)).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV as text, then convert each column to its declared type."""
     raw = read_csv_text(spark, path, [f.name for f in schema])
-    cols = []
-    for f in schema:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.TimestampNTZType):
-            c = F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT))
-        elif isinstance(f.dataType, T.TimestampType):
-            c = F.to_timestamp(c, TIMESTAMP_FORMAT)
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export whose columns may come in any order, found by their header names.
+
+    All files of a folder must have the same header.  Empty fields are null.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS, enforceSchema=False, multiLine=has_line_breaks(spark, path)).csv(path)
+    return raw.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,46 +1,29 @@
-"""Maintain the current reviews and running aggregates from a streamed feed.
+"""Maintain the current reviews, and word counts, from a streamed feed.
 
 The feed delivers rows in roughly ingestion order; a review may arrive
 again (an exact re-delivery) or as an edited version with a later
 ``ingested_at``.  Late rows are ordinary rows: nothing is dropped for
 lateness, so no watermark is used.
 
-The latest version of every review is kept in Spark's checkpointed state
-store (``applyInPandasWithState`` keyed by ``review_id``).  When a batch
-brings a newer version, the operator emits a *change*: the stored version
-with sign -1 and the new one with sign +1.  Each micro-batch then appends,
-per aggregate, its pre-aggregated signed contributions to an append-only
-log (:mod:`logs`); an aggregate's value is the sum of its log.  Per-batch
-work is proportional to the batch, never to the table, and a replayed batch
-is written again in place rather than added twice.
+Spark's stateful aggregation keeps the latest version of every review, with
+only the columns that a job asks for.  Each micro-batch appends the versions
+it updated to a log (:mod:`logs`), and a replayed batch is not added twice.
+At the end of a run the log is folded into a table with one row per review,
+over which running counts are taken.
 """
 
 from __future__ import annotations
 
 import json
-import sys
-from dataclasses import dataclass, field
-from typing import Callable, Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from palate.functions.text import is_positive_rating, normalized_tokens, word_pieces
-from palate.operators.reviews import REVIEW_COLUMNS
+from palate.functions.text import word_pieces
+from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
 from palate.sources.tables import REVIEWS
 from palate.streaming.logs import BatchLog, _fs
 
-# The per-review function runs in Python workers; ship this module's code
-# with it so the workers do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CHANGES = T.StructType([T.StructField("sign", T.IntegerType())] + list(REVIEWS.fields))
-STATE = T.StructType(list(REVIEWS.fields))
-
 
 def review_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The review feed read as a stream with its declared schema.
@@ -59,194 +42,47 @@ def review_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def _plain(v):
-    """A value as the state store expects it: None for missing, Python scalars."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
-
-
-_NAMES = [f.name for f in STATE.fields]
-_TS = _NAMES.index("ingested_at")
-
-
-def _latest_version(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit (-old, +new) when the batch holds a newer version of the review."""
-    newest, newest_ts = None, None
-    for pdf in batches:
-        stamps = pdf["ingested_at"]
-        i = int(stamps.to_numpy().argmax())
-        if newest_ts is None or stamps.iloc[i] > newest_ts:
-            newest, newest_ts = pdf.iloc[i], stamps.iloc[i]
-    if newest is None:
-        return
-    stored = state.get if state.exists else None
-    if stored is not None and not newest_ts > pd.Timestamp(stored[_TS]):
-        return
-    new_values = tuple(_plain(newest[c]) for c in _NAMES)
-    state.update(new_values)
-    rows = [new_values] if stored is None else [tuple(stored), new_values]
-    signs = [1] if stored is None else [-1, 1]
-    columns = {"sign": signs}
-    for j, c in enumerate(_NAMES):
-        columns[c] = pd.Series([r[j] for r in rows], dtype=object)
-    yield pd.DataFrame(columns)
-
-
-def review_changes(stream: DataFrame) -> DataFrame:
-    """Signed changes of current versions, from a stream of feed rows."""
-    return stream.groupBy("review_id").applyInPandasWithState(
-        _latest_version, outputStructType=CHANGES, stateStructType=STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-@dataclass
-class Aggregate:
-    """A running aggregate: signed contributions of review versions, summed by key."""
-    name: str
-    keys: list[str]
-    contributions: Callable[[DataFrame], DataFrame]   # changes -> keys + signed measures
-    measures: list[str]
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        summed = rows.groupBy(*self.keys).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
-        return summed.where(F.col(self.measures[0]) != 0)
-
-
-def _current_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("sign") == 1).select(*REVIEW_COLUMNS)
-
-
-def _business_counts(changes: DataFrame) -> DataFrame:
-    return (changes.where(F.col("business_id").isNotNull())
-            .select("business_id", F.col("sign").cast("long").alias("n"),
-                    (F.col("sign") * is_positive_rating("stars").cast("long")).alias("positive")))
-
-
-def _daily_counts(changes: DataFrame) -> DataFrame:
-    return changes.select(F.to_date("date").alias("day"), F.col("sign").cast("long").alias("n"))
-
-
-def _user_term_counts(changes: DataFrame) -> DataFrame:
-    pos = changes.where(F.col("user_id").isNotNull() & is_positive_rating("stars"))
-    return pos.select("user_id", F.explode(normalized_tokens("text")).alias("term"),
-                      F.col("sign").cast("long").alias("tf"))
-
-
-BUSINESS_COUNTS = Aggregate("business_counts", ["business_id"], _business_counts, ["n", "positive"])
-DAILY_COUNTS = Aggregate("daily_counts", ["day"], _daily_counts, ["n"])
-USER_TERM_COUNTS = Aggregate("user_term_counts", ["user_id", "term"], _user_term_counts, ["tf"])
-
-
-@dataclass
-class FeedState:
-    """Where the current-version log and the aggregate logs of one feed live."""
-    root: str
-    aggregates: list[Aggregate] = field(default_factory=list)
-
-    def reviews(self, spark) -> BatchLog:
-        return BatchLog(spark, f"{self.root}/reviews")
-
-    def log(self, spark, agg: Aggregate) -> BatchLog:
-        return BatchLog(spark, f"{self.root}/{agg.name}")
-
-
-def apply_changes(spark: SparkSession, state: FeedState, changes: DataFrame, batch_id: int) -> None:
-    """Append one batch of changes: new current versions and aggregate deltas."""
-    changes = changes.persist()
-    try:
-        for agg in state.aggregates:
-            state.log(spark, agg).append(batch_id, agg.fold(agg.contributions(changes)))
-        state.reviews(spark).append(batch_id, _current_rows(changes))
-    finally:
-        changes.unpersist()
-
-
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gives a stream with its checkpoint and keeps over restarts."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
 
 
-def run_feed(spark: SparkSession, source_path: str, state: FeedState, checkpoint: str,
-             files_per_batch: int | None = None, stop_after: int | None = None) -> None:
-    """Run the feed stream until all available input is merged.
+def log_updates(aggregated: DataFrame, log: BatchLog, checkpoint: str) -> None:
+    """Append the rows that each micro-batch updates to ``log`` until all available input is read.
 
-    ``stop_after`` stops the query once at least that many batches have
-    run (a later start resumes from the checkpoint, which records progress
-    and state).
+    A run that stopped part-way resumes from ``checkpoint``.
     """
-    seen = {"n": 0}
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.reviews(spark).claim(stream_id(spark, checkpoint))
-        apply_changes(spark, state, batch, batch_id)
-        seen["n"] += 1
-
-    writer = (review_changes(review_stream(spark, source_path, files_per_batch)).writeStream
-              .outputMode("append").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    if stop_after is None:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    try:
-        if stop_after is None:
-            q.awaitTermination()
-        else:
-            while seen["n"] < stop_after and q.isActive:
-                q.awaitTermination(0.2)
-    finally:
-        q.stop()
-
-
-def current_table(spark: SparkSession, state: FeedState) -> DataFrame | None:
-    """Current version of each review: its newest logged insertion."""
-    rows = state.reviews(spark).read()
-    return None if rows is None else current_table_from(rows)
-
-
-def aggregate_table(spark: SparkSession, state: FeedState, agg: Aggregate) -> DataFrame | None:
-    """The aggregate's current value: the sum of its logged deltas."""
-    rows = state.log(spark, agg).read()
-    return None if rows is None else agg.fold(rows.drop("batch"))
+        log.claim(stream_id(log.spark, checkpoint))
+        log.append(batch_id, batch)
 
+    (aggregated.writeStream.outputMode("update").foreachBatch(handle)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
-def compact(spark: SparkSession, state: FeedState) -> None:
-    """Fold every log into a base snapshot so later reads touch fewer files."""
-    reviews = state.reviews(spark)
-    reviews.compact(lambda rows: current_table_from(rows))
-    for agg in state.aggregates:
-        state.log(spark, agg).compact(agg.fold)
 
+def latest_reviews_stream(spark: SparkSession, source_path: str, table_root: str, checkpoint: str,
+                          columns: list[str] | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Current version of every review, after merging what the feed has brought since the last run.
 
-def current_table_from(rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*[c for c in REVIEW_COLUMNS if c != "review_id"]), "ingested_at")
-    return (rows.groupBy("review_id").agg(latest.alias("r"))
-            .select("review_id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"]))
+    ``columns`` (default: all) must hold review_id and ingested_at; the state
+    and the table keep no others.
+    """
+    columns = columns or REVIEW_COLUMNS
+    log = BatchLog(spark, table_root)
+    log_updates(current_reviews(review_stream(spark, source_path, files_per_batch), columns), log, checkpoint)
+    log.compact(lambda rows: current_reviews(rows, columns))
+    return log.read().select(columns)
 
 
 def word_count_stream(spark: SparkSession, source_path: str, table_root: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Word counts over every delivered row, kept by Spark's stateful aggregation.
+    """Word counts over every delivered row.
 
-    The running counts live in the checkpointed state store; each batch's
-    updated totals are appended to a log, and a word's count is its total
-    from the latest batch that updated it.
+    A word's count is its total from the latest batch that updated it.
     """
     log = BatchLog(spark, table_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.claim(stream_id(spark, checkpoint))
-        log.append(batch_id, batch)
-
-    counts = (review_stream(spark, source_path, files_per_batch)
-              .select(F.explode(word_pieces("text")).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    rows = log.read()
-    return (rows.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+    log_updates(review_stream(spark, source_path, files_per_batch)
+                .select(F.explode(word_pieces("text")).alias("word"))
+                .groupBy("word").agg(F.count(F.lit(1)).alias("count")), log, checkpoint)
+    return (log.read().groupBy("word").agg(F.max_by("count", "batch").alias("count"))
             .select("word", F.col("count").cast("long").alias("count")))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
-from palate.streaming.feed import current_table_from
 from palate.streaming.logs import BatchLog
 
 
@@ -42,7 +41,7 @@ def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str,
         kind = feed.schema["ingested_at"].dataType
         rows = feed.where((F.col("ingested_at") >= F.lit(r.month).cast(kind)) & (F.col("ingested_at") < F.lit(after).cast(kind)))
         log.append(batch, current_reviews(rows))
-        record.append(batch, spark.createDataFrame([r], "month date, n long, latest timestamp"))
-    log.compact(current_table_from)
+        record.append(batch, spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(name) for name, v in r.asDict().items()]))
+    log.compact(current_reviews)
     table = log.read()
     return current_reviews(feed.limit(0)) if table is None else table.select(*REVIEW_COLUMNS)

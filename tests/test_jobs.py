@@ -26,12 +26,9 @@ def test_profile_files_give_the_same_recommendations(spark):
     businesses = read_table(spark, root, "businesses")
     train, words = f"{root}/training_text.parquet", f"{root}/word_list.parquet"
     jobs.clean_profiles_job(spark, profiles.cohort_reviews(cur, 3, None, None),
-                            profiles.cohort_users(cur, 3, None, None), "user_id", train, words,
-                            f"{out}/users")
-    from palate.plans.recommend import popular_business_ids
+                            "user_id", train, words, f"{out}/users")
     jobs.clean_profiles_job(spark, profiles.popular_restaurant_reviews(businesses, cur, 3),
-                            popular_business_ids(businesses, cur, 3), "business_id", train, words,
-                            f"{out}/businesses")
+                            "business_id", train, words, f"{out}/businesses")
     rows = jobs.recommend_from_profiles_job(spark, f"{out}/users", f"{out}/businesses",
                                             f"{root}/businesses.parquet", f"{root}/users.parquet",
                                             f"{out}/recs")
@@ -103,3 +100,41 @@ def test_word_list_from_text_file(spark):
     table.select(F.col("word").alias("value")).write.text(path)
     from_text = {r.word for r in load_word_list(read_word_list(spark, path)).collect()}
     assert from_text == {r.word for r in load_word_list(table).collect()}
+
+
+def test_text_export_writes_a_line_per_recommendation(spark):
+    limits = dict(lo=3, hi=None, n=None, min_reviews=3)
+    lines = {r.user_id: r.value for r in catalog.recommendations_text_export(spark, data("sf0.001"), **limits).collect()}
+    rows = catalog.recommend(spark, data("sf0.001"), **limits).collect()
+    assert rows and lines == {r.user_id: f"[{r.user_name or 'null'},{r.user_id},{r.business_name or 'null'},{r.business_id}]"
+                              for r in rows}
+
+
+def test_csv_exports_are_read_by_header_and_in_parts_without_line_breaks(spark):
+    from palate.sources.files import has_line_breaks, read_csv_export, write_csv
+    from palate.sources.tables import USERS
+    out, users = _tmp(), read_table(spark, data("sf0.001"), "users")
+    write_csv(users.select(users.columns[::-1]).repartition(3), f"{out}/users")
+    assert not has_line_breaks(spark, f"{out}/users")
+    blank = users.select(*[F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in users.dtypes])
+    assert read_csv_export(spark, f"{out}/users", USERS).exceptAll(blank).isEmpty()
+    jobs.top_users_job(spark, f"{out}/users", f"{out}/top", source="csv")
+    jobs.top_users_job(spark, f"{data('sf0.001')}/users.parquet", f"{out}/same")
+    assert spark.read.csv(f"{out}/top").collect() == spark.read.csv(f"{out}/same").collect()
+    # A name made up for the test, with all that CSV has to quote.
+    odd = spark.createDataFrame([("b", 'Joe\'s "Grill",\r\nBar ')], "id string, name string")
+    write_csv(odd, f"{out}/odd")
+    assert has_line_breaks(spark, f"{out}/odd")
+    assert read_csv_export(spark, f"{out}/odd", odd.select("name", "id").schema).collect() == odd.select("name", "id").collect()
+
+
+def test_profile_jobs_give_the_same_from_csv(spark):
+    from palate.sources.files import write_csv
+    out, root = _tmp(), data("sf0.001")
+    for name in ("reviews", "businesses"):
+        table = read_table(spark, root, name)
+        write_csv(table.select(table.columns[::-1]).repartition(2), f"{out}/{name}")
+    jobs.business_profiles_job(spark, f"{out}/businesses", f"{out}/reviews", f"{out}/a", 3, source="csv")
+    jobs.business_profiles_job(spark, f"{root}/businesses.parquet", f"{root}/reviews.parquet", f"{out}/b", 3)
+    a, b = (jobs.read_profiles_csv(spark, f"{out}/{x}", "business_id") for x in "ab")
+    assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()

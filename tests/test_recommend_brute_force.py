@@ -14,7 +14,9 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from palate.functions.hashing import murmur3_32
 from palate.plans import catalog
+from palate.plans.evaluate import hit_rates
 from tests import porter_plain
 from tests.conftest import data
 from tests.test_text import _one_edit
@@ -81,17 +83,21 @@ def _cos(a: dict, b: dict) -> float:
     return round(sum(x * b.get(t, 0.0) for t, x in a.items()), 6)
 
 
-def _sides(root, lo, min_reviews):
-    """Current reviews, and clean term counts of qualifying users and restaurants."""
+def _restaurants(root):
+    biz = pd.read_parquet(f"{root}/businesses.parquet")
+    return set(biz[(biz.is_open == 1) & biz.categories.fillna("").str.contains("Restaurant", regex=False)].business_id)
+
+
+def _sides(root, lo, min_reviews, hidden=()):
+    """Current reviews without ``hidden`` ones, and clean term counts of qualifying users and restaurants."""
     rev = pd.read_parquet(f"{root}/reviews.parquet")
     rev = rev[rev.review_id.notna()].sort_values("ingested_at").groupby("review_id").tail(1)
+    rev = rev[~rev.review_id.isin(hidden)].copy()
     rev["v"] = rev.stars.map(_num)
     pos = rev[(rev.v > 3) & rev.user_id.notna()]
     users = pos.groupby("user_id").size()
     users = set(users[users >= lo].index)
-    biz = pd.read_parquet(f"{root}/businesses.parquet")
-    rest = set(biz[(biz.is_open == 1) & biz.categories.fillna("").str.contains("Restaurant",
-                                                                              regex=False)].business_id)
+    rest = _restaurants(root)
     rr = rev[rev.business_id.isin(rest)]
     bc = rr.groupby("business_id").size()
     bsel = set(bc[bc >= min_reviews].index)
@@ -139,9 +145,6 @@ def test_recommender_matches_brute_force(spark, scope, query):
         assert got[u][1] == pytest.approx(s, abs=2e-6)
 
 
-ROOT = None
-
-
 @pytest.fixture(scope="module")
 def sides():
     return _sides(data("sf0.001"), 3, 3)
@@ -240,6 +243,13 @@ def test_all_pairs_cover_both_sides(spark, sides):
     got = {((r.left_side, r.left_id), (r.right_side, r.right_id)): r.score for r in rows}
     assert got.keys() == expected.keys()
     assert all(got[k] == pytest.approx(expected[k], abs=2e-6) for k in got)
+    lists = catalog.neighbour_lists(spark, data("sf0.001"), lo=3, hi=None, min_reviews=3).collect()
+    assert {(r.side, r.id): [(n.side, n.id) for n in r.neighbours] for r in lists} == {
+        d: [o for _, o in sorted((-s, b if a == d else a) for (a, b), s in got.items() if d in (a, b))]
+        for d in {d for pair in got for d in pair}}
+    close = catalog.threshold_similarity(spark, data("sf0.001"), threshold=0.5, lo=3, hi=None, min_reviews=3).collect()
+    assert close and {((r.left_side, r.left_id), (r.right_side, r.right_id)) for r in close} == {
+        k for k, s in got.items() if s >= 0.5}
     high = {k for k, s in expected.items() if s >= 0.5}
     approx = catalog.approx_similar_pairs(spark, data("sf0.001"), threshold=0.5, lo=3, hi=None,
                                           min_reviews=3).collect()
@@ -267,3 +277,71 @@ def test_clean_reviews_match_plain_cleaning(spark):
     expected = {rid: " ".join(clean(t) for t in _tokens(text)) for rid, text in zip(rev.review_id, rev.text)}
     got = {r.review_id: r.text for r in catalog.clean_reviews(spark, root).collect()}
     assert got == expected
+
+
+def test_hashed_terms(spark, sides):
+    def hashed(tfs):
+        out = {}
+        for doc, counts in tfs.items():
+            out[doc] = Counter()
+            for term, n in counts.items():
+                out[doc][murmur3_32(term.encode()) % (1 << 20)] += n
+        return out
+
+    _, utf, btf = sides
+    expected = {u: v[0][1] for u, v in _ranked(_pair_scores(hashed(utf), hashed(btf), "side"), 1).items()}
+    assert {r.user_id: r.business_id for r in catalog.recommend_hashed_terms(spark, data("sf0.001")).collect()} == expected
+
+
+def test_user_profiles_join_positive_reviews(spark, sides):
+    rev = sides[0]
+    got = catalog.user_profiles(spark, data("sf0.001"), lo=3, hi=None, n=5).collect()
+    assert len(got) == 5
+    for r in got:
+        texts = rev[(rev.user_id == r.user_id) & (rev.v > 3)].sort_values("review_id").text
+        assert r.reviews == " ".join(t for t in texts if t)
+
+
+def test_explanations_add_up_to_the_score(spark, sides):
+    _, utf, btf = sides
+    uidf, bidf = _idf(list(utf.values())), _idf(list(btf.values()))
+    got = {}
+    for r in catalog.explain_recommendations(spark, data("sf0.001"), k=10_000).collect():
+        got.setdefault((r.user_id, r.business_id), {})[r.term] = r.contribution
+    assert {u: b for u, b in got} == {u: b for u, (b, _) in _expected(data("sf0.001"), 3, 3, "side").items()}
+    for (u, b), terms in got.items():
+        a, v = _unit(utf[u], uidf), _unit(btf[b], bidf)
+        expected = {t: round(x * v[t], 6) for t, x in a.items() if t in v and round(x * v[t], 6) > 0}
+        assert terms == pytest.approx(expected, abs=2e-6)
+
+
+def test_hidden_restaurants_are_ranked_without_their_reviews(spark):
+    root = data("sf0.01")
+    rev = _sides(root, 3, 3)[0]
+    liked = rev[(rev.v > 3) & rev.user_id.notna() & rev.business_id.isin(_restaurants(root))].sort_values(["date", "review_id"])
+    last = liked[liked.groupby("user_id").review_id.transform("size") >= 4].groupby("user_id").tail(1)
+    remaining, utf, btf = _sides(root, 3, 3, set(last.review_id))
+    ranks = _ranked(_pair_scores(utf, btf, "side"), 1 << 30)
+    counts = remaining[remaining.business_id.isin(btf)].groupby("business_id").size()
+    popular = {b: i + 1 for i, (_, b) in enumerate(sorted((-n, b) for b, n in counts.items()))}
+    expected = {u: (b, next((r for r, o, _ in ranks.get(u, []) if o == b), None), popular.get(b))
+                for u, b in zip(last.user_id, last.business_id)}
+    got = catalog.evaluate_recommendations(spark, root)
+    assert expected and {r.user_id: (r.business_id, r.text_rank, r.popular_rank) for r in got.collect()} == expected
+    rates = {(r.ranking, r.top): r.share for r in hit_rates(got).collect()}
+    assert rates["popular", 5] == pytest.approx(sum((p or 99) <= 5 for _, _, p in expected.values()) / len(expected))
+
+
+def test_suggested_categories(spark):
+    root = data("sf0.01")
+    biz = pd.read_parquet(f"{root}/businesses.parquet")
+    labels = {}
+    for b, cats in zip(biz.business_id, biz.categories):
+        labels.setdefault(b, set()).update(c.strip() for c in (cats or "").split(";") if c.strip())
+    rev, _, _ = _sides(root, 3, 3)
+    rev, clean = rev[rev.business_id.isin(labels)], _cleaner(_model(root))
+    tfs = {b: Counter(clean(t) for text in g.text for t in _tokens(text)) for b, g in rev.groupby("business_id") if len(g) >= 3}
+    scores = {k: s for k, s in _self_scores(tfs).items() if not labels[k[0]] and labels[k[1]]}
+    votes = Counter((b, label) for b, near in _ranked(scores, 5).items() for _, o, _ in near for label in labels[o])
+    got = {(r.business_id, r.label): r.votes for r in catalog.suggest_categories(spark, root).collect()}
+    assert got and got == {k: n for k, n in votes.items() if n >= 3}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from palate.operators.reviews import current_reviews
 from palate.sources.tables import REVIEWS
-from palate.streaming.feed import (BUSINESS_COUNTS, DAILY_COUNTS, FeedState, aggregate_table,
-                                   compact, current_table, run_feed, word_count_stream)
+from palate.streaming.feed import latest_reviews_stream, word_count_stream
+from palate.streaming.logs import BatchLog
 from palate.streaming.merge import merge_in_batches
 
 
@@ -46,44 +46,38 @@ def _as_set(df, cols):
 
 
 def test_stream_restart_after_a_failure_mid_batch_matches_batch(spark, monkeypatch):
-    import palate.streaming.feed as feed_module
-    feed = _feed(spark)
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src = f"{base}/src"
-    n_parts = _write_parts(spark, feed, src)
-    state = FeedState(f"{base}/state", [BUSINESS_COUNTS, DAILY_COUNTS])
-    checkpoint = f"{base}/checkpoint"
-    original = feed_module.apply_changes
-    calls = {"n": 0}
-
-    def failing(spark_, state_, changes, batch_id):
-        # A failure made up for the test: the third batch writes its first
-        # aggregate, then the job dies before the rest of the batch.
-        calls["n"] += 1
-        if calls["n"] == 3:
-            agg = state_.aggregates[0]
-            state_.log(spark_, agg).append(batch_id, agg.fold(agg.contributions(changes)))
+    feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    n_parts = _write_parts(spark, feed, f"{base}/src")
+    table, append = f"{base}/table", BatchLog.append
+
+    def failing(log, batch, rows):
+        # A failure made up for the test: the third batch is written, but the job dies before it is committed.
+        if batch == 2:
+            rows.write.parquet(f"{log.path}/batch={batch}")
             raise RuntimeError("simulated executor loss")
-        return original(spark_, state_, changes, batch_id)
+        append(log, batch, rows)
 
-    monkeypatch.setattr(feed_module, "apply_changes", failing)
+    monkeypatch.setattr(BatchLog, "append", failing)
     with pytest.raises(Exception):
-        run_feed(spark, f"{src}/*", state, checkpoint, files_per_batch=1)
-    assert len(state.reviews(spark).committed()) == 2
-    monkeypatch.setattr(feed_module, "apply_changes", original)
-    run_feed(spark, f"{src}/*", state, checkpoint, files_per_batch=1)
-    assert len(state.reviews(spark).committed()) == n_parts
-    expected = current_reviews(feed)
+        latest_reviews_stream(spark, f"{base}/src/*", table, f"{base}/checkpoint", files_per_batch=1)
+    assert len(BatchLog(spark, table).committed()) == 2
+    monkeypatch.setattr(BatchLog, "append", append)
+    current = latest_reviews_stream(spark, f"{base}/src/*", table, f"{base}/checkpoint", files_per_batch=1)
+    assert len(BatchLog(spark, table).committed()) == n_parts
     cols = ["review_id", "user_id", "business_id", "stars", "text", "ingested_at"]
-    assert _as_set(current_table(spark, state), cols) == _as_set(expected, cols)
-    counts = _as_set(aggregate_table(spark, state, BUSINESS_COUNTS), ["business_id", "n", "positive"])
-    assert counts == {("b1", 2, 2), ("b2", 2, 2)}
-    compact(spark, state)
-    assert _as_set(aggregate_table(spark, state, BUSINESS_COUNTS), ["business_id", "n", "positive"]) == counts
-    assert _as_set(current_table(spark, state), cols) == _as_set(expected, cols)
-    days = _as_set(aggregate_table(spark, state, DAILY_COUNTS), ["day", "n"])
-    assert days == {(dt.date(2015, 1, 1), 1), (dt.date(2015, 1, 2), 1), (dt.date(2015, 1, 3), 1),
-                    (dt.date(2014, 6, 1), 1), (dt.date(2014, 1, 1), 1)}
+    assert current.count() == 5 and _as_set(current, cols) == _as_set(current_reviews(feed), cols)
+
+
+def test_stream_takes_edits_that_arrive_after_a_run(spark):
+    feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = ["review_id", "business_id", "stars", "ingested_at"]
+    feed.where("ingested_at < '2015-03-01'").coalesce(1).write.parquet(f"{base}/src/a")
+    first = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint", cols)
+    assert ("r2", "b1") in _as_set(first, cols[:2])
+    feed.where("ingested_at >= '2015-03-01'").coalesce(1).write.parquet(f"{base}/src/b")
+    for _ in range(2):  # the second time nothing is new
+        current = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint", cols)
+        assert current.count() == 5 and _as_set(current, cols) == _as_set(current_reviews(feed), cols)
 
 
 def test_batch_merge_resumes_after_stop(spark):
