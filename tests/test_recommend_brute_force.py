@@ -7,6 +7,7 @@ independent plain version), TF-IDF per side or jointly, cosine and best match.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -52,8 +53,9 @@ def _model(root):
     return model
 
 
-def _cleaner(model):
-    cache = {}
+@functools.cache
+def _cleaner(root):
+    model, cache = _model(root), {}
 
     def clean(tok):
         if tok not in cache:
@@ -101,7 +103,7 @@ def _sides(root, lo, min_reviews, hidden=()):
     rr = rev[rev.business_id.isin(rest)]
     bc = rr.groupby("business_id").size()
     bsel = set(bc[bc >= min_reviews].index)
-    clean = _cleaner(_model(root))
+    clean = _cleaner(root)
 
     def tf_of(df, key, keys):
         tf = {k: Counter() for k in keys}
@@ -273,7 +275,7 @@ def test_clean_reviews_match_plain_cleaning(spark):
     root = data("sf0.001")
     rev = pd.read_parquet(f"{root}/reviews.parquet")
     rev = rev[rev.review_id.notna()].sort_values("ingested_at").groupby("review_id").tail(1)
-    clean = _cleaner(_model(root))
+    clean = _cleaner(root)
     expected = {rid: " ".join(clean(t) for t in _tokens(text)) for rid, text in zip(rev.review_id, rev.text)}
     got = {r.review_id: r.text for r in catalog.clean_reviews(spark, root).collect()}
     assert got == expected
@@ -339,7 +341,7 @@ def test_suggested_categories(spark):
     for b, cats in zip(biz.business_id, biz.categories):
         labels.setdefault(b, set()).update(c.strip() for c in (cats or "").split(";") if c.strip())
     rev, _, _ = _sides(root, 3, 3)
-    rev, clean = rev[rev.business_id.isin(labels)], _cleaner(_model(root))
+    rev, clean = rev[rev.business_id.isin(labels)], _cleaner(root)
     tfs = {b: Counter(clean(t) for text in g.text for t in _tokens(text)) for b, g in rev.groupby("business_id") if len(g) >= 3}
     scores = {k: s for k, s in _self_scores(tfs).items() if not labels[k[0]] and labels[k[1]]}
     votes = Counter((b, label) for b, near in _ranked(scores, 5).items() for _, o, _ in near for label in labels[o])
