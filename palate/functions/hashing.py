@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -21,37 +22,25 @@ def unit_hash(key: Column, seed: int | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard 32-bit MurmurHash3 (x86 variant) as a signed integer."""
-    h = seed & _MASK
-    n_blocks = len(data) // 4
-    for i in range(n_blocks):
-        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
-        k = (k * _C1) & _MASK
-        k = ((k << 15) | (k >> 17)) & _MASK
-        k = (k * _C2) & _MASK
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & _MASK
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[4 * n_blocks:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * _C1) & _MASK
-        k = ((k << 15) | (k >> 17)) & _MASK
-        k = (k * _C2) & _MASK
-        h ^= k
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
+def murmur3_32(texts: list[bytes], seed: int = 42) -> np.ndarray:
+    """Standard 32-bit MurmurHash3 (x86 variant) of texts of one length, as unsigned integers."""
+    def rotated(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint32(bits)) | (x >> np.uint32(32 - bits))
+
+    def mixed(k: np.ndarray) -> np.ndarray:
+        return rotated(k * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593)
+
+    length = len(texts[0])
+    padded = np.frombuffer(b"".join(t + bytes(-length % 4) for t in texts), "<u4").reshape(len(texts), -(-length // 4))
+    h = np.full(len(texts), seed, "uint32")
+    for i in range(length // 4):
+        h = rotated(h ^ mixed(padded[:, i]), 13) * np.uint32(5) + np.uint32(0xE6546B64)
+    if length % 4:
+        h ^= mixed(padded[:, -1])
+    h ^= np.uint32(length)
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    h = (h ^ (h >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return h ^ (h >> np.uint32(16))
 
 
 # Ship this module's code with the function that uses it, so Python workers
@@ -68,6 +57,8 @@ def bucket_of(term: Column, num_buckets: int, seed: int = 42) -> Column:
     """
     @F.pandas_udf(T.IntegerType())
     def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: murmur3_32(t.encode("utf-8"), seed) % num_buckets).astype("int32")
+        encoded = terms.str.encode("utf-8")
+        return encoded.groupby(encoded.str.len()).transform(
+            lambda same: murmur3_32(same.tolist(), seed).view("int32") % num_buckets).astype("int32")
 
     return _bucket(term)

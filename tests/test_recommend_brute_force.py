@@ -287,7 +287,7 @@ def test_hashed_terms(spark, sides):
         for doc, counts in tfs.items():
             out[doc] = Counter()
             for term, n in counts.items():
-                out[doc][murmur3_32(term.encode()) % (1 << 20)] += n
+                out[doc][int(murmur3_32([term.encode()])[0]) % (1 << 20)] += n
         return out
 
     _, utf, btf = sides
