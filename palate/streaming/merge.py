@@ -1,8 +1,8 @@
 """Upsert a growing feed into a keyed table in successive batches.
 
-The feed is cut into batches by ingestion month.  A record beside the table
-says what each batch covered: the month, its number of feed rows and its
-latest ``ingested_at``.  A month that has changed since, or was never merged, is
+The feed is cut into batches of whole ingestion months.  A record beside the
+table says what each batch covered: the months, their numbers of feed rows and
+their latest ``ingested_at``.  A month that has changed since, or was never merged, is
 merged (again); repeats are harmless, since a row replaces the stored one
 only when it is later.  A run that stops part-way therefore resumes with what is missing.
 At the end the log is folded into one table with one row per review.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
@@ -28,20 +28,37 @@ def months_of(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("latest")))
 
 
-def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str,
-                     stop_after: int | None = None) -> DataFrame:
-    """Apply new and changed months in order; returns the keyed table of current versions."""
+def grouped(months: list[Row], rows_per_batch: int) -> list[list[Row]]:
+    """Successive months together, up to ``rows_per_batch`` rows; a larger month is a batch of its own."""
+    batches, size = [], 0
+    for month in months:
+        if not batches or size + month.n > rows_per_batch:
+            batches.append([])
+            size = 0
+        batches[-1].append(month)
+        size += month.n
+    return batches
+
+
+def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str, stop_after: int | None = None,
+                     rows_per_batch: int = 100_000_000) -> DataFrame:
+    """Apply new and changed months in order; returns the keyed table of current versions.
+
+    A stopped run repeats at most one batch, so ``rows_per_batch`` weighs lost work against the number of jobs.
+    """
     log, record = BatchLog(spark, f"{root}/reviews"), BatchLog(spark, f"{root}/merged")
     covered = record.read()
     merged = set() if covered is None else {(r.month, r.n, r.latest) for r in covered.collect()}
-    todo = [r for r in months_of(feed).orderBy("month").collect() if (r.month, r.n, r.latest) not in merged]
-    for r in todo[:stop_after]:
-        after = (r.month + dt.timedelta(days=32)).replace(day=1)
+    found = months_of(feed).orderBy("month")
+    todo = [r for r in found.collect() if (r.month, r.n, r.latest) not in merged]
+    kind = feed.schema["ingested_at"].dataType
+    for months in grouped(todo, rows_per_batch)[:stop_after]:
         batch = max([0, *log.committed()]) + 1
-        kind = feed.schema["ingested_at"].dataType
-        rows = feed.where((F.col("ingested_at") >= F.lit(r.month).cast(kind)) & (F.col("ingested_at") < F.lit(after).cast(kind)))
+        end = (months[-1].month + dt.timedelta(days=32)).replace(day=1)
+        rows = feed.where((F.col("ingested_at") >= F.lit(months[0].month).cast(kind)) & (F.col("ingested_at") < F.lit(end).cast(kind))
+                          & F.trunc("ingested_at", "month").isin([r.month for r in months]))
         log.append(batch, current_reviews(rows))
-        record.append(batch, spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(name) for name, v in r.asDict().items()]))
+        record.append(batch, spark.createDataFrame(months, found.schema).coalesce(1))
     log.compact(current_reviews)
     table = log.read()
     return current_reviews(feed.limit(0)) if table is None else table.select(*REVIEW_COLUMNS)

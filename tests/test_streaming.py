@@ -83,7 +83,7 @@ def test_stream_takes_edits_that_arrive_after_a_run(spark):
 def test_batch_merge_resumes_after_stop(spark):
     feed = _feed(spark)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    partial = merge_in_batches(spark, feed, base, stop_after=2)
+    partial = merge_in_batches(spark, feed, base, stop_after=2, rows_per_batch=1)
     assert {r.review_id for r in partial.collect()} == {"r1", "r2", "r3"}
     final = merge_in_batches(spark, feed, base)
     again = merge_in_batches(spark, feed, base)
