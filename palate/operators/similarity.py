@@ -1,17 +1,25 @@
 """Cosine similarity between sparse vectors, and ranking of the scores.
 
-Scores are computed by joining two weight tables on the term and summing
-products per document pair, so only pairs that share a term are ever
-formed.  A term carried by many documents on both sides (a *hot* term)
-would put df_left x df_right products into one task; such terms are spread
-over a grid of blocks: left rows pick one block row by a hash of their
-document and are copied to every block column, right rows the reverse.
-Every pair still meets exactly once, and no task receives more than about
-``pairs_per_task`` products of one term.
+Products of weights are summed per pair of documents that share a term, in
+one of two layouts:
+
+- :func:`block_dot`, for texts, where most pairs share some term.  Both sides
+  are cut into blocks of documents, and each pair of blocks is one unit of
+  work that holds all terms of its documents.  A pair is summed in one task,
+  so only vectors are shuffled, never sums of pairs.
+- :func:`pair_dot`, for vectors of which few pairs share a term.  It joins on
+  the term.  A term carried by many documents on both sides (a *hot* term)
+  would put df_left x df_right products into one task; such terms are spread
+  over a grid of blocks: left rows pick one block row by a hash of their
+  document and are copied to every block column, right rows the reverse.
+  Every pair still meets exactly once, and no task receives more than about
+  ``pairs_per_task`` products of one term.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +27,7 @@ from palate.operators.vectors import l2_normalize
 from palate.session import materialize
 
 DEFAULT_PAIRS_PER_TASK = 4_000_000
+LEAST_BLOCKS = 8  # per side, so that small tables occupy some dozens of cores too
 
 
 def _grid(stats: DataFrame, pairs_per_task: int) -> DataFrame:
@@ -69,6 +78,44 @@ def pair_dot(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys
     return joined.groupBy(*keys).agg(F.sum(F.col("_lv") * F.col("_rv")).alias("dot"))
 
 
+def _block_count(docs: DataFrame, keys: list[str], docs_per_block: int) -> Column:
+    """Blocks for one side, as a scalar subquery; an estimate of the number of documents will do."""
+    n = docs.agg(F.approx_count_distinct(_doc_hash(keys))).scalar()
+    return F.greatest(F.lit(LEAST_BLOCKS), F.ceil(n / docs_per_block)).cast("int")
+
+
+def block_dot(left: DataFrame, right: DataFrame | None, left_keys: list[str], right_keys: list[str],
+              pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """As :func:`pair_dot` on ``weight``, with at most about ``pairs_per_task`` pairs in a pair of blocks.
+
+    Without ``right``, the documents of ``left`` are paired with each other:
+    each unordered pair is formed once, in no particular order.
+
+    Grouping by block pair and term, and then by document pair, keeps the
+    partitioning by block pair, so both happen where the rows are.  Inputs
+    are read more than once and should be materialised.
+    """
+    among, right = right is None, left if right is None else right
+    r_names = {c: (f"r_{c}" if c in left_keys else c) for c in right_keys}
+    docs_per_block = max(1, math.isqrt(pairs_per_task))
+    rows, columns = _block_count(left, left_keys, docs_per_block), _block_count(right, right_keys, docs_per_block)
+    row, column = F.pmod(_doc_hash(left_keys), rows).cast("int"), F.pmod(_doc_hash(right_keys), columns).cast("int")
+    l = left.select("term", F.struct(*left_keys, F.col("weight").alias("_lv")).alias("_l"), row.alias("_row"),
+                    F.explode(F.sequence(row if among else F.lit(0), columns - 1)).alias("_column"))
+    r = right.select("term", F.struct(*[F.col(c).alias(n) for c, n in r_names.items()], F.col("weight").alias("_rv")).alias("_r"),
+                     column.alias("_column"), F.explode(F.sequence(F.lit(0), column if among else rows - 1)).alias("_row"))
+    # A given number of partitions keeps adaptive execution from merging those that are small but form many products.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    products = (l.unionByName(r, allowMissingColumns=True).repartition(parts, "_row", "_column")
+                .groupBy("_row", "_column", "term").agg(F.collect_list("_l").alias("_ls"), F.collect_list("_r").alias("_rs"))
+                .select("_row", "_column", "_rs", F.inline("_ls")).select("*", F.inline("_rs")))
+    if among:
+        products = products.where((F.col("_row") < F.col("_column")) | (F.struct(*left_keys) < F.struct(*r_names.values())))
+    keys = [*left_keys, *r_names.values()]
+    return (products.groupBy("_row", "_column", *keys).agg(F.sum(F.col("_lv") * F.col("_rv")).alias("dot"))
+            .select(*keys, "dot"))
+
+
 def cosine_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Cosine of every left/right document pair sharing a weighted term.
@@ -82,7 +129,7 @@ def cosine_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: st
 def unit_cosines(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """As :func:`cosine_pairs`, for weights that have unit length already."""
-    dots = pair_dot(left, right, [left_key], [right_key], pairs_per_task=pairs_per_task)
+    dots = block_dot(left, right, [left_key], [right_key], pairs_per_task)
     rk = right_key if right_key != left_key else f"r_{right_key}"
     return (dots.select(left_key, rk, F.round(F.col("dot"), 6).alias("score"))
             .where(F.col("score") > 0))
@@ -106,15 +153,13 @@ def self_cosine_pairs(docs: DataFrame, keys: list[str],
     Each pair is emitted once, with the left key tuple below the right one.
     Output: the keys, ``r_<key>`` for the partner, and ``score`` (6 places, > 0).
     """
-    normed = docs
     for_norm = F.struct(*[F.col(k) for k in keys])
     normed = materialize(l2_normalize(docs.withColumn("_doc", for_norm), "_doc").drop("_doc"))
-    left_doc = F.struct(*[F.col(k) for k in keys])
-    right_doc = F.struct(*[F.col(f"r_{k}") for k in keys])
-    dots = pair_dot(normed, normed, keys, keys, pairs_per_task=pairs_per_task,
-                    pair_filter=left_doc < right_doc)
-    return (dots.select(*keys, *[f"r_{k}" for k in keys], F.round(F.col("dot"), 6).alias("score"))
-            .where(F.col("score") > 0))
+    ends = [F.struct(*keys), F.struct(*[F.col(f"r_{k}").alias(k) for k in keys])]
+    return (block_dot(normed, None, keys, keys, pairs_per_task)
+            .select(F.least(*ends).alias("_l"), F.greatest(*ends).alias("_r"), F.round("dot", 6).alias("score"))
+            .where(F.col("score") > 0)
+            .select("_l.*", *[F.col(f"_r.{k}").alias(f"r_{k}") for k in keys], "score"))
 
 
 def cross_side_pairs(pairs: DataFrame, left: str = "user", right: str = "business") -> DataFrame:

@@ -18,6 +18,15 @@ def test_recommender_has_no_cartesian_product_or_python(spark):
         assert node not in plan, node
 
 
+def test_pair_sums_are_not_shuffled(spark):
+    weights = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 1.0)], "id string, term string, weight double")
+    for other in (None, weights):
+        plan = _plan(similarity.block_dot(weights, other, ["id"], ["id"]))
+        pair_sums, inputs = plan.split("Union", 1)
+        assert pair_sums.count("Exchange") == 1 and "Exchange hashpartitioning(_row" in pair_sums
+        assert "Generate inline" in pair_sums.split("Exchange")[0]
+
+
 def test_top_users_avoid_a_full_sort(spark):
     plan = _plan(listings.top_users(read_table(spark, data("sf0.001"), "users"), 10))
     assert "TakeOrderedAndProject" in plan
