@@ -78,10 +78,10 @@ def pair_dot(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys
     return joined.groupBy(*keys).agg(F.sum(F.col("_lv") * F.col("_rv")).alias("dot"))
 
 
-def _block_count(docs: DataFrame, keys: list[str], docs_per_block: int) -> Column:
-    """Blocks for one side, as a scalar subquery; an estimate of the number of documents will do."""
-    n = docs.agg(F.approx_count_distinct(_doc_hash(keys))).scalar()
-    return F.greatest(F.lit(LEAST_BLOCKS), F.ceil(n / docs_per_block)).cast("int")
+def _block_count(docs: DataFrame, keys: list[str], docs_per_block: int) -> int:
+    """Blocks for one side; an estimate of the number of documents will do."""
+    n = docs.agg(F.approx_count_distinct(_doc_hash(keys))).first()[0]
+    return max(LEAST_BLOCKS, math.ceil(n / docs_per_block))
 
 
 def block_dot(left: DataFrame, right: DataFrame | None, left_keys: list[str], right_keys: list[str],
@@ -98,12 +98,14 @@ def block_dot(left: DataFrame, right: DataFrame | None, left_keys: list[str], ri
     among, right = right is None, left if right is None else right
     r_names = {c: (f"r_{c}" if c in left_keys else c) for c in right_keys}
     docs_per_block = max(1, math.isqrt(pairs_per_task))
-    rows, columns = _block_count(left, left_keys, docs_per_block), _block_count(right, right_keys, docs_per_block)
-    row, column = F.pmod(_doc_hash(left_keys), rows).cast("int"), F.pmod(_doc_hash(right_keys), columns).cast("int")
+    rows = _block_count(left, left_keys, docs_per_block)
+    columns = rows if among else _block_count(right, right_keys, docs_per_block)
+    row = F.pmod(_doc_hash(left_keys), F.lit(rows)).cast("int")
+    column = F.pmod(_doc_hash(right_keys), F.lit(columns)).cast("int")
     l = left.select("term", F.struct(*left_keys, F.col("weight").alias("_lv")).alias("_l"), row.alias("_row"),
-                    F.explode(F.sequence(row if among else F.lit(0), columns - 1)).alias("_column"))
+                    F.explode(F.sequence(row if among else F.lit(0), F.lit(columns - 1))).alias("_column"))
     r = right.select("term", F.struct(*[F.col(c).alias(n) for c, n in r_names.items()], F.col("weight").alias("_rv")).alias("_r"),
-                     column.alias("_column"), F.explode(F.sequence(F.lit(0), column if among else rows - 1)).alias("_row"))
+                     column.alias("_column"), F.explode(F.sequence(F.lit(0), column if among else F.lit(rows - 1))).alias("_row"))
     # A given number of partitions keeps adaptive execution from merging those that are small but form many products.
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     products = (l.unionByName(r, allowMissingColumns=True).repartition(parts, "_row", "_column")
