@@ -22,10 +22,11 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
 
     Only ``columns`` (default: all review columns) travel through the
     shuffle.  ``max_by`` is a partial aggregate, so repeated deliveries
-    collapse on the map side before the exchange.
+    collapse on the map side before the exchange.  A version without
+    ``ingested_at`` counts as the earliest.
     """
     cols = [c for c in (columns or REVIEW_COLUMNS) if c not in ("review_id", "ingested_at")]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols + ["ingested_at"]]), F.col("ingested_at"))
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols + ["ingested_at"]]), F.struct("ingested_at"))
     out = (reviews.where(F.col("review_id").isNotNull())
            .groupBy("review_id").agg(latest.alias("r")))
     wanted = columns or REVIEW_COLUMNS

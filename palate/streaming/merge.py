@@ -29,10 +29,13 @@ def months_of(feed: DataFrame) -> DataFrame:
 
 
 def grouped(months: list[Row], rows_per_batch: int) -> list[list[Row]]:
-    """Successive months together, up to ``rows_per_batch`` rows; a larger month is a batch of its own."""
+    """Successive months together, up to ``rows_per_batch`` rows.
+
+    A larger month is a batch of its own, and so are rows without a month, which come first.
+    """
     batches, size = [], 0
     for month in months:
-        if not batches or size + month.n > rows_per_batch:
+        if not batches or size + month.n > rows_per_batch or batches[-1][-1].month is None:
             batches.append([])
             size = 0
         batches[-1].append(month)
@@ -40,6 +43,17 @@ def grouped(months: list[Row], rows_per_batch: int) -> list[list[Row]]:
     return batches
 
 
+def rows_in(feed: DataFrame, months: list[Row]) -> DataFrame:
+    """The feed's rows of one batch; bounds on ``ingested_at`` let the scan skip files."""
+    at = F.col("ingested_at")
+    if months[0].month is None:
+        return feed.where(at.isNull())
+    kind = feed.schema["ingested_at"].dataType
+    end = (months[-1].month + dt.timedelta(days=32)).replace(day=1)
+    return feed.where((at >= F.lit(months[0].month).cast(kind)) & (at < F.lit(end).cast(kind))
+                      & F.trunc(at, "month").isin([r.month for r in months]))
+
+
 def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str, stop_after: int | None = None,
                      rows_per_batch: int = 100_000_000) -> DataFrame:
     """Apply new and changed months in order; returns the keyed table of current versions.
@@ -51,13 +65,9 @@ def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str, stop_after
     merged = set() if covered is None else {(r.month, r.n, r.latest) for r in covered.collect()}
     found = months_of(feed).orderBy("month")
     todo = [r for r in found.collect() if (r.month, r.n, r.latest) not in merged]
-    kind = feed.schema["ingested_at"].dataType
     for months in grouped(todo, rows_per_batch)[:stop_after]:
         batch = max([0, *log.committed()]) + 1
-        end = (months[-1].month + dt.timedelta(days=32)).replace(day=1)
-        rows = feed.where((F.col("ingested_at") >= F.lit(months[0].month).cast(kind)) & (F.col("ingested_at") < F.lit(end).cast(kind))
-                          & F.trunc("ingested_at", "month").isin([r.month for r in months]))
-        log.append(batch, current_reviews(rows))
+        log.append(batch, current_reviews(rows_in(feed, months)))
         record.append(batch, spark.createDataFrame(months, found.schema).coalesce(1))
     log.compact(current_reviews)
     table = log.read()

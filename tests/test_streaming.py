@@ -101,6 +101,15 @@ def test_merge_takes_what_arrives_between_runs(spark):
     assert merged.count() == merged.select("review_id").distinct().count() == 5
 
 
+def test_merge_keeps_rows_without_ingestion_time(spark):
+    feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = ["review_id", "business_id", "stars", "ingested_at"]
+    # Made-up rows: an undated version of a dated review, and a review that has no date at all.
+    undated = [("r1", "u1", "b9", "1", 0, "undated", None, None), ("r6", "u4", "b2", "3", 0, "only one", None, None)]
+    merged = merge_in_batches(spark, feed.union(spark.createDataFrame(undated, REVIEWS)), base)
+    assert _as_set(merged, cols) == _as_set(current_reviews(feed), cols) | {("r6", "b2", "3", None)}
+
+
 def test_word_counts_restart_and_refuse_a_new_checkpoint(spark):
     feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed.where("review_id < 'r3'").coalesce(1).write.parquet(f"{base}/src/a")
