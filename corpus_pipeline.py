@@ -36,11 +36,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates.
 
-    Rows that repeat a doc_id count as one document.
+    Rows are told apart by numbers of their own, so different texts that
+    share a doc_id, or have none, all stay.  The numbers are written first,
+    since they could change if they were computed again.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_distance=3)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    path = fresh_dir(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.struct("doc.doc_id", "row").alias("id"), "doc.text"), "id", shingle_words=3, max_distance=3)
+    others = groups.where("id != component_id").select("id.row")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

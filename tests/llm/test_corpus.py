@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from palate.llm.hidden_markov import Model, expected_counts, score_texts
 from palate.llm.mixing import plan_mix, source_targets, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
@@ -69,6 +70,14 @@ def test_packing_keeps_every_token_and_the_budget(spark):
     assert pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, a), (2, "other"), (3, c)]  # ids are null or shared
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (1, c), (2, "other")], key=str)
+    assert drop_near_duplicates(spark, kept.limit(0), "").count() == 0
+
+
 # Sentences made up for the tests; the insults stand for toxic texts.
 def labelled(spark):
     rng = np.random.default_rng(1)
