@@ -2,16 +2,19 @@
 
 Every block of text hangs on a path of tags from the root.  Article text
 shows as paths whose blocks are long and rich in punctuation; menus and
-notices have short blocks without it.  Ratios are taken per path, smoothed
-over neighbouring blocks, fused into one score and compared with the page's mean; what
-lies in the same container as the chosen paths is the main text.
+notices have short blocks without it.  Ratios are taken per path over the
+whole page and fused into one score, which rises inside an article element
+that holds much of the text.
+Scores are smoothed over neighbours in the same section and compared with the page's mean; the sections
+with a high score are the main text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,63 +35,102 @@ cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|new
 related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
 ARTICLES = frozenset(["article", "main"])
+# Elements that are chosen or left as a whole, apart from further such elements in them.
+SECTIONS = frozenset("article body center dd details div fieldset main section".split())
+LEAST_SHARE = 1 / 3  # of the mean score
+
+
+class Element(NamedTuple):
+    """An open element and what encloses the text in it."""
+
+    tag: str
+    path: str = ""  # of block elements
+    apart: bool = False  # never article text
+    section: str = ""  # path of the innermost section
+    article: int = 0  # number of the outermost article element; 0 if none
+
+
+class Block(NamedTuple):
+    within: Element
+    text: str
+    linked: int  # characters inside links
 
 
 class Blocks(HTMLParser):
-    """Blocks of visible text in page order: (tag path, text, characters inside links)."""
+    """Blocks of visible text in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found, self.parts, self.linked = [], [], 0
-        self.open = [("", "", False)]  # tag, path of block elements, whether it is apart from the article
+        self.found, self.parts, self.linked, self.seen = [], [], 0, 0
+        self.open = [Element("")]
 
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((self.open[-1][1], text, self.linked))
+            self.found.append(Block(self.open[-1], text, self.linked))
         self.parts, self.linked = [], 0
 
     def close_from(self, depth: int):
-        if any(tag in BLOCKS for tag, _, _ in self.open[depth:]):
+        if any(element.tag in BLOCKS for element in self.open[depth:]):
             self.end_block()
         del self.open[depth:]
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_block()
-            tags = [t for t, _, _ in self.open]
+            tags = [element.tag for element in self.open]
             within = max((i for i, t in enumerate(tags) if t in BLOCKS), default=0)
             if tags[within] == "p" or tags[within] == tag == "li":  # both end where the next begins
                 self.close_from(within)
         if tag in VOID:
             self.parts.append(" ")
             return
-        _, path, apart = self.open[-1]
+        self.seen += 1
+        _, path, apart, section, article = self.open[-1]
         marks = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
         apart = apart or tag in APART or "hidden" in marks or (
-            tag not in ("html", "body") and bool(marks) and any(map(FURNITURE.search, marks.values())))
+            tag not in ("html", "body") and any(map(FURNITURE.search, marks.values())))
         if tag in BLOCKS:
-            path = f"{path}/{tag}.{marks.get('class') or marks.get('id') or ''}"
-        self.open.append((tag, path, apart))
+            if path.rpartition("/")[2].startswith("td."):  # a cell with blocks in it is layout
+                section = path
+            path = f"{path}/{tag}.{(marks.get('class') or marks.get('id') or '').replace('/', '-')}"
+        if tag in SECTIONS:
+            section = path
+        if tag in ARTICLES:
+            article = article or self.seen
+        self.open.append(Element(tag, path, apart, section, article))
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self.close_from(depth)
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if not self.open[-1].apart:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if any(element.tag == "a" for element in self.open):
                 self.linked += len(data)
 
 
-def container(path: str) -> str:
-    """The outermost article of a path, or else what encloses its last block."""
-    steps = path.split("/")
-    cut = next((i for i, step in enumerate(steps) if step.split(".")[0] in ARTICLES), max(len(steps) - 2, 1))
-    return "/".join(steps[:cut + 1])
+def scores(blocks: list[Block]) -> list[float]:
+    """Per block the score of its tag path, smoothed over the neighbours in its section."""
+    sums = defaultdict(lambda: [0, 0, 0])  # per path: blocks, characters outside links, punctuation marks
+    held = Counter()  # characters per article element
+    for within, text, linked in blocks:
+        total = sums[within.path]
+        total[0] += 1
+        total[1] += max(len(text) - linked, 0)
+        total[2] += len(PUNCTUATION.findall(text))
+        held[within.article] += len(text)
+    size = held.total()
+    held[0] = 0
+    ratios = {path: (chars / n) * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
+    found = [ratios[b.within.path] * (1 + held[b.within.article] / size) for b in blocks]
+    sections = [None, *(b.within.section for b in blocks), None]
+    padded = [0.0, *found, 0.0]
+    return [(2 * padded[i] + sum(padded[j] if sections[j] == sections[i] else padded[i] for j in (i - 1, i + 1))) / 4
+            for i in range(1, len(blocks) + 1)]
 
 
 def main_text(html: str | None) -> str:
@@ -98,22 +140,13 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.found
-    inside = [b for b in blocks if any(step.split(".")[0] in ARTICLES for step in b[0].split("/"))]
-    blocks = inside or blocks
     if not blocks:
         return ""
-    sums = defaultdict(lambda: [0, 0, 0])  # per path: blocks, characters outside links, punctuation marks
-    for path, text, linked in blocks:
-        total = sums[path]
-        total[0] += 1
-        total[1] += max(len(text) - linked, 0)
-        total[2] += len(PUNCTUATION.findall(text))
-    ratios = [(total[1] / total[0]) * (1 + total[2] / total[0]) for total in (sums[path] for path, _, _ in blocks)]
-    padded = [ratios[0], *ratios, ratios[-1]]
-    smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
-    least = sum(smooth) / len(smooth)
-    chosen = {container(path) for (path, _, _), score in zip(blocks, smooth) if score >= least * 0.999}
-    return "\n".join(text for path, text, _ in blocks if any(f"{path}/".startswith(f"{c}/") for c in chosen))
+    found = scores(blocks)
+    # Weighted by length, so that many short blocks don't lower the mean.
+    least = LEAST_SHARE * sum(s * len(b.text) for s, b in zip(found, blocks)) / sum(len(b.text) for b in blocks)
+    chosen = {b.within.section for s, b in zip(found, blocks) if s >= least}
+    return "\n".join(b.text for b in blocks if b.within.section in chosen)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -120,6 +120,18 @@ def test_main_text(article, expected):
     assert main_text(PAGE % article) == expected
 
 
+# Page texts made up for these tests.
+STORY = "".join(f"<p>Paragraph {i} tells, at some length, what happened next; and it ends here, as the others do.</p>" for i in range(4))
+
+
+def test_tag_paths_decide_inside_and_outside_articles():
+    cards = "".join(f"<article class=card><h3><a href=/{i}>Card {i}</a></h3><p>A teaser.</p></article>" for i in range(6))
+    found = main_text(f"<body><div class=cards>{cards}</div><div class=story>{STORY}</div></body>")
+    assert found.count("Paragraph") == 4 and "teaser" not in found
+    found = main_text(f"<article><h1>Title</h1>{STORY}<div class=x7><p>Buy now!</p></div>{STORY}<ul><li>Point</ul></article>")
+    assert found.startswith("Title") and found.count("Paragraph") == 8 and found.endswith("Point") and "Buy" not in found
+
+
 def test_pages_without_text_stay(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (2, None, "", 0), (3, "u", "<p>x", 0)], "page_id long, url string, html string, n_chars int")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "", 0), (3, "u", "x", 1)]
