@@ -4,7 +4,7 @@ Every block of text hangs on a path of tags from the root.  Article text
 shows as paths whose blocks are long and rich in punctuation; menus and
 notices have short blocks without it.  Ratios are taken per path over the
 whole page and fused into one score, which rises inside an article element
-that holds much of the text.
+that holds much of the text and falls inside elements named like page furniture.
 Scores are smoothed over neighbours in the same section and compared with the page's mean; the sections
 with a high score are the main text.
 """
@@ -37,6 +37,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
 ARTICLES = frozenset(["article", "main"])
 # Elements that are chosen or left as a whole, apart from further such elements in them.
 SECTIONS = frozenset("article body center dd details div fieldset main section".split())
+NOTICE_CHARS = 200  # what is named like furniture and holds less text is furniture
+LOWERED = 0.1  # factor of the score for each enclosing element with such a name
 LEAST_SHARE = 1 / 3  # of the mean score
 
 
@@ -48,6 +50,8 @@ class Element(NamedTuple):
     apart: bool = False  # never article text
     section: str = ""  # path of the innermost section
     article: int = 0  # number of the outermost article element; 0 if none
+    named: int = 0  # number of the outermost element named like furniture; 0 if none
+    names: int = 0  # how many such elements there are
 
 
 class Block(NamedTuple):
@@ -86,10 +90,11 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
             return
         self.seen += 1
-        _, path, apart, section, article = self.open[-1]
+        _, path, apart, section, article, named, names = self.open[-1]
         marks = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
-        apart = apart or tag in APART or "hidden" in marks or (
-            tag not in ("html", "body") and any(map(FURNITURE.search, marks.values())))
+        apart = apart or tag in APART or "hidden" in marks
+        if tag not in ("html", "body") and any(map(FURNITURE.search, marks.values())):
+            named, names = named or self.seen, names + 1
         if tag in BLOCKS:
             if path.rpartition("/")[2].startswith("td."):  # a cell with blocks in it is layout
                 section = path
@@ -98,7 +103,7 @@ class Blocks(HTMLParser):
             section = path
         if tag in ARTICLES:
             article = article or self.seen
-        self.open.append(Element(tag, path, apart, section, article))
+        self.open.append(Element(tag, path, apart, section, article, named, names))
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -113,6 +118,14 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+def without_notices(blocks: list[Block]) -> list[Block]:
+    """Leave out elements that are named like furniture and hold little text and no article."""
+    held = Counter()
+    for within, text, _ in blocks:
+        held[within.named] += len(text)
+    return [b for b in blocks if not b.within.named or b.within.article or held[b.within.named] >= NOTICE_CHARS]
+
+
 def scores(blocks: list[Block]) -> list[float]:
     """Per block the score of its tag path, smoothed over the neighbours in its section."""
     sums = defaultdict(lambda: [0, 0, 0])  # per path: blocks, characters outside links, punctuation marks
@@ -126,7 +139,10 @@ def scores(blocks: list[Block]) -> list[float]:
     size = held.total()
     held[0] = 0
     ratios = {path: (chars / n) * (1 + marks / n) for path, (n, chars, marks) in sums.items()}
-    found = [ratios[b.within.path] * (1 + held[b.within.article] / size) for b in blocks]
+    plain = [ratios[b.within.path] * (1 + held[b.within.article] / size) for b in blocks]
+    # A name on what encloses the best text says nothing against it.
+    usual = max(zip(plain, blocks), key=lambda x: x[0] * LOWERED ** x[1].within.names)[1].within.names
+    found = [score * LOWERED ** max(b.within.names - usual, 0) for score, b in zip(plain, blocks)]
     sections = [None, *(b.within.section for b in blocks), None]
     padded = [0.0, *found, 0.0]
     return [(2 * padded[i] + sum(padded[j] if sections[j] == sections[i] else padded[i] for j in (i - 1, i + 1))) / 4
@@ -139,7 +155,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.found
+    blocks = without_notices(parser.found)
     if not blocks:
         return ""
     found = scores(blocks)

@@ -132,6 +132,15 @@ def test_tag_paths_decide_inside_and_outside_articles():
     assert found.startswith("Title") and found.count("Paragraph") == 8 and found.endswith("Point") and "Buy" not in found
 
 
+@pytest.mark.parametrize("inner", [f"<article>{STORY}</article>", f"<div class=story>{STORY}</div>", "<article><p>Short.</p></article>"])
+def test_names_on_wrappers_do_not_empty_a_page(inner):
+    comments = "<div class=comments>" + "<p>I read this, and I liked it a lot.</p>" * 9 + "</div>"
+    alone = main_text(f"<div class='content with-sidebar'>{inner}</div>")
+    assert alone and alone == main_text(inner)
+    if "Short" not in inner:
+        assert main_text(f"<div class='content has-comments'>{inner}{comments}</div>") == alone
+
+
 def test_pages_without_text_stay(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (2, None, "", 0), (3, "u", "<p>x", 0)], "page_id long, url string, html string, n_chars int")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "", 0), (3, "u", "x", 1)]
