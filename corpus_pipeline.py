@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from palate.llm.labelled import fold
 from palate.llm.mixing import plan_mix, times_taken, with_plan
-from palate.llm.packing import pack
+from palate.llm.packing import pack_texts
 from palate.llm.quality import train_quality
 from palate.llm.simhash import near_duplicates
+from palate.llm.tokens import default_model
 from palate.llm.toxicity import train_toxicity
 from palate.llm.words import word_count
 from palate.session import fresh_dir, materialize
@@ -58,8 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A place in a training batch for every document; lengths in words plus one end."""
-    return pack(materialize(docs.select("doc_id", (word_count(F.col("text")) + 1).alias("n_tokens"))))
+    """A place in a training batch for every document; lengths in tokens plus one end."""
+    return pack_texts(docs, default_model())
 
 
 STAGES = [

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palate.llm.running import hash_slice, running_total, slice_bits
+from palate.llm.tokens import count_tokens
+from palate.session import materialize
 
 
 def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -72,3 +74,9 @@ def pack(docs: DataFrame, key: str = "doc_id", length: str = "n_tokens", buckets
     per_batch = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket_length")), F.lit(1))
     return placed.select(key, "part", "start", "n_tokens", "bucket_length",
                          F.floor((F.col("_nth") - 1) / per_batch).alias("batch"), ((F.col("_nth") - 1) % per_batch).alias("slot"))
+
+
+def pack_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Batches of texts by their exact numbers of tokens, each with one more for its end; see ``pack``."""
+    counted = count_tokens(docs, model_file, key, text)
+    return pack(materialize(counted.select(key, (F.col("n_tokens") + 1).alias("n_tokens"))), key)

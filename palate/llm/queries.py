@@ -7,8 +7,6 @@ and returns one row per item unless it says otherwise.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,11 @@ from palate.llm.labelled import fold
 from palate.llm.main_text import extract_main_text
 from palate.llm.mixing import plan_mix, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
-from palate.llm.packing import pack
+from palate.llm.packing import pack_texts
 from palate.llm.quality import train_quality
 from palate.llm.simhash import near_duplicates
 from palate.llm.sketches import compare_with_next
-from palate.llm.tokens import count_tokens
+from palate.llm.tokens import count_tokens, default_model
 from palate.llm.toxicity import train_toxicity
 from palate.llm.words import word_count
 from palate.session import materialize
@@ -33,8 +31,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 4096 tokens."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(_table(spark, folder, "documents"), model, limit=4096)
+    return count_tokens(_table(spark, folder, "documents"), default_model(), limit=4096)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +55,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Training batches of all documents with the least padding; lengths in words plus one end."""
-    docs = _table(spark, folder, "documents").select("doc_id", (word_count(F.col("text")) + 1).alias("n_tokens"))
-    return pack(materialize(docs))
+    """Training batches of all documents with the least padding; lengths in tokens plus one end."""
+    return pack_texts(_table(spark, folder, "documents"), default_model())
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ character; a space that follows a non-space is therefore a safe boundary.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,6 +22,11 @@ WORD_START = "▁"
 SAFE_SPACE = re.compile(f"(?<=[^ {WORD_START}]) (?=.)", re.DOTALL)
 
 
+def default_model() -> str:
+    """The tokenizer model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def slices(text: str, size: int) -> Iterator[str]:
     """Cut a long text at safe spaces into slices of about ``size`` characters."""
     start = 0

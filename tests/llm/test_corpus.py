@@ -7,14 +7,17 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates
 from palate.llm.hidden_markov import Model, expected_counts, score_texts
 from palate.llm.mixing import plan_mix, source_targets, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
 from palate.llm.packing import best_lengths, pack
+from palate.llm.queries import document_batches
 from palate.llm.quality import train_quality
 from palate.llm.running import running_total
+from palate.llm.tokens import default_model
 from palate.llm.toxicity import train_toxicity
 
 
@@ -70,6 +73,15 @@ def test_packing_keeps_every_token_and_the_budget(spark):
     assert pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
 
 
+def test_batches_hold_tokens_not_words(spark, tmp_path):
+    texts = ["漢字仮名" * 9000, "two words", None]  # made up; the first has no white space
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    encoder = SentencePieceProcessor(model_file=default_model())
+    packed = document_batches(spark, str(tmp_path)).toPandas()
+    assert packed.groupby("doc_id")["n_tokens"].sum().to_dict() == {i: len(encoder.encode(t or "")) + 1 for i, t in enumerate(texts)}
+    assert packed["n_tokens"].max() == 8192
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(None, a), (None, b), (None, b), (1, c), (1, a), (2, "other"), (3, c)]  # ids are null or shared
