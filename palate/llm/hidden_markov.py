@@ -170,18 +170,32 @@ def maximise(counts: np.ndarray, states: int, smoothing: float = 0.5) -> Model:
 
 
 def first_model(texts: list[np.ndarray], symbols: int, states: int, rounds: int) -> Model:
-    """Train on a few texts from a random start in which each text leans to one state."""
+    """Train on a few texts from a random start in which each text leans to one state.
+
+    Emissions are also shaken, so states differ even with fewer texts than states.
+    """
     rng = np.random.default_rng(11)
     counts = np.zeros((symbols + states + 1, states))
     for text in texts:
         np.add.at(counts[:, rng.integers(states)], text, 1)
     counts[symbols:symbols + states] = np.eye(states) * 50 * max(len(texts), 1)
     model = maximise(counts, states)
-    for _ in range(rounds if texts else 0):
-        model = maximise(expected_counts(model, texts), states)
+    emits = model.emits * rng.uniform(0.5, 1.5, model.emits.shape)
+    model.emits = emits / emits.sum(axis=0)
+    for _ in range(rounds if texts else 0):  # some texts at a time, which bounds memory
+        model = maximise(sum(expected_counts(model, texts[i:i + 50]) for i in range(0, len(texts), 50)), states)
     return model
 
 
+def sample_texts(docs: DataFrame, key: str, text: str, portion: float, most: int = 20_000) -> list[bytes]:
+    """About ``portion`` of the texts; of one over ``most`` characters, a stretch of that length at a hashed position."""
+    chosen = docs.where(F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) < portion * (1 << 30))
+    value = F.col(text).cast("string")
+    start = F.pmod(F.xxhash64(F.lit(most), key, text), F.greatest(F.length(value) - most + 1, F.lit(1))).cast("int") + 1
+    rows = chosen.select(F.substring(value, start, F.lit(most)).cast("binary").alias("text")).toPandas()["text"]
+    return [bytes(t) for t in rows if t is not None]
+
+
 def unpacked(shared) -> tuple[Vocabulary, Model]:
     """What ``share`` broadcast; plain values travel, as workers may lack this package."""
     words, model = shared.value
@@ -229,16 +243,15 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     space, A-Z lower-cased, and an end closes every text, so null and empty
     texts have one token.  Word counts and ``passes`` rounds of training cover all
     training rows; only the first guess comes from about ``sample_rows`` of them,
-    of at most 20,000 characters.  Counts of the ``known`` most frequent words travel with the
+    or a stretch of each that is long.  Counts of the ``known`` most frequent words travel with the
     tasks; those of all others are joined.
     """
     training = docs.where(is_training)
     counts = materialize(count_words(training, text))
     words = vocabulary(counts, known, symbols)
     portion = min(1.0, sample_rows / max(int(words.counts[0]), 1))  # each text has one end
-    sample = (training.where((F.length(text) <= 20_000) & (F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) < portion * (1 << 30)))
-              .select(F.col(text).cast("binary").alias("text")).toPandas()["text"])
-    model = first_model([words.encode(tokens(bytes(t)))[1] for t in sample], words.symbols + CLASSES, states, 15)
+    sample = sample_texts(training, key, text, portion)
+    model = first_model([words.encode(tokens(t))[1] for t in sample], words.symbols + CLASSES, states, 15)
     for _ in range(passes):
         model = maximise(corpus_counts(training, text, share(docs, words, model), states), states)
     shared = share(docs, words, model)

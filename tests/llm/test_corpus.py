@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates
-from palate.llm.hidden_markov import Model, expected_counts, score_texts
+from palate.llm.hidden_markov import Model, expected_counts, first_model, sample_texts, score_texts
 from palate.llm.mixing import plan_mix, source_targets, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
 from palate.llm.packing import best_lengths, pack
@@ -176,3 +176,17 @@ def test_language_model_scores(spark, known):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
     held_out = found[found["doc_id"] % 5 == 0]
     assert known == 3 or held_out["score"].sum() > held_out["base_score"].sum()
+
+
+def test_long_texts_shape_the_first_states(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(9000)) for c in "xyz"] + ["short", None]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sample = sorted([t.decode() for t in sample_texts(docs, "doc_id", "text", 1.0)], key=len)
+    assert sample[0] == "short" and [len(t) for t in sample[1:]] == [20_000] * 3
+    assert all(any(part in t for t in texts[:3]) for part in sample[1:]) and any(t not in {x[:20_000] for x in texts[:3]} for t in sample[1:])
+
+
+@pytest.mark.parametrize("texts", [[], [np.arange(20) % 7]])
+def test_states_never_start_equal(texts):
+    emits = first_model(texts, 30, 4, 2).emits
+    assert all(abs(emits[:, a] - emits[:, b]).max() > 1e-6 for a, b in itertools.combinations(range(4), 2))
