@@ -45,13 +45,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns text, label for up to ``most`` labelled documents, chosen by a hash of the key.
 
-    Null labels are left out; a key labelled more than once takes its greatest label.
+    Null labels are left out; a key labelled more than once takes its greatest label, and documents that
+    repeat a chosen key all take part.  Other columns of either table are ignored, whatever their names.
     """
     chosen = (labels.where(usable & F.col(key).isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("_key"), "_key").limit(most))
-    return materialize(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-                       .select(F.coalesce(text, F.lit("")).alias("text"), "label"))
+    texts = docs.select(F.col(key).alias("_doc"), F.coalesce(text, F.lit("")).alias("text"))
+    return materialize(texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key")).select("text", "label"))
 
 
 def indicators(sample: DataFrame, features: Features, most: int, always: Iterable[str] = (), least_rows: int = 5) -> Indicators:

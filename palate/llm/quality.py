@@ -86,6 +86,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str
 
     A fifth of them sets the scale of probabilities.  ``model.score("text")``
     is a column for any table.  Without labelled rows the score is the same for all texts.
+    Null texts count as empty, repeated documents as texts of their own;
+    columns other than the key, the text and the label are ignored.
     """
     data = indicators(labelled_texts(docs, labels, label, usable, max_rows), features, max_features)
     if len(set(data.labels)) < 2:

@@ -54,9 +54,10 @@ def features(text: str) -> set[str]:
 def fit(data: Indicators, penalty: float, ridge: float = 1e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression with weights that score a text and its swapped copy alike.
 
-    Minimises the mean log loss + ridge |w|^2 / 2 + penalty x the mean of
-    (score - swapped score)^2 / 2 over texts with identity terms, by
-    accelerated gradient steps.
+    Minimises the mean log loss + ridge |w|^2 / 2 + penalty x the sum of
+    (score - swapped score)^2 / 2 over all swaps, per text with identity terms,
+    by accelerated gradient steps.  Each swap makes a copy of its own, so a
+    rise in one can't make up for a fall in another.
     """
     column = {name: i for i, name in enumerate(data.names)}
     others = {column[f"={term}"]: [column[f"={other}"] for other in pair] for term, pair in SWAPS.items()}
@@ -67,15 +68,14 @@ def fit(data: Indicators, penalty: float, ridge: float = 1e-4, rounds: int = 400
 
     def slope(weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
         error = 1 / (1 + np.exp(-(data.times(weights) + bias))) - data.labels
-        change = np.bincount(rows, weights[terms] - weights[swapped], len(data.labels))
-        towards = np.bincount(terms, change[rows], len(weights)) - np.bincount(swapped, change[rows], len(weights))
+        change = weights[terms] - weights[swapped]
+        towards = np.bincount(terms, change, len(weights)) - np.bincount(swapped, change, len(weights))
         return data.transposed_times(error) / n + ridge * weights + penalty * towards / affected, error.sum() / n
 
     # A bound on the curvature along each weight: rare features may take long steps.
     sizes = np.bincount(data.rows, minlength=len(data.labels)) + 1.0
-    moved = 2.0 * np.bincount(rows, minlength=len(data.labels))[rows]
-    curvature = (0.25 * data.transposed_times(sizes) / n + ridge + penalty / affected
-                 * (np.bincount(terms, moved, len(data.names)) + np.bincount(swapped, moved, len(data.names))))
+    moved = np.bincount(terms, minlength=len(data.names)) + np.bincount(swapped, minlength=len(data.names))
+    curvature = 0.25 * data.transposed_times(sizes) / n + ridge + 2 * penalty * moved / affected
     bias_curvature = 0.25 * sizes.sum() / n + 1e-9
     weights = ahead = np.zeros(len(data.names))
     bias = bias_ahead = base_rate(data.labels)
@@ -94,6 +94,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
 
     ``model.score("text")`` is then a column for any table.  Without labelled
     rows, or with one label only, the score is near the same for all texts.
+    Null texts count as empty, repeated documents as texts of their own;
+    columns other than the key, the text and the label are ignored.
     """
     terms = [f"={term}" for term in sorted(WHOLE_WORDS)]
     data = indicators(labelled_texts(docs, labels, label, usable, max_rows), features, max_features, terms)
