@@ -43,12 +43,12 @@ LEAST_SHARE = 1 / 3  # of the mean score
 
 
 class Element(NamedTuple):
-    """An open element and what encloses the text in it."""
+    """An open element and what encloses the text in it.  Paths are numbers; see ``Blocks.paths``."""
 
     tag: str
-    path: str = ""  # of block elements
+    path: int = 0  # of block elements
     apart: bool = False  # never article text
-    section: str = ""  # path of the innermost section
+    section: int = 0  # path of the innermost section
     article: int = 0  # number of the outermost article element; 0 if none
     named: int = 0  # number of the outermost element named like furniture; 0 if none
     names: int = 0  # how many such elements there are
@@ -61,12 +61,19 @@ class Block(NamedTuple):
 
 
 class Blocks(HTMLParser):
-    """Blocks of visible text in page order."""
+    """Blocks of visible text in page order.
+
+    What a tag needs to know of the open elements is kept up to date, so the
+    work grows with the page, however deep its elements are nested.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found, self.parts, self.linked, self.seen = [], [], 0, 0
         self.open = [Element("")]
+        self.paths = {}  # (path around it, tag, name) -> number
+        self.places = defaultdict(list)  # per tag, where in ``open`` it stands
+        self.blocks = [0]  # where in ``open`` block elements stand
 
     def end_block(self):
         text = " ".join("".join(self.parts).split())
@@ -75,17 +82,19 @@ class Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def close_from(self, depth: int):
-        if any(element.tag in BLOCKS for element in self.open[depth:]):
+        if self.blocks[-1] >= depth:
             self.end_block()
-        del self.open[depth:]
+        while len(self.open) > depth:
+            self.places[self.open.pop().tag].pop()
+        while self.blocks[-1] >= depth:
+            self.blocks.pop()
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_block()
-            tags = [element.tag for element in self.open]
-            within = max((i for i, t in enumerate(tags) if t in BLOCKS), default=0)
-            if tags[within] == "p" or tags[within] == tag == "li":  # both end where the next begins
-                self.close_from(within)
+            around = self.open[self.blocks[-1]].tag
+            if around == "p" or around == tag == "li":  # both end where the next begins
+                self.close_from(self.blocks[-1])
         if tag in VOID:
             self.parts.append(" ")
             return
@@ -96,25 +105,25 @@ class Blocks(HTMLParser):
         if tag not in ("html", "body") and any(map(FURNITURE.search, marks.values())):
             named, names = named or self.seen, names + 1
         if tag in BLOCKS:
-            if path.rpartition("/")[2].startswith("td."):  # a cell with blocks in it is layout
+            if self.open[self.blocks[-1]].tag == "td":  # a cell with blocks in it is layout
                 section = path
-            path = f"{path}/{tag}.{(marks.get('class') or marks.get('id') or '').replace('/', '-')}"
+            path = self.paths.setdefault((path, tag, marks.get("class") or marks.get("id") or ""), len(self.paths) + 1)
+            self.blocks.append(len(self.open))
         if tag in SECTIONS:
             section = path
         if tag in ARTICLES:
             article = article or self.seen
+        self.places[tag].append(len(self.open))
         self.open.append(Element(tag, path, apart, section, article, named, names))
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                self.close_from(depth)
-                break
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data):
         if not self.open[-1].apart:
             self.parts.append(data)
-            if any(element.tag == "a" for element in self.open):
+            if self.places["a"]:
                 self.linked += len(data)
 
 

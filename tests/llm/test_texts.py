@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -141,6 +142,18 @@ def test_names_on_wrappers_do_not_empty_a_page(inner):
         assert main_text(f"<div class='content has-comments'>{inner}{comments}</div>") == alone
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<div>x" * 60_000, 60_000),
+    ("<div class=ads>" * 60_000 + "x", 0),
+    ("<div>" * 60_000 + "</p></b>" * 60_000 + f"<article>{STORY}</article>", 4),
+])
+def test_deep_nesting_takes_time_in_proportion(page, expected):
+    """Pages with tens of thousands of unclosed tags; a few seconds at most."""
+    start = time.process_time()
+    assert len(main_text(page).splitlines()) == expected
+    assert time.process_time() - start < 20
+
+
 def test_pages_without_text_stay(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (2, None, "", 0), (3, "u", "<p>x", 0)], "page_id long, url string, html string, n_chars int")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "", 0), (3, "u", "x", 1)]
