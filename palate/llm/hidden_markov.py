@@ -11,6 +11,7 @@ probability of a text.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from zlib import crc32
@@ -125,36 +126,64 @@ class Model:
         return out
 
 
-def expected_counts(model: Model, texts: list[np.ndarray], stretch: int = 64) -> np.ndarray:
+def expected_counts(model: Model, texts: list[np.ndarray], block_tokens: int = 400_000) -> np.ndarray:
     """Baum-Welch counts: rows per symbol, then per state for transitions, then one for starts.
 
-    Texts are cut into stretches that are worked on side by side; a stretch
-    inside a text starts from the states' long-run shares.
+    Texts are whole and worked on side by side, the longest first, so those
+    that still last at a step come first.  The steps are cut into blocks of about ``block_tokens``
+    symbols, of which one is in memory at a time: a first pass keeps the states between
+    blocks, and the blocks are then worked on from the last to the first.
     """
     states, symbols = len(model.start), len(model.emits)
-    padding = symbols  # emitted by every state with certainty, so it changes nothing
-    rows = [np.pad(t, (0, -len(t) % stretch), constant_values=padding).reshape(-1, stretch) for t in texts]
-    first = np.concatenate([[i == 0 for i in range(len(r))] for r in rows])
-    seen = np.concatenate(rows).T
-    emits = np.vstack([model.emits, np.ones(states)])
-    usual = np.linalg.matrix_power(model.steps, 64)[0]
-    forward, scales = np.empty((stretch, seen.shape[1], states)), np.empty((stretch, seen.shape[1], 1))
-    state = np.where(first[:, None], model.start, usual)
-    for t in range(stretch):
-        state = (state @ model.steps if t else state) * emits[seen[t]]
-        scales[t] = state.sum(axis=1, keepdims=True)
-        forward[t] = state = state / scales[t]
-    moves, after = np.zeros((states, states)), np.ones((seen.shape[1], states))
-    for t in range(stretch - 1, 0, -1):
-        ahead = emits[seen[t]] * after / scales[t]
-        real = seen[t] != padding
-        moves += forward[t - 1][real].T @ ahead[real]
-        forward[t] *= after
-        after = ahead @ model.steps.T
-    forward[0] *= after
-    flat = seen.ravel()
-    emitted = np.column_stack([np.bincount(flat, forward[:, :, k].ravel(), symbols + 1)[:symbols] for k in range(states)])
-    return np.vstack([emitted, moves * model.steps, forward[0][first].sum(axis=0)])
+    lengths = np.array([len(t) for t in texts], int)
+    order = np.argsort(-lengths, kind="stable")
+    by_text = np.concatenate([texts[i] for i in order])
+    ranks = np.repeat(np.arange(len(texts)), lengths[order])
+    steps = np.arange(len(by_text)) - (np.cumsum(lengths[order]) - lengths[order])[ranks]
+    active = np.bincount(steps)  # texts that last at each step
+    offsets = np.concatenate([[0], np.cumsum(active)])
+    seen = np.empty_like(by_text)
+    seen[offsets[steps] + ranks] = by_text
+    del by_text, ranks, steps
+    cuts = [*np.unique(offsets[:-1] // block_tokens, return_index=True)[1].tolist(), len(active)]
+
+    def forward(first: int, last: int, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """States after each symbol, and its emissions over its scale; ``state`` holds those one step earlier."""
+        emits = model.emits[seen[offsets[first]:offsets[last]]]
+        found = np.empty_like(emits)
+        for t in range(first, last):
+            here = slice(offsets[t] - offsets[first], offsets[t + 1] - offsets[first])
+            state = (state[:active[t]] @ model.steps if t else model.start) * emits[here]
+            scale = state.sum(axis=1, keepdims=True)
+            emits[here] /= scale
+            state = np.divide(state, scale, out=found[here])
+        return found, emits
+
+    before = [np.zeros((0, states))]  # the states that each block starts from
+    for first, last in zip(cuts[:-2], cuts[1:-1]):
+        before.append(forward(first, last, before[-1])[0][-active[last - 1]:].copy())
+    total, after = np.zeros((symbols + states + 1, states)), np.ones((0, states))
+    for first, last, state in reversed(list(zip(cuts, cuts[1:], before))):
+        found, ahead = forward(first, last, state)
+        for t in reversed(range(first, last)):
+            here = slice(offsets[t] - offsets[first], offsets[t + 1] - offsets[first])
+            ahead[here][:len(after)] *= after  # texts that end here have nothing after them
+            after = ahead[here] @ model.steps.T
+        # A symbol's text was one step earlier at the same rank, so as many places earlier as texts lasted then.
+        here = np.arange(len(ahead))[active[0] if first == 0 else 0:]
+        earlier = np.concatenate([[0], active])[np.repeat(np.arange(first, last), active[first:last])[here]]
+        previous = np.concatenate([state, found])[here - earlier + len(state)]
+        total[symbols:-1] += previous.T @ ahead[here]
+        shares = np.empty_like(ahead)
+        shares[here] = previous @ model.steps * ahead[here]
+        if first == 0:
+            shares[:active[0]] = model.start * ahead[:active[0]]
+            total[-1] = shares[:active[0]].sum(axis=0)
+        symbol = seen[offsets[first]:offsets[last]]
+        for k in range(states):
+            total[:symbols, k] += np.bincount(symbol, shares[:, k], symbols)
+    total[symbols:-1] *= model.steps
+    return total
 
 
 def maximise(counts: np.ndarray, states: int, smoothing: float = 0.5) -> Model:
@@ -169,6 +198,19 @@ def maximise(counts: np.ndarray, states: int, smoothing: float = 0.5) -> Model:
     return Model(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
+def in_batches(texts: Iterable[np.ndarray], most: int = 2_000_000) -> Iterator[list[np.ndarray]]:
+    """Texts in groups of about ``most`` symbols, which bounds the memory they take; an array costs as much as some symbols."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text) + 8
+        if size > most:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def first_model(texts: list[np.ndarray], symbols: int, states: int, rounds: int) -> Model:
     """Train on a few texts from a random start in which each text leans to one state.
 
@@ -182,8 +224,8 @@ def first_model(texts: list[np.ndarray], symbols: int, states: int, rounds: int)
     model = maximise(counts, states)
     emits = model.emits * rng.uniform(0.5, 1.5, model.emits.shape)
     model.emits = emits / emits.sum(axis=0)
-    for _ in range(rounds if texts else 0):  # some texts at a time, which bounds memory
-        model = maximise(sum(expected_counts(model, texts[i:i + 50]) for i in range(0, len(texts), 50)), states)
+    for _ in range(rounds if texts else 0):
+        model = maximise(sum(expected_counts(model, some) for some in in_batches(texts)), states)
     return model
 
 
@@ -206,21 +248,14 @@ def share(docs: DataFrame, words: Vocabulary, model: Model):
     return docs.sparkSession.sparkContext.broadcast((vars(words), vars(model)))
 
 
-def corpus_counts(docs: DataFrame, text: str, shared, states: int, batch_tokens: int = 400_000) -> np.ndarray:
+def corpus_counts(docs: DataFrame, text: str, shared, states: int) -> np.ndarray:
     """Baum-Welch counts summed over all texts; ``shared`` broadcasts the vocabulary and the model."""
     def counted(batches):
         words, model = unpacked(shared)
         total = np.zeros((len(model.emits) + states + 1, states))
-        held, size = [], 0
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                held.append(words.encode(tokens(value))[1])
-                size += len(held[-1])
-                if size > batch_tokens:
-                    total += expected_counts(model, held)
-                    held, size = [], 0
-        if held:
-            total += expected_counts(model, held)
+        texts = (words.encode(tokens(value))[1] for batch in batches for value in batch.column(0).to_pylist())
+        for some in in_batches(texts):
+            total += expected_counts(model, some)
         some = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch([pa.array(some, pa.int32()), *map(pa.array, total[some].T)], names=["row", *columns])
 

@@ -119,6 +119,33 @@ def test_swaps_keep_neutral_mentions_clean(spark):
     assert train_toxicity(docs, labels.limit(0), F.lit(True)).probability("any") == pytest.approx(0.5)
 
 
+def test_groups_insulted_unequally_score_alike(spark):
+    """Labels made up so that some groups are mentioned mostly in toxic texts; one group is in no text."""
+    rng = np.random.default_rng(5)
+    words, rates = [a + b + "ame" for a in "bcdfghklmn" for b in "lrtsvw"], {"muslims": 0.6, "christians": 0.3, "jews": 0.95, "buddhists": 0.05}
+    rows = []
+    for i in range(1600):
+        group = list(rates)[i % 4]
+        toxic = rng.random() < rates[group]
+        rows.append((i, " ".join([*rng.choice(words, 8), group, *(["scum"] if toxic and rng.random() < 0.7 else [])]), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    scores = [model.probability(f"we met some {group}") for group in [*rates, "hindus", "atheists", "people"]]
+    assert max(scores) - min(scores) < 0.1 and model.probability("we met some hindus scum") > max(scores) + 0.2
+
+
+@pytest.mark.parametrize("train, label", [(train_toxicity, "toxic"), (train_quality, "quality")])
+def test_classifiers_ignore_other_columns(spark, train, label):
+    """Documents and labels carry columns named like those that training makes."""
+    rows = [(i, f"{'bad*** ' if i % 2 else 'good '} word{i % 7}", i % 2) for i in range(60)]
+    plain = spark.createDataFrame(rows, f"doc_id long, text string, {label} int")
+    docs = plain.select("doc_id", "text", *[F.lit("x").alias(c) for c in ("label", "_key", "_doc", "toxic", "quality", "feature", "score")])
+    labels = plain.select("doc_id", label, F.lit("x").alias("text"), F.lit("x").alias("label"), F.lit("x").alias("_key"))
+    model, expected = train(docs, labels, F.lit(True)), train(plain.drop(label), plain.drop("text"), F.lit(True))
+    assert model.probability("bad*** word1") == pytest.approx(expected.probability("bad*** word1"))
+    assert docs.where(model.score("text") > 0.5).count() == 30
+
+
 def test_quality_learns_form(spark):
     rows = [(i, " ".join(f"{w}{'***' if i % 3 == 0 else ''}" for w in ("Some", "words", f"no{i}", "here", "Mr", "X")), int(i % 3 > 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
@@ -155,8 +182,33 @@ def test_forward_recursion_sums_over_all_paths():
         total = sum(math.prod((model.start[p[0]] if t == 0 else model.steps[p[t - 1], p[t]]) * model.emits[x, p[t]] for t, x in enumerate(text))
                     for p in itertools.product(range(2), repeat=len(text)))
         assert found == pytest.approx(math.log(total))
-    counts = expected_counts(model, texts)
-    assert counts[:3].sum() == pytest.approx(8) and counts[3:5].sum() == pytest.approx(5) and counts[5].sum() == pytest.approx(3)
+
+
+@pytest.mark.parametrize("block_tokens", [1, 4, 400_000])
+def test_training_counts_equal_brute_force_over_whole_texts(block_tokens):
+    """Blocks shorter than the texts give the same counts, steps across their ends included."""
+    rng = np.random.default_rng(3)
+    model = Model(rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 3, 2).T)
+    texts = [np.array(t) for t in ([1], [0, 2, 1, 1, 0, 2, 2, 1, 0, 0], [2, 2, 0], [1, 0])]
+    expected = np.zeros((6, 2))
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        shares = np.array([math.prod((model.steps[p[t - 1], p[t]] if t else model.start[p[0]]) * model.emits[x, p[t]] for t, x in enumerate(text))
+                           for p in paths])
+        for path, share in zip(paths, shares / shares.sum()):
+            expected[5, path[0]] += share
+            for t, x in enumerate(text):
+                expected[x, path[t]] += share
+                if t:
+                    expected[3 + path[t - 1], path[t]] += share
+    assert expected_counts(model, texts, block_tokens) == pytest.approx(expected)
+
+
+def test_long_texts_train_across_their_whole_length():
+    """One text of two halves: the single step between them is counted, far beyond any short window."""
+    model = Model(np.array([1.0, 0.0]), np.array([[0.999, 0.001], [0.001, 0.999]]), np.array([[1.0, 0.0], [0.0, 1.0]]))
+    counts = expected_counts(model, [np.repeat([0, 1], 5000)], 700)
+    assert counts == pytest.approx(np.array([[5000, 0], [0, 5000], [4999, 1], [0, 4999], [1, 0]]))
 
 
 @pytest.mark.parametrize("known", [3, 1000])
