@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palate.llm.divergence import audit_sources
+from palate.llm.exact_search import greatest_products
 from palate.llm.hidden_markov import score_texts
 from palate.llm.labelled import fold
+from palate.llm.lookup_clusters import cluster_vectors
 from palate.llm.main_text import extract_main_text
 from palate.llm.mixing import plan_mix, times_taken, with_plan
 from palate.llm.neighbours import nearest_neighbours
@@ -88,3 +91,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source differs from the others of its language, and the terms that set it apart."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector of 64 components."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other vectors with the greatest inner products for every fiftieth vector."""
+    return greatest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
