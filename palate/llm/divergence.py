@@ -8,94 +8,174 @@ compared term by term, in whole numbers only.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palate.session import fresh_dir, materialize
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # letters of ASCII and everything beyond ASCII
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # terms are letters of ASCII and everything beyond ASCII
 SHARE = 1_000_000_000  # shares of a term are counted in parts of this
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+PART_ROWS = 500_000  # rows that a task brings together
 
 
-class ChunkCounts:
-    """Chunks counted by language and source, and up to ``least`` documents that hold them by language."""
-
-    def __init__(self, least: int):
-        self.least = least
-        self.counts = defaultdict(Counter)
-        self.holders = defaultdict(lambda: defaultdict(list))
-        self.full = defaultdict(set)  # chunks with enough documents
-
-    def add(self, document: int, lang: str, source: str, text: bytes):
-        chunks = text.split()  # bytes know ASCII white space only, as wanted
-        self.counts[lang, source].update(chunks)
-        holders, full = self.holders[lang], self.full[lang]
-        for chunk in set(chunks) - full:
-            found = holders[chunk]
-            found.append(document)
-            if len(found) == self.least:
-                full.add(chunk)
-
-    def size(self) -> int:
-        return sum(map(len, self.counts.values()))
+def numbering() -> defaultdict:
+    """Gives every new key the next number."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
 
-    def batches(self):
-        """One per language and source, led by an empty chunk; documents go with one of the sources only."""
-        for (lang, source), counts in self.counts.items():
-            holders = self.holders[lang]
-            chunks = [b"", *counts]
-            documents = [holders.pop(chunk, None) for chunk in chunks]
-            yield pa.record_batch([pa.array([lang] * len(chunks), pa.string()), pa.array([source] * len(chunks), pa.string()),
-                                   pa.array(chunks, pa.binary()), pa.array([0, *counts.values()], pa.int64()),
-                                   pa.array(documents, pa.list_(pa.int64()))], names=["lang", "source", "chunk", "n", "documents"])
 
+class ChunkCounts:
+    """Chunks of documents, counted by language and source."""
 
-def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int, most_chunks: int = 500_000) -> DataFrame:
-    """Columns lang, source, chunk, n, documents; a chunk may have several rows.
+    def __init__(self):
+        self.chunks, self.langs, self.sources = numbering(), numbering(), numbering()
+        self.documents, self.words, self.size = [], [], 0
 
-    A task lists at most ``least`` of its documents for a chunk, which is
-    enough to tell whether a term is in that many.  Tasks share no document, so the lists of
-    several tasks never name the same one.
-    """
+    def add(self, document: int, lang: str, source: str, text: bytes):
+        """An empty chunk leads each text, so that no source gets lost."""
+        self.documents.append((document, self.langs[lang], self.sources[source]))
+        words = [b"", *text.split()]  # bytes know ASCII white space only, as wanted
+        self.words.append(np.fromiter(map(self.chunks.__getitem__, words), np.int64, len(words)))
+        self.size += len(words)
+
+    def rows(self, least: int) -> pa.RecordBatch:
+        """One row per language and chunk; its documents are listed where they are fewer than ``least``."""
+        document, lang, source = np.array(self.documents, np.int64).reshape(-1, 3).T
+        chunks, sources = len(self.chunks), len(self.sources)
+        place = np.repeat(np.arange(len(document)), list(map(len, self.words)))
+        held, n = np.unique(place * chunks + np.concatenate([*self.words, np.zeros(0, np.int64)]), return_counts=True)
+        place, chunk = np.divmod(held, max(chunks, 1))  # the chunks of each document
+        use = (lang[place] * chunks + chunk) * sources + source[place]
+        order = np.argsort(use, kind="stable")
+        use, place, n = use[order], place[order], n[order]
+        uses = np.flatnonzero(np.diff(use, prepend=-1))  # where a source's documents with a chunk begin
+        row = use // max(sources, 1)
+        rows = np.flatnonzero(np.diff(row, prepend=-1))
+        holders = np.diff(rows, append=len(row))
+        few = holders < least
+
+        def lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
+
+        def named(numbers: dict, places: np.ndarray, kind: pa.DataType) -> pa.Array:
+            return pa.array(list(numbers), kind).take(pa.array(places))
+
+        per_row = np.diff(np.searchsorted(uses, rows), append=len(uses))
+        return pa.record_batch([named(self.langs, row[rows] // max(chunks, 1), pa.string()), named(self.chunks, row[rows] % max(chunks, 1), pa.binary()),
+                                lists(per_row, named(self.sources, use[uses] % max(sources, 1), pa.string())),
+                                lists(per_row, pa.array(np.add.reduceat(n, uses) if len(uses) else n)), pa.array(holders),
+                                lists(np.where(few, holders, 0), pa.array(document[place[np.repeat(few, holders)]]))],
+                               names=["lang", "chunk", "sources", "counts", "holders", "documents"])
+
+
+def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int, most_words: int = 3_000_000) -> DataFrame:
+    """Columns lang, chunk, sources, counts, holders, documents; a chunk has a row from each task that met it."""
     def counted(batches):
-        found = ChunkCounts(least)
+        found = ChunkCounts()
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 found.add(*row)
-            if found.size() > most_chunks:
-                yield from found.batches()
-                found = ChunkCounts(least)
-        yield from found.batches()
+                if found.size > most_words:
+                    yield found.rows(least)
+                    found = ChunkCounts()
+        yield found.rows(least)
 
     rows = docs.select(F.monotonically_increasing_id(), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source)],
                        F.coalesce(F.col(text), F.lit("")).cast("binary"))
     path = fresh_dir(docs.sparkSession, "chunks")
-    rows.mapInArrow(counted, "lang string, source string, chunk binary, n long, documents array<long>").write.parquet(path)
+    rows.mapInArrow(counted, "lang string, chunk binary, sources array<string>, counts array<long>, holders long, documents array<long>").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def terms_of(chunk: Column) -> Column:
-    """The terms in a chunk, in order and with repeats; only A-Z are lower-cased."""
-    return F.regexp_extract_all(F.translate(chunk.cast("string"), UPPER, LOWER), F.lit(TERM), 0)
+def terms_of(chunks: pa.Array) -> pa.ListArray:
+    """The terms in each chunk, in order and with repeats; only A-Z are lower-cased."""
+    pieces = pc.split_pattern_regex(pc.ascii_lower(chunks.cast(pa.string())), BETWEEN_TERMS)
+    is_term = pc.not_equal(pieces.flatten(), "")
+    sizes = np.bincount(pc.list_parent_indices(pieces).filter(is_term), minlength=len(chunks))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pieces.flatten().filter(is_term))
+
+
+def joined(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
+    """Batches brought together up to a number of rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size > most_rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held).combine_chunks()
+
 
+def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each row its chunk's terms, one row per term.
 
-def term_counts(chunks: DataFrame, least: int) -> DataFrame:
+    All rows of a chunk come to the same task, which cuts each different chunk once.
+    """
+    for table in joined(batches, 4 * PART_ROWS):
+        chunks = table["chunk"].chunk(0).dictionary_encode()
+        terms = terms_of(chunks.dictionary).take(chunks.indices)
+        rows = table.drop_columns("chunk").take(pc.list_parent_indices(terms))
+        yield from rows.add_column(1, "term", terms.flatten()).to_batches(max_chunksize=100_000)
+
+
+class TermCounts:
+    """Occurrences of terms by source, and the documents of those not yet known to be in ``least`` of them."""
+
+    def __init__(self, least: int):
+        self.least = least
+        self.uses, self.holders, self.common = [], [], []
+
+    def add(self, rows: pa.RecordBatch):
+        use = pc.list_parent_indices(rows["sources"])
+        self.uses.append(pa.table({"lang": rows["lang"].take(use), "term": rows["term"].take(use),
+                                   "source": rows["sources"].flatten(), "n": rows["counts"].flatten()}))
+        listed = pc.list_parent_indices(rows["documents"])
+        self.holders.append(pa.table({"lang": rows["lang"].take(listed), "term": rows["term"].take(listed), "document": rows["documents"].flatten()}))
+        self.common.append(pa.table({"lang": rows["lang"], "term": rows["term"]}).filter(pc.greater_equal(rows["holders"], self.least)))
+
+    def shrink(self):
+        """Add up what belongs together."""
+        self.uses = [pa.concat_tables(self.uses).group_by(["lang", "term", "source"]).aggregate([("n", "sum")]).rename_columns(["lang", "term", "source", "n"])]
+        common = pa.concat_tables(self.common).group_by(["lang", "term"]).aggregate([])
+        rare = pa.concat_tables(self.holders).join(common, ["lang", "term"], join_type="left anti").group_by(["lang", "term", "document"]).aggregate([])
+        sizes = rare.group_by(["lang", "term"]).aggregate([([], "count_all")])
+        more = sizes.filter(pc.greater_equal(sizes["count_all"], self.least)).select(["lang", "term"])
+        self.common, self.holders = [pa.concat_tables([common, more])], [rare.join(more, ["lang", "term"], join_type="left anti")]
+
+    def size(self) -> int:
+        return sum(table.num_rows for table in self.uses + self.holders)
+
+    def kept(self) -> pa.Table:
+        self.shrink()
+        return self.uses[0].join(self.common[0], ["lang", "term"], join_type="inner").select(["lang", "source", "term", "n"])
+
+
+def term_counts(chunks: DataFrame, least: int, most_rows: int = 4_000_000) -> DataFrame:
     """Columns lang, source, term, n for the terms that at least ``least`` documents of the language hold."""
-    path = fresh_dir(chunks.sparkSession, "terms")
-    chunks.select("chunk").distinct().select("chunk", terms_of(F.col("chunk")).alias("terms")).where(F.size("terms") > 0).write.parquet(path)
-    terms = chunks.sparkSession.read.parquet(path)
-    holders = chunks.select("lang", "chunk", F.explode("documents").alias("document")).join(terms, "chunk")
-    kept = (holders.select("lang", "document", F.explode("terms").alias("term")).distinct()
-            .groupBy("lang", "term").count().where(F.col("count") >= least).select("lang", "term"))
-    used = chunks.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n")).join(terms, "chunk")
-    return (used.select("lang", "source", "n", F.explode("terms").alias("term"))
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"]))
+    def added(batches):
+        found, before = TermCounts(least), 0
+        for batch in batches:
+            found.add(batch)
+            if found.size() > before + most_rows:
+                found.shrink()
+                before = found.size()
+        if found.uses:
+            yield from found.kept().to_batches()
+
+    parts = max(1, -(-chunks.count() // PART_ROWS))
+    return (chunks.repartition(parts, "chunk")
+            .mapInArrow(with_terms, "lang string, term string, sources array<string>, counts array<long>, holders long, documents array<long>")
+            .repartition(parts, "lang", "term").mapInArrow(added, "lang string, source string, term string, n long"))
 
 
 def share(n: str) -> Column:
@@ -148,7 +228,8 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("size"))
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    sources = (chunks.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs.drop("size"), "lang", "left")
+    sources = (chunks.where(F.length("chunk") == 0).select("lang", F.explode("sources").alias("source")).distinct()
+               .join(sizes, ["lang", "source"], "left").join(langs.drop("size"), "lang", "left")
                .na.fill(0, ["size", "terms"]).withColumn("total", F.greatest(F.expr("size + 2 * terms"), F.lit(1))))
     sources = materialize(sources)
     shares = (counts.join(sources.select("lang", "source", "total"), ["lang", "source"])
