@@ -9,7 +9,6 @@ compared term by term, in whole numbers only.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,8 @@ from palate.session import fresh_dir, materialize
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # terms are letters of ASCII and everything beyond ASCII
 SHARE = 1_000_000_000  # shares of a term are counted in parts of this
-PART_ROWS = 500_000  # rows that a task brings together
+USES = ["sources", "counts", "common", "documents"]  # of a chunk or term in a language
+SCHEMA = "lang string, {} {}, sources array<string>, counts array<long>, common boolean, documents array<long>"
 
 
 def numbering() -> defaultdict:
@@ -47,7 +47,7 @@ class ChunkCounts:
         self.size += len(words)
 
     def rows(self, least: int) -> pa.RecordBatch:
-        """One row per language and chunk; its documents are listed where they are fewer than ``least``."""
+        """One row per language and chunk, common if ``least`` documents hold it; else they are listed."""
         document, lang, source = np.array(self.documents, np.int64).reshape(-1, 3).T
         chunks, sources = len(self.chunks), len(self.sources)
         place = np.repeat(np.arange(len(document)), list(map(len, self.words)))
@@ -71,13 +71,13 @@ class ChunkCounts:
         per_row = np.diff(np.searchsorted(uses, rows), append=len(uses))
         return pa.record_batch([named(self.langs, row[rows] // max(chunks, 1), pa.string()), named(self.chunks, row[rows] % max(chunks, 1), pa.binary()),
                                 lists(per_row, named(self.sources, use[uses] % max(sources, 1), pa.string())),
-                                lists(per_row, pa.array(np.add.reduceat(n, uses) if len(uses) else n)), pa.array(holders),
+                                lists(per_row, pa.array(np.add.reduceat(n, uses) if len(uses) else n)), pa.array(~few),
                                 lists(np.where(few, holders, 0), pa.array(document[place[np.repeat(few, holders)]]))],
-                               names=["lang", "chunk", "sources", "counts", "holders", "documents"])
+                               names=["lang", "chunk", *USES])
 
 
 def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int, most_words: int = 3_000_000) -> DataFrame:
-    """Columns lang, chunk, sources, counts, holders, documents; a chunk has a row from each task that met it."""
+    """Columns lang, chunk and those of ``USES``; a chunk has a row from each task that met it."""
     def counted(batches):
         found = ChunkCounts()
         for batch in batches:
@@ -90,9 +90,7 @@ def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int,
 
     rows = docs.select(F.monotonically_increasing_id(), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source)],
                        F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    path = fresh_dir(docs.sparkSession, "chunks")
-    rows.mapInArrow(counted, "lang string, chunk binary, sources array<string>, counts array<long>, holders long, documents array<long>").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return rows.mapInArrow(counted, SCHEMA.format("chunk", "binary"))
 
 
 def terms_of(chunks: pa.Array) -> pa.ListArray:
@@ -103,84 +101,87 @@ def terms_of(chunks: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pieces.flatten().filter(is_term))
 
 
-def joined(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
-    """Batches brought together up to a number of rows."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size > most_rows:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, size = [], 0
-    if size:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row its chunk's terms, one row per term.
-
-    All rows of a chunk come to the same task, which cuts each different chunk once.
-    """
-    for table in joined(batches, 4 * PART_ROWS):
-        chunks = table["chunk"].chunk(0).dictionary_encode()
-        terms = terms_of(chunks.dictionary).take(chunks.indices)
-        rows = table.drop_columns("chunk").take(pc.list_parent_indices(terms))
-        yield from rows.add_column(1, "term", terms.flatten()).to_batches(max_chunksize=100_000)
+def keys(table: pa.Table) -> pa.Array:
+    """Language and term of each row as one text; no term holds the sign between them."""
+    found = pc.binary_join_element_wise(table["term"], table["lang"], " ")
+    return found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
 
 
 class TermCounts:
-    """Occurrences of terms by source, and the documents of those not yet known to be in ``least`` of them."""
+    """What is known of terms by language: occurrences in each source, and their documents until ``least`` are found."""
 
     def __init__(self, least: int):
         self.least = least
         self.uses, self.holders, self.common = [], [], []
-
-    def add(self, rows: pa.RecordBatch):
-        use = pc.list_parent_indices(rows["sources"])
-        self.uses.append(pa.table({"lang": rows["lang"].take(use), "term": rows["term"].take(use),
-                                   "source": rows["sources"].flatten(), "n": rows["counts"].flatten()}))
-        listed = pc.list_parent_indices(rows["documents"])
-        self.holders.append(pa.table({"lang": rows["lang"].take(listed), "term": rows["term"].take(listed), "document": rows["documents"].flatten()}))
-        self.common.append(pa.table({"lang": rows["lang"], "term": rows["term"]}).filter(pc.greater_equal(rows["holders"], self.least)))
+        self.size = self.shrunk = 0
+
+    def add(self, rows: pa.Table):
+        names = rows.select(["lang", "term"])
+        for column, parts, values in (("sources", self.uses, {"source": "sources", "n": "counts"}), ("documents", self.holders, {"document": "documents"})):
+            lists = rows[column].combine_chunks()
+            found = names.take(pc.list_parent_indices(lists))
+            for name, values_of in values.items():
+                found = found.append_column(name, rows[values_of].combine_chunks().flatten())
+            parts.append(found)
+            self.size += found.num_rows
+        self.common.append(names.filter(rows["common"]))
+        if self.size > 2 * self.shrunk + 4_000_000:
+            self.shrink()
 
     def shrink(self):
-        """Add up what belongs together."""
-        self.uses = [pa.concat_tables(self.uses).group_by(["lang", "term", "source"]).aggregate([("n", "sum")]).rename_columns(["lang", "term", "source", "n"])]
-        common = pa.concat_tables(self.common).group_by(["lang", "term"]).aggregate([])
-        rare = pa.concat_tables(self.holders).join(common, ["lang", "term"], join_type="left anti").group_by(["lang", "term", "document"]).aggregate([])
-        sizes = rare.group_by(["lang", "term"]).aggregate([([], "count_all")])
-        more = sizes.filter(pc.greater_equal(sizes["count_all"], self.least)).select(["lang", "term"])
-        self.common, self.holders = [pa.concat_tables([common, more])], [rare.join(more, ["lang", "term"], join_type="left anti")]
-
-    def size(self) -> int:
-        return sum(table.num_rows for table in self.uses + self.holders)
-
-    def kept(self) -> pa.Table:
+        """Add up what belongs together; documents of terms that are known to be common are no longer needed."""
+        both = ["lang", "term"]
+        uses = pa.concat_tables(self.uses).group_by([*both, "source"]).aggregate([("n", "sum")]).rename_columns([*both, "source", "n"])
+        common = pa.concat_tables(self.common).group_by(both).aggregate([])
+        rare = pa.concat_tables(self.holders)
+        rare = rare.filter(pc.invert(pc.is_in(keys(rare), keys(common)))).group_by([*both, "document"]).aggregate([])
+        sizes = rare.group_by(both).aggregate([([], "count_all")])
+        more = sizes.filter(pc.greater_equal(sizes["count_all"], self.least)).select(both)
+        self.uses, self.common = [uses], [pa.concat_tables([common, more])]
+        self.holders = [rare.filter(pc.invert(pc.is_in(keys(rare), keys(more))))]
+        self.size = self.shrunk = uses.num_rows + rare.num_rows
+
+    def rows(self) -> pa.Table:
+        """One row per language and term, in the columns that ``add`` takes."""
         self.shrink()
-        return self.uses[0].join(self.common[0], ["lang", "term"], join_type="inner").select(["lang", "source", "term", "n"])
+        found = self.uses[0].group_by(["lang", "term"]).aggregate([("source", "list"), ("n", "list")])
+        held = self.holders[0].group_by(["lang", "term"]).aggregate([("document", "list")])
+        name = keys(found)
+        return pa.table({"lang": found["lang"], "term": found["term"], "sources": found["source_list"], "counts": found["n_list"],
+                         "common": pc.is_in(name, keys(self.common[0])), "documents": held["document_list"].take(pc.index_in(name, keys(held)))})
 
 
-def term_counts(chunks: DataFrame, least: int, most_rows: int = 4_000_000) -> DataFrame:
-    """Columns lang, source, term, n for the terms that at least ``least`` documents of the language hold."""
+def term_counts(chunks: DataFrame, least: int, parts: int) -> DataFrame:
+    """Columns lang, term, sources, counts for the terms that at least ``least`` documents of the language hold.
+
+    All rows of a chunk come to one task, which cuts each different chunk
+    once; then all rows of a term do.
+    """
+    def cut(batches):
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held)
+            chunks = table["chunk"].combine_chunks().dictionary_encode()
+            terms = terms_of(chunks.dictionary).take(chunks.indices)
+            found = TermCounts(least)
+            found.add(table.take(pc.list_parent_indices(terms)).drop_columns("chunk").append_column("term", terms.flatten()))
+            yield from found.rows().to_batches(max_chunksize=100_000)
+
     def added(batches):
-        found, before = TermCounts(least), 0
+        found = TermCounts(least)
         for batch in batches:
-            found.add(batch)
-            if found.size() > before + most_rows:
-                found.shrink()
-                before = found.size()
+            found.add(pa.Table.from_batches([batch]))
         if found.uses:
-            yield from found.kept().to_batches()
+            rows = found.rows()
+            yield from rows.filter(rows["common"]).select(["lang", "term", "sources", "counts"]).to_batches(max_chunksize=100_000)
 
-    parts = max(1, -(-chunks.count() // PART_ROWS))
-    return (chunks.repartition(parts, "chunk")
-            .mapInArrow(with_terms, "lang string, term string, sources array<string>, counts array<long>, holders long, documents array<long>")
-            .repartition(parts, "lang", "term").mapInArrow(added, "lang string, source string, term string, n long"))
+    return (chunks.repartition(parts, "chunk").mapInArrow(cut, SCHEMA.format("term", "string"))
+            .repartition(parts, "lang", "term").mapInArrow(added, "lang string, term string, sources array<string>, counts array<long>"))
 
 
-def share(n: str) -> Column:
+def share(n: str, total: str) -> Column:
     """1 + floor(SHARE x (n + 2) / total), exact for counts of any size."""
-    return F.expr(f"1 + (cast({n} + 2 as decimal(20,0)) * {SHARE}) div total")
+    return F.expr(f"1 + (cast({n} + 2 as decimal(20,0)) * {SHARE}) div {total}")
 
 
 def ranked(rows: DataFrame, part: str, most: int | None = None) -> DataFrame:
@@ -190,26 +191,36 @@ def ranked(rows: DataFrame, part: str, most: int | None = None) -> DataFrame:
     return found if most is None else found.where(F.col("rank") <= most)
 
 
+def shares(n: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """As ``share``, by long division in steps that fit into a long."""
+    found, rest = np.divmod(n + 2, totals)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, totals)
+        found = found * 1000 + digits
+    return found + 1
+
+
 def pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
     """Differences between all sources of a language, summed over the terms of one block.
 
-    Rows without a term give a source's share of terms that it doesn't use.
+    Rows with a source give its total; the others are terms with their counts by source.
     """
-    unused = rows[rows["term"].isna()].sort_values("source")
-    used = rows[rows["term"].notna()]
-    place, terms = pd.factorize(used["term"])
-    shares = np.repeat(unused["p"].to_numpy(np.int64)[:, None], len(terms), axis=1)
-    names = unused["source"].to_numpy(object)
-    shares[pd.Index(names).get_indexer(used["source"]), place] = used["p"]
-    found = []
-    for i, own in enumerate(shares):
-        values = ((own - shares) ** 2 // (own + shares)).sum(axis=1)
+    totals = rows[rows["source"].notna()]
+    names, total = totals["source"].to_numpy(object), totals["total"].to_numpy(np.int64)[:, None]
+    terms = rows[rows["source"].isna()]
+    counts = np.zeros((len(names), len(terms)), np.int64)
+    if len(terms):
+        used = np.concatenate(terms["sources"].to_list())
+        counts[pd.Index(names).get_indexer(used), np.repeat(np.arange(len(terms)), terms["sources"].map(len))] = np.concatenate(terms["counts"].to_list())
+    found, share_of = [], shares(counts, total)
+    for i, own in enumerate(share_of):
+        values = ((own - share_of) ** 2 // (own + share_of)).sum(axis=1)
         found.append(pd.DataFrame({"lang": rows["lang"].iloc[0], "source": names[i], "item": names, "value": values}).drop(index=i))
     return pd.concat(found)
 
 
 def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", least_documents: int = 10,
-                  top_terms: int = 10, block_cells: int = 1 << 21) -> DataFrame:
+                  top_terms: int = 10, block_cells: int = 1 << 21, part_rows: int = 8000) -> DataFrame:
     """Columns lang, source, part, item, value, rank: how each source differs from the others of its language.
 
     Part ``pair`` has a row for every other source, the most different one first.
@@ -222,30 +233,31 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     the language hold them.  Null languages, sources and texts count as
     empty; repeated rows are documents of their own; other columns are
     ignored.  Sources without any term still have their rows, and ties go to the smaller item.
+    Chunks are brought together in a task for every ``part_rows`` documents.
     """
-    chunks = count_chunks(docs, lang, source, text, least_documents)
-    counts = materialize(term_counts(chunks, least_documents))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("size"))
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    sources = (chunks.where(F.length("chunk") == 0).select("lang", F.explode("sources").alias("source")).distinct()
-               .join(sizes, ["lang", "source"], "left").join(langs.drop("size"), "lang", "left")
-               .na.fill(0, ["size", "terms"]).withColumn("total", F.greatest(F.expr("size + 2 * terms"), F.lit(1))))
-    sources = materialize(sources)
-    shares = (counts.join(sources.select("lang", "source", "total"), ["lang", "source"])
-              .select("lang", "source", "term", share("n").alias("p")))
-
-    # A block holds some terms of a language with their shares in all of its sources.
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "terms")
+    parts = max(1, -(-docs.count() // part_rows))
+    term_counts(count_chunks(docs, lang, source, text, least_documents), least_documents, parts).write.parquet(path)
+    counts = spark.read.parquet(path)
+    everywhere = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    langs = (counts.groupBy("lang").agg(F.count("*").alias("terms"), F.sum(everywhere).alias("size"))
+             .select("lang", "terms", F.expr("size + 2 * terms").alias("usual_total")))
+    by_source = counts.select("lang", "term", everywhere.alias("usual_n"), F.inline(F.arrays_zip("sources", "counts"))).toDF("lang", "term", "usual_n", "source", "n")
+    sizes = by_source.groupBy("lang", "source").agg(F.sum("n").alias("size"))
+    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"))]).distinct()
+    sources = materialize(named.join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["size", "terms"])
+                          .withColumn("total", F.greatest(F.expr("size + 2 * terms"), F.lit(1))))
+
+    # A block holds some terms of a language with their counts in all of its sources.
     cells = F.max("terms").cast("double") * F.count("*")
-    blocks = sources.groupBy("lang").agg(F.greatest(F.ceil(cells / block_cells), F.lit(1)).alias("blocks"))
-    used = shares.join(blocks, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", "p")
-    unused = (sources.join(blocks, "lang")
-              .select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", share("0").alias("p")))
-    pairs = (used.unionByName(unused, allowMissingColumns=True).groupBy("lang", "block")
+    blocks = materialize(sources.groupBy("lang").agg(F.greatest(F.ceil(cells / block_cells), F.lit(1)).alias("blocks")))
+    terms = counts.join(blocks, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "sources", "counts")
+    totals = sources.join(blocks, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "total")
+    pairs = (terms.unionByName(totals, allowMissingColumns=True).groupBy("lang", "block")
              .applyInPandas(pair_sums, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
-    usual = kept.join(langs.select("lang", F.expr("size + 2 * terms").alias("total")), "lang").select("lang", "term", share("n").alias("q"))
-    terms = (shares.join(usual, ["lang", "term"]).where("p > q")
-             .select("lang", "source", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value")))
-    return ranked(pairs, "pair").unionByName(ranked(terms, "term", top_terms))
+    above = (by_source.join(sources.select("lang", "source", "total", "usual_total"), ["lang", "source"])
+             .select("lang", "source", F.col("term").alias("item"), share("n", "total").alias("p"), share("usual_n", "usual_total").alias("q"))
+             .where("p > q").withColumn("value", F.expr("(p - q) * (p - q) div (p + q)")))
+    return ranked(pairs, "pair").unionByName(ranked(above, "term", top_terms))
