@@ -32,6 +32,11 @@ def numbering() -> defaultdict:
     return numbers
 
 
+def in_pieces(table: pa.Table) -> list[pa.RecordBatch]:
+    """Small batches, since both sides hold a batch while it is handed over."""
+    return table.to_batches(max_chunksize=20_000)
+
+
 class ChunkCounts:
     """Chunks of documents, counted by language and source."""
 
@@ -43,15 +48,18 @@ class ChunkCounts:
         """An empty chunk leads each text, so that no source gets lost."""
         self.documents.append((document, self.langs[lang], self.sources[source]))
         words = [b"", *text.split()]  # bytes know ASCII white space only, as wanted
-        self.words.append(np.fromiter(map(self.chunks.__getitem__, words), np.int64, len(words)))
+        self.words.append(np.fromiter(map(self.chunks.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
-    def rows(self, least: int) -> pa.RecordBatch:
+    def rows(self, least: int) -> pa.Table:
         """One row per language and chunk, common if ``least`` documents hold it; else they are listed."""
         document, lang, source = np.array(self.documents, np.int64).reshape(-1, 3).T
         chunks, sources = len(self.chunks), len(self.sources)
         place = np.repeat(np.arange(len(document)), list(map(len, self.words)))
-        held, n = np.unique(place * chunks + np.concatenate([*self.words, np.zeros(0, np.int64)]), return_counts=True)
+        place *= chunks
+        place += np.concatenate([*self.words, np.zeros(0, np.int32)])
+        self.words = []
+        held, n = np.unique(place, return_counts=True)
         place, chunk = np.divmod(held, max(chunks, 1))  # the chunks of each document
         use = (lang[place] * chunks + chunk) * sources + source[place]
         order = np.argsort(use, kind="stable")
@@ -69,11 +77,11 @@ class ChunkCounts:
             return pa.array(list(numbers), kind).take(pa.array(places))
 
         per_row = np.diff(np.searchsorted(uses, rows), append=len(uses))
-        return pa.record_batch([named(self.langs, row[rows] // max(chunks, 1), pa.string()), named(self.chunks, row[rows] % max(chunks, 1), pa.binary()),
-                                lists(per_row, named(self.sources, use[uses] % max(sources, 1), pa.string())),
-                                lists(per_row, pa.array(np.add.reduceat(n, uses) if len(uses) else n)), pa.array(~few),
-                                lists(np.where(few, holders, 0), pa.array(document[place[np.repeat(few, holders)]]))],
-                               names=["lang", "chunk", *USES])
+        return pa.table([named(self.langs, row[rows] // max(chunks, 1), pa.string()), named(self.chunks, row[rows] % max(chunks, 1), pa.binary()),
+                         lists(per_row, named(self.sources, use[uses] % max(sources, 1), pa.string())),
+                         lists(per_row, pa.array(np.add.reduceat(n, uses) if len(uses) else n)), pa.array(~few),
+                         lists(np.where(few, holders, 0), pa.array(document[place[np.repeat(few, holders)]]))],
+                        names=["lang", "chunk", *USES])
 
 
 def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int, most_words: int = 3_000_000) -> DataFrame:
@@ -84,9 +92,9 @@ def count_chunks(docs: DataFrame, lang: str, source: str, text: str, least: int,
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 found.add(*row)
                 if found.size > most_words:
-                    yield found.rows(least)
+                    yield from in_pieces(found.rows(least))
                     found = ChunkCounts()
-        yield found.rows(least)
+        yield from in_pieces(found.rows(least))
 
     rows = docs.select(F.monotonically_increasing_id(), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source)],
                        F.coalesce(F.col(text), F.lit("")).cast("binary"))
@@ -165,7 +173,7 @@ def term_counts(chunks: DataFrame, least: int, parts: int) -> DataFrame:
             terms = terms_of(chunks.dictionary).take(chunks.indices)
             found = TermCounts(least)
             found.add(table.take(pc.list_parent_indices(terms)).drop_columns("chunk").append_column("term", terms.flatten()))
-            yield from found.rows().to_batches(max_chunksize=100_000)
+            yield from in_pieces(found.rows())
 
     def added(batches):
         found = TermCounts(least)
@@ -173,7 +181,7 @@ def term_counts(chunks: DataFrame, least: int, parts: int) -> DataFrame:
             found.add(pa.Table.from_batches([batch]))
         if found.uses:
             rows = found.rows()
-            yield from rows.filter(rows["common"]).select(["lang", "term", "sources", "counts"]).to_batches(max_chunksize=100_000)
+            yield from in_pieces(rows.filter(rows["common"]).select(["lang", "term", "sources", "counts"]))
 
     return (chunks.repartition(parts, "chunk").mapInArrow(cut, SCHEMA.format("term", "string"))
             .repartition(parts, "lang", "term").mapInArrow(added, "lang string, term string, sources array<string>, counts array<long>"))
