@@ -228,7 +228,7 @@ def pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", least_documents: int = 10,
-                  top_terms: int = 10, block_cells: int = 1 << 21, part_rows: int = 8000) -> DataFrame:
+                  top_terms: int = 10, block_cells: int = 1 << 21, part_rows: int = 4000) -> DataFrame:
     """Columns lang, source, part, item, value, rank: how each source differs from the others of its language.
 
     Part ``pair`` has a row for every other source, the most different one first.
