@@ -575,8 +575,7 @@ def reduce_dimensions(spark, root, n=1000, min_reviews=3):
 # --------------------------------------------------------------- streaming
 
 def _streamed(spark, root, name, columns=None):
-    base = fresh_dir(spark, name)
-    return latest_reviews_stream(spark, _path(root, "reviews"), f"{base}/table", f"{base}/checkpoint", columns)
+    return latest_reviews_stream(spark, _path(root, "reviews"), fresh_dir(spark, name), columns)
 
 
 def stream_latest_reviews(spark, root):
@@ -606,8 +605,7 @@ def stream_user_term_counts(spark, root):
 
 def stream_word_count(spark, root):
     """Word counts over every delivered review text, as a stream."""
-    base = fresh_dir(spark, "stream_word_count")
-    return word_count_stream(spark, _path(root, "reviews"), f"{base}/table", f"{base}/checkpoint")
+    return word_count_stream(spark, _path(root, "reviews"), fresh_dir(spark, "stream_word_count"))
 
 
 def merge_review_updates(spark, root):

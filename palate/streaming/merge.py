@@ -1,11 +1,10 @@
 """Upsert a growing feed into a keyed table in successive batches.
 
-The feed is cut into batches of whole ingestion months.  A record beside the
-table says what each batch covered: the months, their numbers of feed rows and
-their latest ``ingested_at``.  A month that has changed since, or was never merged, is
-merged (again); repeats are harmless, since a row replaces the stored one
-only when it is later.  A run that stops part-way therefore resumes with what is missing.
-At the end the log is folded into one table with one row per review.
+The table has a partition for each ingestion month, and the feed is taken in by
+batches of whole months.  A record beside the table says what was merged: the months,
+their numbers of feed rows and their latest ``ingested_at``.  A month that has
+changed since, or was never merged, replaces its partition.  A run that stops
+part-way therefore resumes with what is missing, and nothing is stored twice.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from palate.operators.reviews import REVIEW_COLUMNS, current_reviews
-from palate.streaming.logs import BatchLog
 
 
 def months_of(feed: DataFrame) -> DataFrame:
@@ -54,21 +52,26 @@ def rows_in(feed: DataFrame, months: list[Row]) -> DataFrame:
                       & F.trunc(at, "month").isin([r.month for r in months]))
 
 
+def replace_months(rows: DataFrame, path: str) -> None:
+    """Write the partitions of the months in ``rows``; other months stay as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
 def merge_in_batches(spark: SparkSession, feed: DataFrame, root: str, stop_after: int | None = None,
                      rows_per_batch: int = 100_000_000) -> DataFrame:
     """Apply new and changed months in order; returns the keyed table of current versions.
 
     A stopped run repeats at most one batch, so ``rows_per_batch`` weighs lost work against the number of jobs.
     """
-    log, record = BatchLog(spark, f"{root}/reviews"), BatchLog(spark, f"{root}/merged")
-    covered = record.read()
-    merged = set() if covered is None else {(r.month, r.n, r.latest) for r in covered.collect()}
+    table, record = f"{root}/reviews", f"{root}/merged"
     found = months_of(feed).orderBy("month")
+    replace_months(found.limit(0), record)  # makes an empty record for the first run
+    merged = {(r.month, r.n, r.latest) for r in spark.read.schema(found.schema).parquet(record).collect()}
     todo = [r for r in found.collect() if (r.month, r.n, r.latest) not in merged]
+    month = F.trunc("ingested_at", "month").alias("month")
     for months in grouped(todo, rows_per_batch)[:stop_after]:
-        batch = max([0, *log.committed()]) + 1
-        log.append(batch, current_reviews(rows_in(feed, months)))
-        record.append(batch, spark.createDataFrame(months, found.schema).coalesce(1))
-    log.compact(current_reviews)
-    table = log.read()
-    return current_reviews(feed.limit(0)) if table is None else table.select(*REVIEW_COLUMNS)
+        # An older version is left out only for a later one, which stays in the feed and so in its own month.
+        replace_months(current_reviews(rows_in(feed, months)).select("*", month), table)
+        replace_months(spark.createDataFrame(months, found.schema).coalesce(1), record)
+    replace_months(current_reviews(feed.limit(0)).select("*", month), table)
+    return current_reviews(spark.read.schema(feed.select(*REVIEW_COLUMNS).schema).parquet(table))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from palate.operators.reviews import current_reviews
 from palate.sources.tables import REVIEWS
+from palate.streaming import feed as feed_module
 from palate.streaming.feed import latest_reviews_stream, word_count_stream
-from palate.streaming.logs import BatchLog
 from palate.streaming.merge import merge_in_batches
 
 
@@ -45,25 +46,27 @@ def _as_set(df, cols):
     return {tuple(r[c] for c in cols) for r in df.collect()}
 
 
+def _files(folder):
+    return sum(len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(folder))
+
+
 def test_stream_restart_after_a_failure_mid_batch_matches_batch(spark, monkeypatch):
     feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     n_parts = _write_parts(spark, feed, f"{base}/src")
-    table, append = f"{base}/table", BatchLog.append
+    root, write = f"{base}/out", feed_module.write_batch
 
-    def failing(log, batch, rows):
-        # A failure made up for the test: the third batch is written, but the job dies before it is committed.
+    def failing(rows, root, batch):
+        # A failure made up for the test: the third batch writes some rows, but the job dies before it ends.
+        write(rows.limit(1) if batch == 2 else rows, root, batch)
         if batch == 2:
-            rows.write.parquet(f"{log.path}/batch={batch}")
             raise RuntimeError("simulated executor loss")
-        append(log, batch, rows)
 
-    monkeypatch.setattr(BatchLog, "append", failing)
+    monkeypatch.setattr(feed_module, "write_batch", failing)
     with pytest.raises(Exception):
-        latest_reviews_stream(spark, f"{base}/src/*", table, f"{base}/checkpoint", files_per_batch=1)
-    assert len(BatchLog(spark, table).committed()) == 2
-    monkeypatch.setattr(BatchLog, "append", append)
-    current = latest_reviews_stream(spark, f"{base}/src/*", table, f"{base}/checkpoint", files_per_batch=1)
-    assert len(BatchLog(spark, table).committed()) == n_parts
+        latest_reviews_stream(spark, f"{base}/src/*", root, files_per_batch=1)
+    monkeypatch.setattr(feed_module, "write_batch", write)
+    current = latest_reviews_stream(spark, f"{base}/src/*", root, files_per_batch=1)
+    assert len([d for d in os.listdir(f"{root}/updates") if d.startswith("batch=")]) == n_parts
     cols = ["review_id", "user_id", "business_id", "stars", "text", "ingested_at"]
     assert current.count() == 5 and _as_set(current, cols) == _as_set(current_reviews(feed), cols)
 
@@ -72,12 +75,13 @@ def test_stream_takes_edits_that_arrive_after_a_run(spark):
     feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cols = ["review_id", "business_id", "stars", "ingested_at"]
     feed.where("ingested_at < '2015-03-01'").coalesce(1).write.parquet(f"{base}/src/a")
-    first = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint", cols)
+    first = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/out", cols)
     assert ("r2", "b1") in _as_set(first, cols[:2])
     feed.where("ingested_at >= '2015-03-01'").coalesce(1).write.parquet(f"{base}/src/b")
-    for _ in range(2):  # the second time nothing is new
-        current = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint", cols)
+    for _ in range(2):  # the second time nothing is new, and nothing is written
+        current = latest_reviews_stream(spark, f"{base}/src/*", f"{base}/out", cols)
         assert current.count() == 5 and _as_set(current, cols) == _as_set(current_reviews(feed), cols)
+        assert len(os.listdir(f"{base}/out/updates")) == 2
 
 
 def test_batch_merge_resumes_after_stop(spark):
@@ -86,7 +90,9 @@ def test_batch_merge_resumes_after_stop(spark):
     partial = merge_in_batches(spark, feed, base, stop_after=2, rows_per_batch=1)
     assert {r.review_id for r in partial.collect()} == {"r1", "r2", "r3"}
     final = merge_in_batches(spark, feed, base)
+    files = _files(base)
     again = merge_in_batches(spark, feed, base)
+    assert _files(base) == files  # a run without news stores nothing
     cols = ["review_id", "business_id", "stars", "ingested_at"]
     assert _as_set(final, cols) == _as_set(current_reviews(feed), cols) == _as_set(again, cols)
 
@@ -110,12 +116,11 @@ def test_merge_keeps_rows_without_ingestion_time(spark):
     assert _as_set(merged, cols) == _as_set(current_reviews(feed), cols) | {("r6", "b2", "3", None)}
 
 
-def test_word_counts_restart_and_refuse_a_new_checkpoint(spark):
+def test_word_counts_go_on_after_a_restart(spark):
     feed, base = _feed(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed.where("review_id < 'r3'").coalesce(1).write.parquet(f"{base}/src/a")
-    word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint")
+    word_count_stream(spark, f"{base}/src/*", f"{base}/out")
     feed.where("review_id >= 'r3'").coalesce(1).write.parquet(f"{base}/src/b")
-    counts = word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/checkpoint")
-    assert {("good", 2), ("bad", 2), ("fine", 1), ("late", 1)} <= _as_set(counts, ["word", "count"])
-    with pytest.raises(Exception, match="another stream"):
-        word_count_stream(spark, f"{base}/src/*", f"{base}/table", f"{base}/other")
+    expected = {("good", 2), ("bad", 2), ("fine", 1), ("late", 1)}
+    for root in (f"{base}/out", f"{base}/other"):  # another root counts everything from the start
+        assert expected <= _as_set(word_count_stream(spark, f"{base}/src/*", root), ["word", "count"])
