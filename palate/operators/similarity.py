@@ -164,6 +164,43 @@ def self_cosine_pairs(docs: DataFrame, keys: list[str],
             .select("_l.*", *[F.col(f"_r.{k}").alias(f"r_{k}") for k in keys], "score"))
 
 
+def rare_parts(normed: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """The rarer terms of each document, without which no cosine can reach ``threshold``.
+
+    Terms are taken from the most common to the rarest; those before the
+    length of what was taken reaches the threshold are left out.  Adds
+    ``_rest``, the length of what is left out.  ``normed`` has documents of unit length.
+    """
+    common = normed.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    order = Window.partitionBy(*keys).orderBy(F.desc("_df"), "term").rowsBetween(Window.unboundedPreceding, 0)
+    rows = normed.join(common, "term").withColumn("_square", F.sum(F.col("weight") * F.col("weight")).over(order))
+    outside = F.sqrt(F.greatest(F.min(F.col("_square") - F.col("weight") * F.col("weight")).over(Window.partitionBy(*keys)), F.lit(0.0)))
+    return rows.where(F.col("_square") >= threshold * threshold).select(*keys, "term", "weight", outside.alias("_rest"))
+
+
+def similar_pairs(docs: DataFrame, keys: list[str], threshold: float, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """The pairs of :func:`self_cosine_pairs` whose score is at least ``threshold``, without scoring the others.
+
+    The rarest term that two documents share lies in the rare parts of both,
+    or their cosine falls short: all they share would then be in a part that is shorter than the threshold.
+    So only rare parts are joined, which leaves out the common terms that
+    nearly all pairs share.  What a pair has in common there, plus the longer of the parts left out,
+    bounds its cosine; pairs that may still reach the threshold are scored in full.
+    """
+    least = max(threshold - 1e-6, 0.0)  # scores are compared after rounding
+    normed = materialize(l2_normalize(docs.withColumn("_doc", F.struct(*keys)), "_doc").drop("_doc"))
+    rare = materialize(rare_parts(normed, keys, least))
+    others = [f"r_{k}" for k in keys]
+    rest = rare.select(*keys, "_rest").distinct()
+    shared = pair_dot(rare, rare, keys, keys, pairs_per_task=pairs_per_task, pair_filter=F.struct(*keys) < F.struct(*others))
+    found = (shared.join(rest, keys).join(rest.toDF(*others, "_r_rest"), others)
+             .where(F.col("dot") + F.greatest("_rest", "_r_rest") >= least).select(*keys, *others))
+    right = normed.select(*[F.col(k).alias(o) for k, o in zip(keys, others)], "term", F.col("weight").alias("_other"))
+    return (found.join(normed, keys).join(right, [*others, "term"]).groupBy(*keys, *others)
+            .agg(F.round(F.sum(F.col("weight") * F.col("_other")), 6).alias("score"))
+            .where((F.col("score") >= threshold) & (F.col("score") > 0)))
+
+
 def cross_side_pairs(pairs: DataFrame, left: str = "user", right: str = "business") -> DataFrame:
     """The block of an all-pairs result between two sides, oriented left to right.
 

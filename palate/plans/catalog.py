@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from palate.functions.text import is_positive_rating, is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
-from palate.operators import behaviour, factors, listings, profiles, reviews as rv, sampling, similarity, text, vectors
+from palate.operators import behaviour, factors, listings, phrases, profiles, reviews as rv, sampling, similarity, text, vectors
 from palate.plans import evaluate, jobs
 from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
@@ -388,6 +388,14 @@ def clean_reviews(spark, root):
     return spark.read.parquet(out)
 
 
+def review_phrases(spark, root):
+    """Neighbouring words that belong together; also writes each review's text with its phrases as single terms."""
+    cur = materialize(_current_text(spark, root))
+    found = materialize(phrases.find_phrases(cur, Tables(spark, root).stop_words))
+    phrases.join_phrases(cur, found).write.parquet(fresh_dir(spark, "review_phrases"))
+    return found
+
+
 # ------------------------------------------------------------------ vectors
 
 def _sides(spark, root, lo=3, hi=None, n=None, min_reviews=3) -> tuple[Side, Side]:
@@ -476,24 +484,25 @@ def _documents(spark, root, lo, hi, min_reviews):
                                    F.col("business_id").alias("id"), "term", "weight")))
 
 
-def all_pairs_cosine(spark, root, lo=100, hi=100, min_reviews=1000):
-    """Exact cosine of every pair of user and business documents."""
-    pairs = similarity.self_cosine_pairs(_documents(spark, root, lo, hi, min_reviews),
-                                         ["side", "id"])
+def _pair_columns(pairs):
     return pairs.select(F.col("side").alias("left_side"), F.col("id").alias("left_id"),
                         F.col("r_side").alias("right_side"), F.col("r_id").alias("right_id"),
                         "score")
 
 
+def all_pairs_cosine(spark, root, lo=100, hi=100, min_reviews=1000):
+    """Exact cosine of every pair of user and business documents."""
+    return _pair_columns(similarity.self_cosine_pairs(_documents(spark, root, lo, hi, min_reviews), ["side", "id"]))
+
+
 def neighbour_lists(spark, root, lo=100, hi=100, min_reviews=1000):
     """Ranked neighbour list per document."""
     return similarity.neighbour_lists(all_pairs_cosine(spark, root, lo, hi, min_reviews))
 
 
 def threshold_similarity(spark, root, threshold=0.8, lo=100, hi=100, min_reviews=1000):
-    """Document pairs whose exact cosine reaches the threshold."""
-    return all_pairs_cosine(spark, root, lo, hi, min_reviews) \
-        .where(F.col("score") >= F.lit(threshold))
+    """Document pairs whose exact cosine reaches the threshold; pairs that can't reach it are not scored."""
+    return _pair_columns(similarity.similar_pairs(_documents(spark, root, lo, hi, min_reviews), ["side", "id"], threshold))
 
 
 def best_match(spark, root, lo=100, hi=100, min_reviews=1000):

@@ -68,6 +68,33 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load a CSV export of which some records are damaged; returns the table of the good ones.
+
+    A record is damaged if it has too few or too many fields, or a value
+    that its column's type can't hold.  Damaged records go to
+    ``quarantine_path`` as delivered (``record``), with what is wrong with
+    them (``reason``).  Fields come in the order of ``schema`` under a header line; empty texts are null.
+    The files are parsed once, into ``table_path``, where damaged records have a partition of their own.
+    """
+    names = [f.name for f in schema]
+    raw = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_record", T.StringType())]))
+           .options(**CSV_READ_OPTIONS | {"mode": "PERMISSIVE"}, columnNameOfCorruptRecord="_record", timestampNTZFormat=TIMESTAMP_FORMAT,
+                    timestampFormat=TIMESTAMP_FORMAT, multiLine=has_line_breaks(spark, path)).csv(path))
+    raw.withColumn("_damaged", F.col("_record").isNotNull()).write.partitionBy("_damaged").parquet(table_path)
+    parsed = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("_damaged", T.BooleanType())])).parquet(table_path)
+
+    # Read a damaged record again as texts, with room for one field more.
+    as_text = ", ".join(f"`{n}` string" for n in [*names, "_more"])
+    fields = F.from_csv("_record", F.lit(as_text), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    unread = [F.when(F.col(f"f.{f.name}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name)) for f in schema if f.dataType != T.StringType()]
+    reason = (F.when(F.col("f._more").isNotNull(), F.lit("too many fields"))
+              .when(F.size(F.filter(F.array(*unread), lambda n: n.isNotNull())) > 0, F.concat(F.lit("unreadable "), F.concat_ws(", ", *unread)))
+              .otherwise(F.lit("too few fields")))
+    parsed.where("_damaged").withColumn("f", fields).select(F.col("_record").alias("record"), reason.alias("reason")).write.parquet(quarantine_path)
+    return parsed.where("NOT _damaged").select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == T.StringType() else f.name for f in schema])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text corpus, one row per line in column ``value``."""
     return spark.read.text(path)
