@@ -91,20 +91,17 @@ def _deletion_keys(df: DataFrame, word: str) -> DataFrame:
         .select("*", F.col("_d.key").alias("key"), F.col("_d.pos").alias("dpos")).drop("_d")
 
 
-def spell_corrections(tokens: DataFrame, model: DataFrame, min_len: int = 3,
-                      max_len: int = 30) -> DataFrame:
-    """Correction of each distinct token: token, corrected.
+def spell_candidates(distinct: DataFrame, model: DataFrame, min_len: int = 3, max_len: int = 30) -> DataFrame:
+    """Known words one edit away from each distinct unknown token: token, word, freq.
 
-    Known words and words outside [min_len, max_len] letters stay.  For the
-    rest, candidates are model words at edit distance exactly one (delete,
+    Known words and tokens outside [min_len, max_len] letters have none.
+    Candidates are model words at edit distance exactly one (delete,
     insert, substitute, or swap two adjacent letters).  They are found by an
     equi-join on deletion keys: two words are one edit apart only if the
     word, or one of its one-letter deletions, equals the other word or one
     of its deletions; the deletion positions then tell which edit it was.
-    The best candidate has the highest frequency, then the lowest spelling.
+    A candidate may repeat.
     """
-    distinct = materialize(tokens.select("token").distinct())
-    model = materialize(model.select("word", "freq"))
     unknown = (distinct.where(F.length("token").between(min_len, max_len))
                .join(model.select(F.col("word").alias("token")), "token", "left_anti"))
     tk = _deletion_keys(unknown, "token").withColumnRenamed("dpos", "tpos")
@@ -120,8 +117,20 @@ def spell_corrections(tokens: DataFrame, model: DataFrame, min_len: int = 3,
     )
     # The last two lines are adjacent swaps seen from either side: after the
     # equal deletions, the letters left at the swapped pair must cross-match.
-    best = (tk.join(mk, "key").where(one_edit)
-            .groupBy("token").agg(F.min(F.struct((-F.col("freq")).alias("nf"), w.alias("w")))
+    return tk.join(mk, "key").where(one_edit).select("token", "word", "freq")
+
+
+def spell_corrections(tokens: DataFrame, model: DataFrame, min_len: int = 3,
+                      max_len: int = 30) -> DataFrame:
+    """Correction of each distinct token: token, corrected.
+
+    Of its candidates (see :func:`spell_candidates`) a token takes the one
+    with the highest frequency, then the lowest spelling; without any it stays.
+    """
+    distinct = materialize(tokens.select("token").distinct())
+    model = materialize(model.select("word", "freq"))
+    best = (spell_candidates(distinct, model, min_len, max_len)
+            .groupBy("token").agg(F.min(F.struct((-F.col("freq")).alias("nf"), F.col("word").alias("w")))
                                   .alias("best")))
     return (distinct.join(best, "token", "left")
             .select("token", F.coalesce(F.col("best.w"), F.col("token")).alias("corrected")))

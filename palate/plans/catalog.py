@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from palate.functions.text import is_positive_rating, is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
-from palate.operators import behaviour, factors, listings, phrases, profiles, reviews as rv, sampling, similarity, text, vectors
+from palate.operators import behaviour, context, factors, listings, periods, phrases, profiles, reviews as rv, sampling, similarity, text, vectors
 from palate.plans import evaluate, jobs
 from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
@@ -388,6 +388,20 @@ def clean_reviews(spark, root):
     return spark.read.parquet(out)
 
 
+def correct_in_context(spark, root):
+    """Every normalised review token with its correction, chosen to fit between its neighbours."""
+    return context.correct_in_context(_current_text(spark, root), Tables(spark, root).training_text, _model(spark, root))
+
+
+def frequent_words_by_period(spark, root):
+    """The most frequent words of the twelve months up to each month, from written monthly summaries."""
+    dates = _current(spark, root, ["review_id", "date", "text"])
+    words = text.remove_stop_words(dates.withColumn("day", F.struct("date")), Tables(spark, root).stop_words, key="day")
+    out = fresh_dir(spark, "monthly_summaries")
+    periods.monthly_summaries(words.select("day.date", "token")).write.partitionBy("month").parquet(out)
+    return periods.frequent_words(spark.read.parquet(out))
+
+
 def review_phrases(spark, root):
     """Neighbouring words that belong together; also writes each review's text with its phrases as single terms."""
     cur = materialize(_current_text(spark, root))
