@@ -28,6 +28,7 @@ from palate.sources.files import (bracket_line, pair_line, read_csv_typed, read_
 from palate.sources.tables import REVIEWS, Tables
 from palate.streaming.feed import latest_reviews_stream, word_count_stream
 from palate.streaming.merge import merge_in_batches
+from palate.streaming.weights import profile_weights_stream
 
 SEED = 7
 
@@ -631,6 +632,12 @@ def stream_word_count(spark, root):
     return word_count_stream(spark, _path(root, "reviews"), fresh_dir(spark, "stream_word_count"))
 
 
+def stream_profile_weights(spark, root, lo=3, min_reviews=3):
+    """Term weights of all user and restaurant profiles, kept up to date from the feed read as a stream."""
+    return profile_weights_stream(spark, _path(root, "reviews"), fresh_dir(spark, "stream_profile_weights"), Tables(spark, root).businesses,
+                                  _model(spark, root), lo, min_reviews)
+
+
 def merge_review_updates(spark, root):
     """The feed upserted batch by batch (one batch per ingestion month) into a keyed table."""
     base = fresh_dir(spark, "merge_review_updates")

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from palate.operators import similarity, vectors
+from palate.operators.similarity import rare_parts, self_cosine_pairs, similar_pairs
+from palate.operators.vectors import l2_normalize
 from palate.plans.recommend import Side, user_business_scores
 
 USERS = {"u1": "pizza pizza pasta good", "u2": "sushi ramen good",
@@ -137,3 +139,21 @@ def test_hashed_buckets_match_ml_hashing_tf(spark):
     vecs = HashingTF(inputCol="terms", outputCol="v", numFeatures=1 << 20).transform(arrays)
     expected = {int(r.v.indices[0]) for r in vecs.collect()}
     assert got == expected
+
+
+def test_threshold_leaves_out_pairs_that_cannot_reach_it(spark):
+    """Documents share common words; only few are near copies.  Weights are made up."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(120):
+        rows += [(f"d{i:03}", f"common{j}", float(rng.uniform(0.5, 1.0))) for j in range(12)]
+        rows += [(f"d{i:03}", f"rare{i // 3}_{j}", float(rng.uniform(0.6, 1.2))) for j in range(10)]
+    docs = spark.createDataFrame(rows, "id string, term string, weight double")
+    everything = self_cosine_pairs(docs, ["id"])
+    for threshold in (0.95, 0.8, 0.2, 0.0):
+        assert sorted(map(tuple, similar_pairs(docs, ["id"], threshold).collect())) == sorted(map(tuple, everything.where(F.col("score") >= threshold).collect()))
+
+    def products(weights):
+        return sum(r["count"] ** 2 for r in weights.groupBy("term").count().collect())
+
+    assert products(rare_parts(l2_normalize(docs, "id"), ["id"], 0.8)) < 0.1 * products(docs)

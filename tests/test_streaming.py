@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from palate.operators.reviews import current_reviews
+from palate.plans.recommend import recommender_sides, side_weights
 from palate.sources.tables import REVIEWS
 from palate.streaming import feed as feed_module
 from palate.streaming.feed import latest_reviews_stream, word_count_stream
 from palate.streaming.merge import merge_in_batches
+from palate.streaming.weights import profile_weights_stream, token_differences
 
 
 def _feed(spark):
@@ -124,3 +126,26 @@ def test_word_counts_go_on_after_a_restart(spark):
     expected = {("good", 2), ("bad", 2), ("fine", 1), ("late", 1)}
     for root in (f"{base}/out", f"{base}/other"):  # another root counts everything from the start
         assert expected <= _as_set(word_count_stream(spark, f"{base}/src/*", root), ["word", "count"])
+
+
+def test_weights_follow_edits_without_a_refit(spark):
+    """Deliveries over several runs, one of them repeated, give the weights of a fit over the final reviews."""
+    t = dt.datetime
+    # Made-up reviews: u1 loses a positive review by an edit, and with it the profile; r9 moves to another business.
+    words = ["soup", "bread", "salad", "coffee", "cake", "rice", "wine"]
+    rows = [(f"r{i}", f"u{i % 6}", f"b{i % 5}", "5", 0, f"{words[i % 7]} {words[i % 4]}", t(2015, 1, 1), t(2015, 1, 1 + i)) for i in range(18)]
+    edits = [("r1", "u1", "b1", "1", 0, "bad soup", t(2015, 1, 1), t(2015, 3, 1)), ("r9", "u3", "b2", "5", 0, "cake cake", t(2015, 1, 1), t(2015, 3, 3)), rows[2]]
+    businesses = spark.createDataFrame([(f"b{i}", "Place", 1, "Restaurants") for i in range(4)], "business_id string, name string, is_open int, categories string")
+    model = spark.createDataFrame([(w, 1) for w in words], "word string, freq long")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, some in enumerate([rows[:5], rows[5:] + rows[:1], edits]):
+        spark.createDataFrame(some, REVIEWS).coalesce(1).write.parquet(f"{base}/src/{i}")
+        token_differences(spark, f"{base}/src/*", f"{base}/out")
+    found = profile_weights_stream(spark, f"{base}/src/*", f"{base}/out", businesses, model)  # nothing is new
+    found = {(r.side, r.id, r.term): round(r.weight, 9) for r in found.collect()}
+    current = current_reviews(spark.createDataFrame(rows + edits, REVIEWS))
+    user, business = side_weights(*recommender_sides(current, businesses, spark.createDataFrame([(0, " ".join(words))], "line_no long, value string"),
+                                                     spark.createDataFrame([("soup",)], "word string"), 3, None, None, 0, 3))
+    assert found == {("user", r.user_id, r.term): round(r.weight, 9) for r in user.collect()} | {
+        ("business", r.business_id, r.term): round(r.weight, 9) for r in business.collect()}
+    assert {key[1] for key in found} >= {"u0", "u3", "b0", "b2"} and not any(key[1] in ("u1", "b4") for key in found)
