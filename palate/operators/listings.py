@@ -66,11 +66,11 @@ def conform_businesses(businesses: DataFrame, category: str = RESTAURANT_LABEL)
 
 
 def conform_users(users: DataFrame) -> DataFrame:
-    """Users with friends and elite years parsed into lists ('None' is empty)."""
+    """Users with friends and elite years parsed into lists ('None' is empty; a malformed year is null)."""
     friends = F.when(strip_space("friends") == "None", F.array().cast("array<string>")) \
         .otherwise(split_labels(F.col("friends"), ","))
     elite = F.when(strip_space("elite") == "None", F.array().cast("array<int>")) \
-        .otherwise(F.transform(split_labels(F.col("elite"), ","), lambda s: s.cast("int")))
+        .otherwise(F.transform(split_labels(F.col("elite"), ","), lambda s: s.try_cast("int")))
     return (users.select("user_id", "name", "review_count",
                          F.coalesce(friends, F.array().cast("array<string>")).alias("friend_ids"),
                          F.coalesce(elite, F.array().cast("array<int>")).alias("elite_years"))
