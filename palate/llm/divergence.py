@@ -9,6 +9,7 @@ compared term by term, in whole numbers only.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,9 +33,13 @@ def numbering() -> defaultdict:
     return numbers
 
 
-def in_pieces(table: pa.Table) -> list[pa.RecordBatch]:
-    """Small batches, since both sides hold a batch while it is handed over."""
-    return table.to_batches(max_chunksize=20_000)
+def in_pieces(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Small batches, since both sides hold a batch while it is handed over.
+
+    Workers go on to other tasks, so what building the table took is given back first.
+    """
+    pa.default_memory_pool().release_unused()
+    yield from table.to_batches(max_chunksize=20_000)
 
 
 class ChunkCounts:
@@ -228,7 +233,7 @@ def pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", least_documents: int = 10,
-                  top_terms: int = 10, block_cells: int = 1 << 21, part_rows: int = 4000) -> DataFrame:
+                  top_terms: int = 10, block_cells: int = 1 << 21, part_rows: int = 8000) -> DataFrame:
     """Columns lang, source, part, item, value, rank: how each source differs from the others of its language.
 
     Part ``pair`` has a row for every other source, the most different one first.
