@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from palate.functions.text import is_positive_rating, is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
-from palate.operators import behaviour, context, factors, listings, periods, phrases, profiles, reviews as rv, sampling, similarity, text, vectors
+from palate.operators import (behaviour, context, digests, factors, listings, periods, phrases, profiles, ratings, reviews as rv, sampling,
+                              shifts, similarity, text, vectors)
 from palate.plans import evaluate, jobs
+from palate.plans.cleaning import clean_review_texts
 from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
                                     recommend as recommend_plan, recommender_sides, side_weights,
                                     token_counts, user_business_scores)
@@ -732,6 +734,53 @@ def suggest_categories(spark, root, neighbours=5, min_votes=3, min_reviews=3):
             .agg(F.count(F.lit(1)).alias("votes")).where(F.col("votes") >= min_votes))
 
 
+# ------------------------------------------------- what reviews tell
+
+def rating_shifts(spark, root, least=10):
+    """When each open restaurant's ratings changed most, with their means before and after."""
+    cur = rv.valid_reviews(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "date"]))
+    return shifts.rating_shifts(profiles.reviews_of(cur, open_restaurants(spark, root), "business_id"), least)
+
+
+def _with_words(spark, root, reviews):
+    """Reviews with the words of their clean text as an array."""
+    clean = clean_review_texts(reviews.select("review_id", "text"), _model(spark, root))
+    return reviews.drop("text").join(clean.select("review_id", F.array_remove(F.split("text", " "), "").alias("words")), "review_id")
+
+
+def restaurant_digests(spark, root, k=3, most_words=100, min_reviews=3):
+    """Up to k short reviews of each restaurant that together hold most of what sets it apart."""
+    cur = materialize(_current(spark, root, ["review_id", "business_id", "text"]))
+    popular = popular_business_ids(Tables(spark, root).businesses, cur, min_reviews)
+    reviews = materialize(_with_words(spark, root, profiles.reviews_of(cur, popular, "business_id")))
+    tf = (reviews.select("business_id", F.explode("words").alias("term")).groupBy("business_id", "term")
+          .agg(F.count(F.lit(1)).alias("tf")))
+    weights = vectors.tfidf(tf, vectors.fit_idf(tf, popular, "business_id"), "business_id")
+    short = reviews.where(F.size("words").between(1, most_words))
+    words = short.select("business_id", "review_id", F.explode(F.array_distinct("words")).alias("term"))
+    return (digests.choose_quotes(words, weights, k).join(cur.select("review_id", "text"), "review_id")
+            .select("business_id", "rank", "review_id", "gain", "text"))
+
+
+def ratings_from_text(spark, root, penalty=10.0):
+    """Ratings for reviews whose own is unreadable, learned from the words of rated ones.
+
+    Also writes the weight of each word, and the mean error on a held-out fifth of the rated reviews.
+    """
+    cur = rv.with_reject_reason(_current(spark, root, ["review_id", "user_id", "business_id", "stars", "text"]))
+    cur = cur.where(F.coalesce("reason", F.lit("bad_stars")) == "bad_stars").select(
+        "review_id", F.when(F.col("reason").isNull(), parse_number("stars")).alias("stars"), "text")
+    reviews = materialize(_with_words(spark, root, materialize(cur)))
+    rated, out = reviews.where(F.col("stars").isNotNull()), fresh_dir(spark, "ratings_from_text")
+    unrated = reviews.where(F.col("stars").isNull())
+    model = ratings.learn_ratings(rated, penalty)
+    if model is None:  # no words to learn from
+        return unrated.select("review_id", rated.agg(F.avg("stars")).scalar().alias("rating"))
+    model.weights(reviews).write.parquet(f"{out}/weights")
+    write_csv(ratings.held_out_error(rated, F.pmod(F.xxhash64("review_id"), F.lit(5)) == 0, penalty=penalty), f"{out}/held_out_error")
+    return model.predict(unrated).select("review_id", "rating")
+
+
 # ----------------------------------------------------------- exploration
 
 def business_category_counts(spark, root):
