@@ -11,14 +11,16 @@ exactly 100 positive reviews, ten of them, and restaurants with at least
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.functions.text import is_positive_rating, is_valid_rating, normalized_tokens, parse_number
 from palate.operators.approximate import sampled_similar_pairs
 from palate.operators.latent import latent_topics
-from palate.operators import (behaviour, context, digests, factors, listings, periods, phrases, profiles, ratings, reviews as rv, sampling,
-                              shifts, similarity, text, vectors)
+from palate.operators import (behaviour, context, digests, factors, listings, periods, phrases, places as seats, profiles, ratings,
+                              reviews as rv, sampling, shifts, similarity, text, vectors)
 from palate.plans import evaluate, jobs
 from palate.plans.cleaning import clean_review_texts
 from palate.plans.recommend import (Side, build_sides, clean_term_counts, popular_business_ids,
@@ -280,6 +282,16 @@ def recommend_hashed_terms(spark, root, lo=3, min_reviews=3, num_buckets=1 << 20
                       num_buckets=num_buckets)
 
 
+def recommend_limited_places(spark, root, places=None, lo=3, min_reviews=3):
+    """One restaurant per user and no more than ``places`` users per restaurant, with nearly the best total match.
+
+    By default there are just enough places for all qualifying users.
+    """
+    user, business = _sides(spark, root, lo=lo, min_reviews=min_reviews)
+    places = places or max(1, math.ceil(user.docs.distinct().count() / max(1, business.docs.distinct().count())))
+    return seats.assign_places(user_business_scores(user, business), places)
+
+
 def word_count(spark, root):
     """Word counts of the training prose, written as '(word,count)' lines in one file."""
     out = fresh_dir(spark, "word_count")
