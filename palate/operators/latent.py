@@ -60,31 +60,33 @@ def _orthonormalize(block: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def latent_topics(weights: DataFrame, doc: str, k: int = 10, iterations: int = 3,
-                  seed: int = 5) -> tuple[DataFrame, DataFrame]:
+                  seed: int = 5, spare: int = 8) -> tuple[DataFrame, DataFrame]:
     """Top-k singular directions of the weight matrix.
 
     Returns (doc_topics, strengths): doc_topics has one row per (doc, topic)
     with the document's coordinate ``value`` (left singular vector times the
     singular value); strengths has (topic, singular_value).  A matrix of
-    lower rank than k has as many topics as its rank.
+    lower rank than k has as many topics as its rank.  ``spare`` more directions
+    are followed than returned, without which the last topics converge slowly.
     """
+    width = k + spare
     a = materialize(weights.select(F.col(doc).alias("doc"), "term", "weight"))
     omega = (a.select("term").distinct()
              .select("term", *[_gaussian(F.col("term"), j, seed).alias(c)
-                               for j, c in enumerate(_cols(k))]))
-    q = _orthonormalize(_multiply(a, omega, "term", "doc", k), "doc", k)
+                               for j, c in enumerate(_cols(width))]))
+    q = _orthonormalize(_multiply(a, omega, "term", "doc", width), "doc", width)
     for _ in range(iterations):
-        z = _orthonormalize(_multiply(a, q, "doc", "term", k), "term", k)
-        q = _orthonormalize(_multiply(a, z, "term", "doc", k), "doc", k)
+        z = _orthonormalize(_multiply(a, q, "doc", "term", width), "term", width)
+        q = _orthonormalize(_multiply(a, z, "term", "doc", width), "doc", width)
     # B = Q^T A (k x terms); B B^T is k x k, and its eigenvectors rotate Q
     # into the left singular vectors.
-    bt = _multiply(a, q, "doc", "term", k)
-    eigval, eigvec = np.linalg.eigh(_gram(bt, k))
+    bt = _multiply(a, q, "doc", "term", width)
+    eigval, eigvec = np.linalg.eigh(_gram(bt, width))
     order = np.argsort(eigval)[::-1]
     sing = np.sqrt(np.clip(eigval[order], 0.0, None))
-    found = max(1, int((sing > 1e-6 * sing.max()).sum()))
+    found = min(k, max(1, int((sing > 1e-6 * sing.max()).sum())))
     rotate = eigvec[:, order] * sing[None, :]
-    coords = _apply(q, "doc", rotate, k)
+    coords = _apply(q, "doc", rotate, width)
     topics = coords.select(F.col("doc").alias(doc), F.explode(F.array(*[
         F.struct(F.lit(j).alias("topic"), F.col(c).alias("value")) for j, c in enumerate(_cols(found))]))
         .alias("t")).select(doc, F.col("t.topic").alias("topic"), F.col("t.value").alias("value"))
