@@ -7,14 +7,14 @@ compared with its place among the most reviewed restaurants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palate.operators.listings import open_restaurants
+from palate.operators.nearest import count_better
 from palate.operators.profiles import reviews_of
 from palate.operators.reviews import count_by, positive_reviews
 from palate.operators.sampling import overall_rank
-from palate.operators.similarity import cosine_pairs
 from palate.plans.recommend import recommender_sides, side_weights
 from palate.session import materialize
 
@@ -35,10 +35,9 @@ def hidden_ranks(current: DataFrame, businesses: DataFrame, training_text: DataF
     remaining = current.join(hidden.select("review_id"), "review_id", "left_anti")
     user, business = recommender_sides(remaining, businesses, training_text, word_list, lo, None, None, 0, min_reviews)
     user_weights, business_weights = side_weights(user, business)
-    scores = cosine_pairs(user_weights.join(hidden.select("user_id"), "user_id", "left_semi"), business_weights,
-                          "user_id", "business_id")
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id"))
-    by_text = scores.select("user_id", "business_id", place.cast("long").alias("text_rank"))
+    tested = materialize(user_weights.join(hidden.select("user_id"), "user_id", "left_semi"))
+    by_text = (count_better(tested, materialize(business_weights), "user_id", "business_id", hidden.select("user_id", "business_id"))
+               .select("user_id", "business_id", (F.col("better") + 1).alias("text_rank")))
     counts = count_by(reviews_of(remaining, restaurants, "business_id"), "business_id").where(F.col("n") >= min_reviews)
     popular = overall_rank(counts, "n", "business_id", "popular_rank").select("business_id", "popular_rank")
     return (hidden.join(by_text, ["user_id", "business_id"], "left").join(popular, "business_id", "left")
