@@ -35,3 +35,10 @@ def test_number_of_better_partners(spark, blocks):
     given = left.select("user_id", F.lit("d4").alias("business_id")).distinct()
     found = nearest.count_better(left, right, "user_id", "business_id", given)
     assert _rows(found, "user_id", "business_id", "better") == _rows(expected, "user_id", "business_id", "better") != []
+
+
+def test_best_partner_has_the_lowest_id_of_equal_scores(spark, blocks):
+    left, right = _weights(spark, "user_id", 30), _weights(spark, "business_id", 18, 3)
+    expected = similarity.best_per_key(similarity.cosine_pairs(left, right, "user_id", "business_id"), "user_id", "business_id")
+    found = nearest.nearest(left, right, "user_id", "business_id", 1)
+    assert _rows(found, "user_id", "business_id", "score") == _rows(expected, "user_id", "business_id", "score") != []
