@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from palate.operators import nearest, similarity
+from palate.plans.recommend import Side, nearest_businesses, user_business_scores
 
 
 @pytest.fixture(params=[4_000_000, 20])
@@ -42,3 +43,18 @@ def test_best_partner_has_the_lowest_id_of_equal_scores(spark, blocks):
     expected = similarity.best_per_key(similarity.cosine_pairs(left, right, "user_id", "business_id"), "user_id", "business_id")
     found = nearest.nearest(left, right, "user_id", "business_id", 1)
     assert _rows(found, "user_id", "business_id", "score") == _rows(expected, "user_id", "business_id", "score") != []
+
+
+def _sides(spark):
+    sides = [(key, _weights(spark, key, n, shift)) for key, n, shift in (("user_id", 30, 0), ("business_id", 18, 3))]
+    return [Side(key, w.select(key).distinct(), w.select(key, "term", F.col("weight").cast("long").alias("tf"))) for key, w in sides]
+
+
+def _assert_best(user, business, scope="side"):
+    expected = similarity.best_per_key(user_business_scores(user, business, scope), "user_id", "business_id")
+    found = nearest_businesses(user, business, idf_scope=scope)
+    assert _rows(found, "user_id", "business_id", "score") == _rows(expected, "user_id", "business_id", "score") != []
+
+
+def test_best_restaurant_without_a_row_per_pair(spark, blocks):
+    _assert_best(*_sides(spark))
