@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from palate.operators import nearest, similarity
+from palate.plans.jobs import recommend_job
 from palate.plans.recommend import Side, nearest_businesses, user_business_scores
+from palate.sources.files import write_csv
+from palate.sources.tables import read_table
+from tests.conftest import data
 
 
 @pytest.fixture(params=[4_000_000, 20])
@@ -58,3 +62,14 @@ def _assert_best(user, business, scope="side"):
 
 def test_best_restaurant_without_a_row_per_pair(spark, blocks):
     _assert_best(*_sides(spark))
+
+
+def test_recommendations_from_csv_equal_those_from_tables(spark, tmp_path):
+    root, out = data("sf0.001"), str(tmp_path)
+    for name in ("reviews", "businesses", "users"):
+        write_csv(read_table(spark, root, name), f"{out}/{name}")
+    fixed = f"{root}/training_text.parquet", f"{root}/word_list.parquet"
+    from_csv, from_tables = (recommend_job(spark, *paths, *fixed, f"{out}/{source}", source=source, lo=3, hi=None, n=None, min_reviews=3)
+                             for source, paths in (("csv", [f"{out}/{n}" for n in ("reviews", "businesses", "users")]),
+                                                   ("parquet", [f"{root}/{n}.parquet" for n in ("reviews", "businesses", "users")])))
+    assert _rows(from_csv, "user_id", "business_id", "score") == _rows(from_tables, "user_id", "business_id", "score") != []
