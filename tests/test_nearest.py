@@ -11,7 +11,7 @@ from pyspark.sql import Window
 
 from palate.operators import nearest, similarity
 from palate.plans.jobs import recommend_job
-from palate.plans.recommend import Side, nearest_businesses, user_business_scores
+from palate.plans.recommend import Side, hashed, nearest_businesses, user_business_scores
 from palate.sources.files import write_csv
 from palate.sources.tables import read_table
 from tests.conftest import data
@@ -73,3 +73,7 @@ def test_recommendations_from_csv_equal_those_from_tables(spark, tmp_path):
                              for source, paths in (("csv", [f"{out}/{n}" for n in ("reviews", "businesses", "users")]),
                                                    ("parquet", [f"{root}/{n}.parquet" for n in ("reviews", "businesses", "users")])))
     assert _rows(from_csv, "user_id", "business_id", "score") == _rows(from_tables, "user_id", "business_id", "score") != []
+
+
+def test_best_restaurant_by_hashed_terms(spark, blocks):
+    _assert_best(*[hashed(side, 8) for side in _sides(spark)])  # few buckets, so that terms collide
