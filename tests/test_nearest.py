@@ -77,3 +77,7 @@ def test_recommendations_from_csv_equal_those_from_tables(spark, tmp_path):
 
 def test_best_restaurant_by_hashed_terms(spark, blocks):
     _assert_best(*[hashed(side, 8) for side in _sides(spark)])  # few buckets, so that terms collide
+
+
+def test_best_restaurant_by_joint_idf(spark, blocks):
+    _assert_best(*_sides(spark), "joint")
