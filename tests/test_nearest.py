@@ -81,3 +81,13 @@ def test_best_restaurant_by_hashed_terms(spark, blocks):
 
 def test_best_restaurant_by_joint_idf(spark, blocks):
     _assert_best(*_sides(spark), "joint")
+
+
+def test_unwanted_pairs_are_skipped(spark, blocks):
+    left, right = _weights(spark, "user_id", 30), _weights(spark, "business_id", 18, 3)
+    scores = similarity.cosine_pairs(left, right, "user_id", "business_id")
+    skip = scores.where("score > 0.6 AND user_id <> 'd3'").select("user_id", "business_id")
+    skip = skip.union(skip).union(spark.createDataFrame([("d3", "unknown")], skip.schema))
+    expected = similarity.best_per_key(scores.join(skip, ["user_id", "business_id"], "left_anti"), "user_id", "business_id")
+    found = nearest.nearest(left, right, "user_id", "business_id", 1, skip)
+    assert _rows(found, "user_id", "business_id", "score") == _rows(expected, "user_id", "business_id", "score") != []
