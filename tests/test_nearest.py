@@ -91,3 +91,12 @@ def test_unwanted_pairs_are_skipped(spark, blocks):
     expected = similarity.best_per_key(scores.join(skip, ["user_id", "business_id"], "left_anti"), "user_id", "business_id")
     found = nearest.nearest(left, right, "user_id", "business_id", 1, skip)
     assert _rows(found, "user_id", "business_id", "score") == _rows(expected, "user_id", "business_id", "score") != []
+
+
+def test_nearest_of_one_table_is_never_the_document_itself(spark, blocks):
+    docs = _weights(spark, "id", 40)
+    pairs = similarity.self_cosine_pairs(docs, ["id"])
+    ends = pairs.select("id", F.col("r_id").alias("other_id"), "score").union(pairs.select("r_id", "id", "score"))
+    expected = similarity.top_k_per_key(ends, "id", "other_id", 5)
+    found = nearest.nearest_among(docs, "id", 5)
+    assert _rows(found, "id", "rank", "other_id", "score") == _rows(expected, "id", "rank", "other_id", "score") != []
