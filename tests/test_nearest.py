@@ -100,3 +100,11 @@ def test_nearest_of_one_table_is_never_the_document_itself(spark, blocks):
     expected = similarity.top_k_per_key(ends, "id", "other_id", 5)
     found = nearest.nearest_among(docs, "id", 5)
     assert _rows(found, "id", "rank", "other_id", "score") == _rows(expected, "id", "rank", "other_id", "score") != []
+
+
+@pytest.mark.parametrize("k", [3, 50])
+def test_best_partners_in_order(spark, blocks, k):
+    left, right = _weights(spark, "user_id", 30), _weights(spark, "business_id", 18, 3)
+    expected = similarity.top_k_per_key(similarity.cosine_pairs(left, right, "user_id", "business_id"), "user_id", "business_id", k)
+    found = nearest.nearest(left, right, "user_id", "business_id", k)
+    assert _rows(found, "user_id", "rank", "business_id", "score") == _rows(expected, "user_id", "rank", "business_id", "score") != []
