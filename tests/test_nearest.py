@@ -108,3 +108,8 @@ def test_best_partners_in_order(spark, blocks, k):
     expected = similarity.top_k_per_key(similarity.cosine_pairs(left, right, "user_id", "business_id"), "user_id", "business_id", k)
     found = nearest.nearest(left, right, "user_id", "business_id", k)
     assert _rows(found, "user_id", "rank", "business_id", "score") == _rows(expected, "user_id", "rank", "business_id", "score") != []
+
+
+def test_documents_without_a_common_term_have_no_neighbours(spark, blocks):
+    docs = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 2.0), ("c", "y", 1.0)], "user_id string, term string, weight double")
+    assert _rows(nearest.nearest_among(docs, "user_id", 5), "user_id", "other_id", "score") == [("a", "b", 1.0), ("b", "a", 1.0)]
