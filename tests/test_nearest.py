@@ -113,3 +113,11 @@ def test_best_partners_in_order(spark, blocks, k):
 def test_documents_without_a_common_term_have_no_neighbours(spark, blocks):
     docs = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 2.0), ("c", "y", 1.0)], "user_id string, term string, weight double")
     assert _rows(nearest.nearest_among(docs, "user_id", 5), "user_id", "other_id", "score") == [("a", "b", 1.0), ("b", "a", 1.0)]
+
+
+def test_both_sides_may_have_the_same_key_and_one_may_be_empty(spark, blocks):
+    left, right = _weights(spark, "id", 12), _weights(spark, "id", 18, 3)
+    expected = similarity.top_k_per_key(similarity.cosine_pairs(left, right, "id", "id"), "id", "r_id", 5)
+    found = nearest.nearest(left, right, "id", "id", 5)
+    assert _rows(found, "id", "rank", "r_id", "score") == _rows(expected, "id", "rank", "r_id", "score") != []
+    assert nearest.nearest(left, right.limit(0), "id", "id", 5).isEmpty()
