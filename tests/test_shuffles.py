@@ -35,3 +35,8 @@ def test_stored_copy_is_small_and_equal(spark):
     copy = store(df)
     assert copy.schema.names == df.schema.names and copy.exceptAll(df).isEmpty() and df.exceptAll(copy).isEmpty()
     assert _room(spark) - before < 200_000  # of some 700,000 bytes of text
+
+
+def test_hashed_terms_are_stored_small(spark):
+    side = catalog._business_side(spark, data("sf0.001"), 3)
+    assert "FileScan parquet" in _plan(hashed(side, 1 << 20).tf)
