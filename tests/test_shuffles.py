@@ -40,3 +40,9 @@ def test_stored_copy_is_small_and_equal(spark):
 def test_hashed_terms_are_stored_small(spark):
     side = catalog._business_side(spark, data("sf0.001"), 3)
     assert "FileScan parquet" in _plan(hashed(side, 1 << 20).tf)
+
+
+def test_vocabulary_groups_by_word_only(spark):
+    found = vocabulary(_texts(spark, "Tea, tea and cake", "cake", "", None, "more tea"))
+    assert {tuple(r) for r in found.collect()} == {("tea", 3, 2), ("and", 1, 1), ("cake", 2, 2), ("more", 1, 1)}
+    assert not any("," in keys for keys in re.findall(r"HashAggregate\(keys=\[([^]]*)\]", _plan(found)))
