@@ -13,17 +13,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palate.functions.text import normalized_tokens
 from palate.operators.phrases import neighbours
-from palate.operators.text import normalize_tokens, spell_candidates
-from palate.session import materialize
+from palate.operators.text import spell_candidates
+from palate.session import materialize, store
 
 
 def candidates(tokens: DataFrame, model: DataFrame) -> DataFrame:
     """Columns token, words: an array of (word, freq) for each distinct token; tokens without candidates have themselves."""
-    distinct = materialize(tokens.select("token").distinct())
+    distinct = store(tokens.select("token").distinct())
     found = spell_candidates(distinct, model).groupBy("token").agg(F.sort_array(F.collect_set(F.struct("word", "freq"))).alias("words"))
     own = F.array(F.struct(F.col("token").alias("word"), F.coalesce("freq", F.lit(1)).cast("long").alias("freq")))
     return (distinct.join(found, "token", "left").join(model.toDF("known", "freq"), F.col("token") == F.col("known"), "left")
@@ -72,18 +73,22 @@ def correct_in_context(texts: DataFrame, training_text: DataFrame, model: DataFr
     A text's first word scores the log of its share in ``model``; each later
     word the log of how often it follows the word chosen before it, smoothed
     by its share.  The words with the highest sum are chosen.  ``key`` is a unique text.
+
+    Each token is paired with the one before it inside its text, and only
+    places with a choice are gathered by text: all others are corrected where they are.
     """
-    model = materialize(model.select("word", "freq"))
-    tokens = materialize(normalize_tokens(texts, key))
-    follows = materialize(neighbours(training_text, "value"))
+    model = store(model.select("word", "freq"))
+    arrays = materialize(texts.select(key, normalized_tokens("text").alias("w")).where(F.size("w") > 0))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("w", F.lit(1), F.size("w") - 1))
+    tokens = (arrays.select(key, F.posexplode(F.arrays_zip(F.col("w").alias("token"), before.alias("before"))).alias("pos", "t"))
+              .select(key, "pos", F.col("t.token").alias("token"), F.col("t.before").alias("before")))
+    follows = store(neighbours(training_text, "value"))
     total = model.agg(F.sum("freq")).scalar()
-    # The words before a token come from the token itself, so windows carry no arrays.
-    words = materialize(candidates(tokens, model))
-    before = F.lag("token").over(Window.partitionBy(key).orderBy("pos"))
-    open_tokens = words.where(F.size("words") > 1).select("token")
+    words = store(candidates(tokens, model))
+    open_tokens = store(words.where(F.size("words") > 1).select("token"))
     marked = (tokens.join(open_tokens.withColumn("open", F.lit(True)), "token", "left")
-              .withColumn("before", before).withColumn("open_before", F.lag("open").over(Window.partitionBy(key).orderBy("pos"))))
-    places = marked.where("open OR open_before").select(key, "pos", "token", "before")
+              .join(open_tokens.select(F.col("token").alias("before"), F.lit(True).alias("open_before")), "before", "left"))
+    places = store(marked.where("open OR open_before").select(key, "pos", "token", "before", "open"))
     steps = (places.join(words, "token").select(key, "pos", "before", F.inline("words")).toDF(key, "pos", "before", "to", "freq")
              .join(words.select(F.col("token").alias("before"), F.col("words.word").alias("froms")), "before", "left")
              .select(key, "pos", "to", "freq", F.explode_outer("froms").alias("from")))
@@ -92,9 +97,9 @@ def correct_in_context(texts: DataFrame, training_text: DataFrame, model: DataFr
     score = F.when(F.col("from").isNull(), F.log(share)).otherwise(
         F.log((F.coalesce("n", F.lit(0)) + share) / (F.coalesce("starts", F.lit(0)) + 1)))
     scored = (steps.join(follows.toDF("from", "to", "n"), ["from", "to"], "left").join(starts, "from", "left").withColumn("total", total)
-              .groupBy(key, "pos").agg(F.collect_list(F.struct("from", "to", score.alias("score"))).alias("steps")))
+              .groupBy(key, "pos").agg(F.sort_array(F.collect_list(F.struct("from", "to", score.alias("score")))).alias("steps")))
     chosen = (scored.repartition(key).sortWithinPartitions(key, "pos").mapInArrow(best_paths, "key string, pos int, word string")
               .withColumnRenamed("key", key))
     only = words.where(F.size("words") == 1).select("token", F.col("words")[0]["word"].alias("only"))
-    return (tokens.join(only, "token", "left").join(chosen, [key, "pos"], "left")
-            .select(key, "pos", "token", F.coalesce("only", "word").alias("corrected")))
+    return (tokens.join(only, "token").select(key, "pos", "token", F.col("only").alias("corrected"))
+            .union(places.where("open").join(chosen, [key, "pos"]).select(key, "pos", "token", "word")))

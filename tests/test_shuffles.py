@@ -46,3 +46,11 @@ def test_vocabulary_groups_by_word_only(spark):
     found = vocabulary(_texts(spark, "Tea, tea and cake", "cake", "", None, "more tea"))
     assert {tuple(r) for r in found.collect()} == {("tea", 3, 2), ("and", 1, 1), ("cake", 2, 2), ("more", 1, 1)}
     assert not any("," in keys for keys in re.findall(r"HashAggregate\(keys=\[([^]]*)\]", _plan(found)))
+
+
+def test_correction_needs_no_window_over_texts(spark):
+    model = spark.createDataFrame([("cat", 3), ("car", 2), ("my", 9)], "word string, freq long")
+    training = spark.createDataFrame([("my car",)], "value string")
+    found = correct_in_context(_texts(spark, "my caq", "caq"), training, model)
+    assert "Window" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {("r0", 0, "my", "my"), ("r0", 1, "caq", "car"), ("r1", 0, "caq", "cat")}
