@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palate.functions.text import is_positive_rating, normalized_tokens
 from palate.operators.listings import open_restaurants
-from palate.operators.reviews import count_by, current_reviews, positive_reviews
+from palate.operators.reviews import current_reviews
 from palate.operators.text import cleaning_map
-from palate.plans.recommend import Side, clean_term_counts, side_weights, token_counts
-from palate.session import materialize
+from palate.plans.recommend import Side, clean_term_counts, side_weights
+from palate.session import materialize, store
 from palate.streaming.feed import review_stream, updates
 
 COLUMNS = ["review_id", "user_id", "business_id", "stars", "text", "ingested_at"]
@@ -26,14 +27,13 @@ DIFFERENCES = "side string, id string, token string, n long"
 def contributions(current: DataFrame, sign: int) -> DataFrame:
     """What reviews add to the profiles of their authors (if positive) and businesses: side, id, token, n.
 
-    The empty token counts reviews.
+    There is a row for each occurrence; the empty token counts reviews.
     """
-    found = []
-    for side, key, reviews in (("user", "user_id", positive_reviews(current)), ("business", "business_id", current)):
-        reviews = reviews.where(F.col(key).isNotNull())
-        counts = token_counts(reviews, key).unionByName(count_by(reviews, key).withColumn("token", F.lit("")))
-        found.append(counts.select(F.lit(side).alias("side"), F.col(key).alias("id"), "token", (F.col("n") * sign).alias("n")))
-    return found[0].unionByName(found[1])
+    sides = F.array(F.struct(F.lit("user").alias("side"), F.when(is_positive_rating("stars"), F.col("user_id")).alias("id")),
+                    F.struct(F.lit("business").alias("side"), F.col("business_id").alias("id")))
+    words = F.concat(F.array(F.lit("")), normalized_tokens("text"))
+    return (current.select(words.alias("words"), F.inline(sides)).where(F.col("id").isNotNull())
+            .select("side", "id", F.explode("words").alias("token"), F.lit(sign).cast("long").alias("n")))
 
 
 def add_differences(versions: DataFrame, root: str) -> DataFrame:
@@ -47,10 +47,14 @@ def add_differences(versions: DataFrame, root: str) -> DataFrame:
     done, newest = stored.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0], versions.agg(F.max("batch")).first()[0]
     if newest is None or newest <= done:
         return stored
-    touched = versions.where(F.col("batch") > done).select("review_id").distinct()
-    of_touched = materialize(versions.join(touched, "review_id", "left_semi"))
-    after, before = current_reviews(of_touched, COLUMNS), current_reviews(of_touched.where(F.col("batch") <= done), COLUMNS)
-    (contributions(after, 1).unionByName(contributions(before, -1)).groupBy("side", "id", "token").agg(F.sum("n").alias("n"))
+    if done < 0:  # all reviews are new
+        changes = contributions(current_reviews(versions, COLUMNS), 1)
+    else:
+        touched = versions.where(F.col("batch") > done).select("review_id").distinct()
+        of_touched = materialize(versions.join(touched, "review_id", "left_semi"))
+        after, before = current_reviews(of_touched, COLUMNS), current_reviews(of_touched.where(F.col("batch") <= done), COLUMNS)
+        changes = contributions(after, 1).unionByName(contributions(before, -1))
+    (changes.groupBy("side", "id", "token").agg(F.sum("n").alias("n"))
      .where("n != 0").write.mode("overwrite").parquet(f"{path}/upto={newest}"))
     return spark.read.schema(stored.schema).parquet(path)
 
@@ -67,15 +71,16 @@ def profile_weights_stream(spark: SparkSession, source_path: str, root: str, bus
     Profiles are those of users with at least ``lo`` positive reviews and of
     open restaurants with at least ``min_reviews`` reviews.
     """
-    counts = materialize(token_differences(spark, source_path, root, files_per_batch).groupBy("side", "id", "token").agg(F.sum("n").alias("n")).where("n > 0"))
-    sizes = counts.where("token = ''")
-    users = sizes.where((F.col("side") == "user") & (F.col("n") >= lo)).select(F.col("id").alias("user_id"))
-    places = (sizes.where((F.col("side") == "business") & (F.col("n") >= min_reviews)).select(F.col("id").alias("business_id"))
-              .join(open_restaurants(businesses), "business_id", "left_semi"))
+    counts = token_differences(spark, source_path, root, files_per_batch)
+    sizes = store(counts.where("token = ''").groupBy("side", "id").agg(F.sum("n").alias("n")))
+    users = store(sizes.where((F.col("side") == "user") & (F.col("n") >= lo)).select(F.col("id").alias("user_id")))
+    places = store(sizes.where((F.col("side") == "business") & (F.col("n") >= min_reviews)).select(F.col("id").alias("business_id"))
+                   .join(open_restaurants(businesses), "business_id", "left_semi"))
     words = counts.where("token != ''")
     kept = [(key, docs, words.where(F.col("side") == side).select(F.col("id").alias(key), "token", "n").join(docs, key, "left_semi"))
             for side, key, docs in (("user", "user_id", users), ("business", "business_id", places))]
     mapping = cleaning_map(kept[0][2].select("token").union(kept[1][2].select("token")), model)
-    user, business = side_weights(*[Side(key, docs, clean_term_counts(tokens, mapping, key)) for key, docs, tokens in kept])
+    # Terms of which edits took back every occurrence add up to 0.
+    user, business = side_weights(*[Side(key, docs, store(clean_term_counts(tokens, mapping, key).where("tf > 0"))) for key, docs, tokens in kept])
     return (user.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "term", "weight")
             .unionByName(business.select(F.lit("business").alias("side"), F.col("business_id").alias("id"), "term", "weight")))

@@ -54,3 +54,11 @@ def test_correction_needs_no_window_over_texts(spark):
     found = correct_in_context(_texts(spark, "my caq", "caq"), training, model)
     assert "Window" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {("r0", 0, "my", "my"), ("r0", 1, "caq", "car"), ("r1", 0, "caq", "cat")}
+
+
+def test_profile_differences_are_not_summed_twice(spark):
+    reviews = spark.createDataFrame([("u", "b", "5", "Tea tea"), ("u", None, "1", "no")], "user_id string, business_id string, stars string, text string")
+    found = contributions(reviews, -1)
+    assert "Exchange" not in _plan(found)
+    user, business = ([("", -1), ("tea", -1), ("tea", -1)] for _ in range(2))
+    assert sorted(tuple(r) for r in found.collect()) == [("business", "b", *x) for x in business] + [("user", "u", *x) for x in user]
