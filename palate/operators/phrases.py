@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palate.functions.text import normalized_tokens
+from palate.session import store
 
 
 def neighbours(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -34,7 +35,7 @@ def find_phrases(texts: DataFrame, stop_words: DataFrame, text: str = "text", le
     10.83 is the test's critical value at a level of 0.1%.  Pairs with stop
     words take part in the counts.
     """
-    pairs = neighbours(texts, text)
+    pairs = store(neighbours(texts, text))
     by_first = pairs.groupBy("first").agg(F.sum("n").alias("r"))
     by_second = pairs.groupBy("second").agg(F.sum("n").alias("q"))
     total = pairs.agg(F.sum("n")).scalar()

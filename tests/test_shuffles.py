@@ -56,6 +56,13 @@ def test_correction_needs_no_window_over_texts(spark):
     assert {tuple(r) for r in found.collect()} == {("r0", 0, "my", "my"), ("r0", 1, "caq", "car"), ("r1", 0, "caq", "cat")}
 
 
+def test_neighbouring_words_are_counted_once(spark):
+    texts = _texts(spark, *["good ice cream here"] * 6, *["some tea"] * 20)
+    found = find_phrases(texts, spark.createDataFrame([("the",)], "word string"))
+    assert "Generate" not in _plan(found)
+    assert ("ice", "cream", 6) in {tuple(r)[:3] for r in found.collect()}
+
+
 def test_profile_differences_are_not_summed_twice(spark):
     reviews = spark.createDataFrame([("u", "b", "5", "Tea tea"), ("u", None, "1", "no")], "user_id string, business_id string, stars string, text string")
     found = contributions(reviews, -1)
