@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palate.session import materialize
+from palate.session import store
 
 
 def choose_quotes(words: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame:
@@ -18,7 +18,7 @@ def choose_quotes(words: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame
     business_id, rank, review_id, gain (6 places).  Ties go to the lowest review_id,
     and reviews that add nothing are not chosen.
     """
-    weighted = materialize(words.join(weights, ["business_id", "term"]))
+    weighted = store(words.join(weights, ["business_id", "term"]))
     chosen = []
     for rank in range(1, k + 1):
         left = weighted
@@ -27,5 +27,5 @@ def choose_quotes(words: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame
             left = weighted.join(quoted.select("business_id", "term"), ["business_id", "term"], "left_anti")
         gains = left.groupBy("business_id", "review_id").agg(F.round(F.sum("weight"), 6).alias("gain")).where(F.col("gain") > 0)
         best = gains.groupBy("business_id").agg(F.min(F.struct((-F.col("gain")).alias("loss"), "review_id", "gain")).alias("best"))
-        chosen.append(materialize(best.select("business_id", F.lit(rank).alias("rank"), "best.review_id", "best.gain")))
+        chosen.append(store(best.select("business_id", F.lit(rank).alias("rank"), "best.review_id", "best.gain")))
     return reduce(DataFrame.union, chosen)

@@ -48,6 +48,13 @@ def test_vocabulary_groups_by_word_only(spark):
     assert not any("," in keys for keys in re.findall(r"HashAggregate\(keys=\[([^]]*)\]", _plan(found)))
 
 
+def test_clean_words_are_looked_up_without_a_shuffle(spark):
+    model = spark.createDataFrame([("cake", 3), ("tea", 2)], "word string, freq long")
+    found = clean_review_texts(_texts(spark, "cakke and tea", ""), model)
+    assert "BroadcastHashJoin [token" in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {("r0", "cake and tea"), ("r1", "")}
+
+
 def test_correction_needs_no_window_over_texts(spark):
     model = spark.createDataFrame([("cat", 3), ("car", 2), ("my", 9)], "word string, freq long")
     training = spark.createDataFrame([("my car",)], "value string")
