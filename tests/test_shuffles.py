@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from palate.operators.context import correct_in_context
 from palate.operators.phrases import find_phrases
 from palate.operators.text import vocabulary
-from palate.plans import catalog
+from palate.plans import catalog, jobs
 from palate.plans.cleaning import clean_review_texts
 from palate.plans.recommend import hashed
 from palate.session import shared_root, store
@@ -76,3 +78,16 @@ def test_profile_differences_are_not_summed_twice(spark):
     assert "Exchange" not in _plan(found)
     user, business = ([("", -1), ("tea", -1), ("tea", -1)] for _ in range(2))
     assert sorted(tuple(r) for r in found.collect()) == [("business", "b", *x) for x in business] + [("user", "u", *x) for x in user]
+
+
+@pytest.mark.parametrize("query", [catalog.recommend])
+def test_profile_reviews_are_picked_without_a_shuffle(spark, monkeypatch, query):
+    plans, clean = [], jobs.clean_profiles_job
+
+    def noted(session, reviews, *args, **params):
+        plans.append(_plan(reviews))
+        return clean(session, reviews, *args, **params)
+
+    monkeypatch.setattr(jobs, "clean_profiles_job", noted)
+    assert not query(spark, data("sf0.001"), lo=3, hi=None, n=None, min_reviews=3).isEmpty()
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
