@@ -80,7 +80,7 @@ def test_profile_differences_are_not_summed_twice(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("business", "b", *x) for x in business] + [("user", "u", *x) for x in user]
 
 
-@pytest.mark.parametrize("query", [catalog.recommend])
+@pytest.mark.parametrize("query", [catalog.recommend, catalog.recommendations_text_export])
 def test_profile_reviews_are_picked_without_a_shuffle(spark, monkeypatch, query):
     plans, clean = [], jobs.clean_profiles_job
 
