@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from palate.operators.places import assign_places, auction_places, fill_places, highest_sum
+from palate.operators.nearest import all_scores
+from palate.operators.places import ScoreTable, assign_places, auction_places, fill_places, highest_sum
+from palate.operators.similarity import cosine_pairs
 from palate.plans import catalog
 from tests.conftest import data
 
@@ -54,5 +56,18 @@ def test_users_are_spread_over_restaurants(spark):
     assert _check(found, pairs, places) >= 0.99 * _best_sum(table, places) > 0
 
 
+def test_scores_take_a_row_per_user(spark):
+    rows = lambda key, docs: spark.createDataFrame([(doc, term, float(w)) for doc, terms in docs.items() for term, w in terms.items()],
+                                                   f"{key} string, term string, weight double")
+    users = rows("user_id", {"u1": {"tea": 3, "cake": 4}, "u2": {"cake": 1}, "u3": {"soup": 1}})
+    restaurants = rows("business_id", {"b2": {"tea": 1}, "b1": {"cake": 2}})
+    table = ScoreTable(*all_scores(users, restaurants, "user_id", "business_id"))
+    assert table.rows.count() == 3 and table.restaurants == ["b1", "b2"]
+    pairs = {tuple(r) for r in table.pairs().collect()}
+    assert pairs == {tuple(r) for r in cosine_pairs(users, restaurants, "user_id", "business_id").collect()}
+    assert pairs == {("u1", "b1", 0.8), ("u1", "b2", 0.6), ("u2", "b1", 1.0)}
+    assert {tuple(r) for r in assign_places(table, 1, rounds=10).collect()} == {("u1", "b2", 0.6), ("u2", "b1", 1.0)}
+
+
 def test_no_scores_give_no_rows(spark):
     assert assign_places(spark.createDataFrame([], "user_id string, business_id string, score double"), 3, rounds=10).isEmpty()
