@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from palate.operators.behaviour import liked_by_friends
 from palate.operators.context import correct_in_context
 from palate.operators.phrases import find_phrases
 from palate.operators.text import vocabulary
@@ -80,6 +81,14 @@ def test_profile_differences_are_not_summed_twice(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("business", "b", *x) for x in business] + [("user", "u", *x) for x in user]
 
 
+def test_votes_of_friends_stay_in_many_partitions(spark):
+    friends = spark.createDataFrame([("u", "f1"), ("u", "f2")], "user_id string, friend_id string")
+    liked = spark.createDataFrame([("f1", "b1"), ("f2", "b1"), ("f2", "b2")], "user_id string, business_id string")
+    found = liked_by_friends(friends, liked, spark.createDataFrame([("u", "b2")], "user_id string, business_id string"))
+    assert _plan(found).count("REPARTITION_BY_NUM") >= 3  # both sides of the votes, and the user's own reviews
+    assert {tuple(r) for r in found.collect()} == {("u", "b1", 2)}
+
+
 @pytest.mark.parametrize("query", [catalog.recommend, catalog.recommendations_text_export])
 def test_profile_reviews_are_picked_without_a_shuffle(spark, monkeypatch, query):
     plans, clean = [], jobs.clean_profiles_job
